@@ -19,11 +19,11 @@ CANDLE_SOURCE_ORDER = ("unified", "aggregator", "vendor")
 OI_SOURCE_ORDER = ("unified", "aggregator")
 
 
-def source_rank(order: tuple[str, ...]) -> Column:
+def source_rank(order: tuple[str, ...], column: str = "source") -> Column:
     """Higher is preferred: the first source of ``order`` ranks highest, unknown ones 0."""
     expr = F.lit(0)
     for i, name in enumerate(order):
-        expr = F.when(F.col("source") == name, F.lit(len(order) - i)).otherwise(expr)
+        expr = F.when(F.col(column) == name, F.lit(len(order) - i)).otherwise(expr)
     return expr
 
 
