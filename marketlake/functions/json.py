@@ -72,7 +72,7 @@ def as_list(v: Column) -> Column:
 
 def present_text(s: Column) -> Column:
     """A text value that is neither null nor empty."""
-    return F.length(F.trim(s)) > 0
+    return F.coalesce(F.length(F.trim(s)) > 0, F.lit(False))
 
 
 def first_text(*values: Column) -> Column:

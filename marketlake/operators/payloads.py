@@ -61,13 +61,16 @@ def exploded_points(responses: DataFrame, keep: list[str] | None = None, convert
     """One row per point of every usable response: response columns, ``pos``, ``p``.
 
     ``keep`` names the response columns to carry; the payload text itself is
-    never copied onto points.  ``convert`` maps each point variant to the form
-    consumers read; it runs inside the generator's input, once per point, so
-    later expressions only read fields of the exploded value.
+    never copied onto points.  Only cheap response columns are filtered here
+    (status and a present payload): an unparseable payload yields an empty
+    point list, so the JSON is parsed exactly once.  ``convert`` maps each
+    point variant to the form consumers read; it runs inside the generator's
+    input, once per point, so later filters only read fields of the exploded
+    value instead of re-evaluating the conversion.
     """
     cols = keep or RESPONSE_COLUMNS
-    usable_responses = with_document(responses).filter(F.col("response_reason").isNull())
-    points = point_list(F.col("doc"), F.col("source"))
+    usable_responses = responses.filter((F.col("http_status") == 200) & F.col("payload").isNotNull())
+    points = point_list(F.try_parse_json(F.col("payload")), F.col("source"))
     if convert is not None:
         points = F.transform(points, convert)
     return usable_responses.select(*cols, F.posexplode(points).alias("pos", "p"))
@@ -90,21 +93,6 @@ def _pick(*pairs: tuple[Column, Column], default: Column | None = None) -> Colum
     return expr if default is None else expr.otherwise(default)
 
 
-def _k(name: str) -> Column:
-    """Text of key ``name`` of the point object (null if absent or JSON null)."""
-    return F.col("m").getField(name)
-
-
-def _has(name: str) -> Column:
-    """The point object carries a value for key ``name``."""
-    return _k(name).isNotNull()
-
-
-def _a(i: int) -> Column:
-    """Text of element ``i`` (0-based) of the point array."""
-    return F.try_element_at(F.col("a"), F.lit(i + 1))
-
-
 def _reason(has_time: Column, ms: Column, present: list[Column], numeric: list[Column]) -> Column:
     missing = F.lit(False)
     bad = F.lit(False)
@@ -123,7 +111,6 @@ def _reason(has_time: Column, ms: Column, present: list[Column], numeric: list[C
 POINT_COLUMNS = [c for c in RESPONSE_COLUMNS if c != "timeframe"] + ["raw_timeframe", "timeframe", "pos"]
 MEASURES = ["open", "high", "low", "close", "volume"]
 
-
 # Keys read from candle and open-interest point objects; every value is read as text.
 CANDLE_KEYS = ("timestamp", "id", "t", "time", "open", "high", "low", "close", "volume", "vol",
                "o", "h", "l", "c", "v", "price_open", "price_high", "price_low", "price_close")
@@ -132,24 +119,12 @@ OI_KEYS = ("timestamp", "ts", "t", "time", "openInterestAmount", "sumOpenInteres
            "settlement_currency", "long_oi", "short_oi", "long_short_ratio")
 
 
-def _point_frame(responses: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Exploded points with the point as a struct of text fields (objects) or a
-    text list (arrays).  Field reads on a struct are cheap, which keeps the
-    generated code of the wide projections below small."""
-    pts = exploded_points(
-        responses, convert=lambda p: F.struct(as_struct(p, keys).alias("m"), as_list(p).alias("a"))
-    )
-    return pts.select(
-        *[c for c in RESPONSE_COLUMNS if c != "timeframe"],
-        F.col("timeframe").alias("raw_timeframe"),
-        timeframe_label(F.col("timeframe")).alias("timeframe"),
-        "pos",
-        F.col("p.m").alias("m"),
-        F.col("p.a").alias("a"),
-    )
+def _text_form(keys: tuple[str, ...]):
+    """Point variant to a struct of text fields (objects) and a text list (arrays)."""
+    return lambda p: F.struct(as_struct(p, keys).alias("m"), as_list(p).alias("a"))
 
 
-def candle_fields(pts: DataFrame, keep: list[str]) -> DataFrame:
+def _candle_text(q: Column) -> Column:
     """Text of a candle point's time and five measures, by shape.
 
     Arrays are positional ``[t, o, h, l, c, v]``.  Objects take time from
@@ -158,28 +133,76 @@ def candle_fields(pts: DataFrame, keep: list[str]) -> DataFrame:
     ``price_open`` exists, else from ``open`` ... ``close`` when ``open``
     exists, else ``o`` ... ``c``.  Volume is ``volume``, else ``vol``, else ``v``.
     """
-    is_array = F.col("a").isNotNull()
+    m, a = q["m"], q["a"]
+    is_array = a.isNotNull()
+
+    def k(name: str) -> Column:
+        return m[name]
+
+    def at(i: int) -> Column:
+        return F.try_element_at(a, F.lit(i + 1))
 
     def price(idx: int, name: str, short: str) -> Column:
         return _pick(
-            (is_array, _a(idx)),
-            (_has("price_open"), _k(f"price_{name}")),
-            (_has("open"), _k(name)),
-            default=_k(short),
+            (is_array, at(idx)),
+            (k("price_open").isNotNull(), k(f"price_{name}")),
+            (k("open").isNotNull(), k(name)),
+            default=k(short),
         )
 
-    epoch_obj = F.when(F.col("exchange") == "huobi", first_text(_k("id"), _k("timestamp"), _k("t"))).otherwise(
-        first_text(_k("timestamp"), _k("id"), _k("t"))
+    epoch_obj = F.when(F.col("exchange") == "huobi", first_text(k("id"), k("timestamp"), k("t"))).otherwise(
+        first_text(k("timestamp"), k("id"), k("t"))
     )
-    return pts.select(
-        *keep,
-        F.when(is_array, _a(0)).otherwise(epoch_obj).alias("v_t"),
-        F.when(~is_array, _k("time")).alias("v_iso"),
-        price(1, "open", "o").alias("v_open"),
-        price(2, "high", "h").alias("v_high"),
-        price(3, "low", "l").alias("v_low"),
-        price(4, "close", "c").alias("v_close"),
-        F.when(is_array, _a(5)).otherwise(first_text(_k("volume"), _k("vol"), _k("v"))).alias("v_volume"),
+    return F.struct(
+        F.when(is_array, at(0)).otherwise(epoch_obj).alias("t"),
+        F.when(~is_array, k("time")).alias("iso"),
+        price(1, "open", "o").alias("open"),
+        price(2, "high", "h").alias("high"),
+        price(3, "low", "l").alias("low"),
+        price(4, "close", "c").alias("close"),
+        F.when(is_array, at(5)).otherwise(first_text(k("volume"), k("vol"), k("v"))).alias("volume"),
+    )
+
+
+def _candle_typed(v: Column) -> Column:
+    return F.struct(
+        _time_ms(v["t"], v["iso"]).alias("time_ms"),
+        (present_text(v["t"]) | present_text(v["iso"])).alias("has_time"),
+        *[text_number(v[m]).alias(m) for m in MEASURES],
+        *[present_text(v[m]).alias(f"has_{m}") for m in MEASURES],
+    )
+
+
+def _candle_final(x: Column) -> Column:
+    return F.struct(
+        x["time_ms"].alias("time_ms"),
+        *[x[m].alias(m) for m in MEASURES],
+        _reason(x["has_time"], x["time_ms"], [x[f"has_{m}"] for m in MEASURES], [x[m] for m in MEASURES]).alias("reason"),
+    )
+
+
+def _staged(*stages):
+    def run(p: Column) -> Column:
+        out = p
+        for stage in stages:
+            out = stage(out)
+        return out
+    return run
+
+
+def _typed_points(responses: DataFrame, stages_) -> DataFrame:
+    """Explode points whose typed form is computed stage by stage inside the
+    generator input: each stage is a separate ``transform`` over the point
+    list, so every intermediate value is computed once per point."""
+    usable_responses = responses.filter((F.col("http_status") == 200) & F.col("payload").isNotNull())
+    points = point_list(F.try_parse_json(F.col("payload")), F.col("source"))
+    for stage in stages_:
+        points = F.transform(points, stage)
+    return usable_responses.select(
+        *[c for c in RESPONSE_COLUMNS if c != "timeframe"],
+        F.col("timeframe").alias("raw_timeframe"),
+        timeframe_label(F.col("timeframe")).alias("timeframe"),
+        F.posexplode(points).alias("pos", "p"),
     )
 
 
@@ -192,25 +215,17 @@ def candle_points(responses: DataFrame) -> DataFrame:
     for a complete point, else the first of ``missing_time``, ``bad_time``,
     ``missing_field`` and ``bad_number``.
     """
-    f = candle_fields(_point_frame(responses, CANDLE_KEYS), POINT_COLUMNS)
-    typed = f.select(
-        *POINT_COLUMNS,
-        _time_ms(F.col("v_t"), F.col("v_iso")).alias("time_ms"),
-        (present_text(F.col("v_t")) | present_text(F.col("v_iso"))).alias("has_time"),
-        *[text_number(F.col(f"v_{m}")).alias(m) for m in MEASURES],
-        *[present_text(F.col(f"v_{m}")).alias(f"has_{m}") for m in MEASURES],
-    )
-    return typed.select(
+    pts = _typed_points(responses, [_text_form(CANDLE_KEYS), _candle_text, _candle_typed, _candle_final])
+    return pts.select(
         *POINT_COLUMNS,
-        "time_ms",
-        F.when(ms_in_range(F.col("time_ms")), F.timestamp_millis("time_ms")).alias("ts"),
-        *MEASURES,
-        _reason(F.col("has_time"), F.col("time_ms"), [F.col(f"has_{m}") for m in MEASURES],
-                [F.col(m) for m in MEASURES]).alias("reason"),
+        F.col("p.time_ms").alias("time_ms"),
+        F.when(ms_in_range(F.col("p.time_ms")), F.timestamp_millis("p.time_ms")).alias("ts"),
+        *[F.col(f"p.{m}").alias(m) for m in MEASURES],
+        F.col("p.reason").alias("reason"),
     )
 
 
-def oi_fields(pts: DataFrame, keep: list[str]) -> DataFrame:
+def _oi_text(q: Column) -> Column:
     """Text of an open-interest point's fields in each venue's dialect.
 
     Time: Gate.io ``t`` first, others ``timestamp``, ``ts``, ``t``, ``time``.
@@ -223,44 +238,74 @@ def oi_fields(pts: DataFrame, keep: list[str]) -> DataFrame:
     to the amount; aggregator value equals the amount.  The first usable
     (non-null, non-empty) candidate wins; zero is a value.
     """
+    m = q["m"]
+
+    def k(name: str) -> Column:
+        return m[name]
+
     exchange = F.col("exchange")
     is_aggregator = F.col("source") == "aggregator"
-    is_flat = is_aggregator & _has("open_interest")
+    is_flat = is_aggregator & k("open_interest").isNotNull()
     unified_amount = _pick(
-        (exchange == "binance", first_text(_k("openInterestAmount"), _k("sumOpenInterest"))),
-        (exchange == "bybit", _k("openInterest")),
-        (exchange == "gateio", first_text(_k("v"), _k("openInterest"))),
-        (exchange == "huobi", first_text(_k("openInterestAmount"), _k("volume"), _k("openInterest"))),
-        (exchange == "bitget", first_text(_k("size"), _k("openInterest"))),
-        default=_k("openInterest"),
+        (exchange == "binance", first_text(k("openInterestAmount"), k("sumOpenInterest"))),
+        (exchange == "bybit", k("openInterest")),
+        (exchange == "gateio", first_text(k("v"), k("openInterest"))),
+        (exchange == "huobi", first_text(k("openInterestAmount"), k("volume"), k("openInterest"))),
+        (exchange == "bitget", first_text(k("size"), k("openInterest"))),
+        default=k("openInterest"),
     )
-    amount = F.when(is_aggregator, F.when(is_flat, _k("open_interest")).otherwise(first_text(_k("c"), _k("v")))).otherwise(
+    amount = F.when(is_aggregator, F.when(is_flat, k("open_interest")).otherwise(first_text(k("c"), k("v")))).otherwise(
         unified_amount
     )
-    staged = pts.select(
-        *keep,
-        F.when(exchange == "gateio", first_text(_k("t"), _k("timestamp"), _k("ts"), _k("time")))
-        .otherwise(first_text(_k("timestamp"), _k("ts"), _k("t"), _k("time"))).alias("v_t"),
+    return F.struct(
+        F.when(exchange == "gateio", first_text(k("t"), k("timestamp"), k("ts"), k("time")))
+        .otherwise(first_text(k("timestamp"), k("ts"), k("t"), k("time"))).alias("t"),
         is_flat.alias("is_flat"),
         is_aggregator.alias("is_aggregator"),
-        amount.alias("v_amount"),
-        _k("openInterestValue").alias("k_value"),
+        amount.alias("amount"),
+        k("openInterestValue").alias("value_field"),
         _pick(
-            (is_aggregator, _k("settlement_currency")),
-            (exchange == "bitget", first_text(_k("marginCoin"), _k("settlementCurrency"))),
-            default=first_text(_k("settlementCurrency")),
-        ).alias("point_settlement"),
-        F.when(is_flat, _k("long_oi")).alias("v_long"),
-        F.when(is_flat, _k("short_oi")).alias("v_short"),
-        F.when(is_flat, _k("long_short_ratio")).alias("v_ratio"),
+            (is_aggregator, k("settlement_currency")),
+            (exchange == "bitget", first_text(k("marginCoin"), k("settlementCurrency"))),
+            default=first_text(k("settlementCurrency")),
+        ).alias("settlement"),
+        F.when(is_flat, k("long_oi")).alias("long"),
+        F.when(is_flat, k("short_oi")).alias("short"),
+        F.when(is_flat, k("long_short_ratio")).alias("ratio"),
     )
+
+
+def _oi_typed(v: Column) -> Column:
     value = _pick(
-        (F.col("is_aggregator"), F.col("v_amount")),
+        (v["is_aggregator"], v["amount"]),
         ((F.col("exchange") == "huobi") & (F.col("market_type") == "inverse_perpetual"),
-         first_text(F.col("k_value"), F.col("v_amount"))),
-        default=F.col("k_value"),
+         first_text(v["value_field"], v["amount"])),
+        default=v["value_field"],
+    )
+    return F.struct(
+        _time_ms(v["t"]).alias("time_ms"),
+        present_text(v["t"]).alias("has_time"),
+        text_number(v["amount"]).alias("open_interest"),
+        present_text(v["amount"]).alias("has_amount"),
+        text_number(value).alias("open_interest_value"),
+        text_number(v["long"]).alias("long_oi"),
+        text_number(v["short"]).alias("short_oi"),
+        text_number(v["ratio"]).alias("long_short_ratio"),
+        v["settlement"].alias("point_settlement"),
+        v["is_flat"].alias("is_flat"),
+    )
+
+
+OI_FIELDS = ["open_interest", "has_amount", "open_interest_value", "long_oi", "short_oi", "long_short_ratio",
+             "point_settlement", "is_flat"]
+
+
+def _oi_final(x: Column) -> Column:
+    return F.struct(
+        x["time_ms"].alias("time_ms"),
+        *[x[c].alias(c) for c in OI_FIELDS],
+        _reason(x["has_time"], x["time_ms"], [x["has_amount"]], [x["open_interest"]]).alias("reason"),
     )
-    return staged.withColumn("v_value", value).drop("k_value")
 
 
 def oi_points(responses: DataFrame) -> DataFrame:
@@ -271,21 +316,11 @@ def oi_points(responses: DataFrame) -> DataFrame:
     the point's own settlement field, if any; ``has_amount`` tells an absent
     amount from a non-numeric one.
     """
-    f = oi_fields(_point_frame(responses, OI_KEYS), POINT_COLUMNS)
-    typed = f.select(
-        *POINT_COLUMNS, "is_flat", "point_settlement",
-        _time_ms(F.col("v_t")).alias("time_ms"),
-        present_text(F.col("v_t")).alias("has_time"),
-        text_number(F.col("v_amount")).alias("open_interest"),
-        present_text(F.col("v_amount")).alias("has_amount"),
-        text_number(F.col("v_value")).alias("open_interest_value"),
-        text_number(F.col("v_long")).alias("long_oi"),
-        text_number(F.col("v_short")).alias("short_oi"),
-        text_number(F.col("v_ratio")).alias("long_short_ratio"),
-    )
-    return typed.select(
-        *POINT_COLUMNS, "is_flat", "point_settlement", "time_ms",
-        F.when(ms_in_range(F.col("time_ms")), F.timestamp_millis("time_ms")).alias("ts"),
-        "open_interest", "has_amount", "open_interest_value", "long_oi", "short_oi", "long_short_ratio",
-        _reason(F.col("has_time"), F.col("time_ms"), [F.col("has_amount")], [F.col("open_interest")]).alias("reason"),
+    pts = _typed_points(responses, [_text_form(OI_KEYS), _oi_text, _oi_typed, _oi_final])
+    return pts.select(
+        *POINT_COLUMNS,
+        F.col("p.time_ms").alias("time_ms"),
+        F.when(ms_in_range(F.col("p.time_ms")), F.timestamp_millis("p.time_ms")).alias("ts"),
+        *[F.col(f"p.{c}").alias(c) for c in OI_FIELDS],
+        F.col("p.reason").alias("reason"),
     )
