@@ -18,7 +18,13 @@ from marketlake.session import run_folder
 from marketlake.sinks import lake
 from marketlake.sources import tables
 
-BRONZE_PARTITIONS = ["source", "exchange", "market_type", "canonical", "timeframe", "day"]
+# Bronze folders: source, timeframe and UTC day; the series key and ts are sorted inside
+# each file so Parquet min/max statistics prune series within a day.
+BRONZE_PARTITIONS = ["source", "timeframe", "day"]
+# The finer per-series layout (one folder per source, exchange, market type, asset,
+# timeframe and day), available for small universes.
+SERIES_DAY_PARTITIONS = ["source", "exchange", "market_type", "canonical", "timeframe", "day"]
+BRONZE_SORT = ["exchange", "market_type", "canonical", "settlement_currency", "ts"]
 BRONZE_KEY = ["source", "exchange", "canonical", "market_type", "settlement_currency", "timeframe", "ts"]
 SILVER_PARTITIONS = ["timeframe", "day"]
 SERIES = ["exchange", "canonical", "market_type", "settlement_currency", "timeframe"]
@@ -70,7 +76,7 @@ def _load_bronze(spark, root, lake_dir, job, data_type, responses, to_points, to
         key_cols=BRONZE_KEY,
         partition_cols=BRONZE_PARTITIONS,
         order=F.struct("fetched_at", "response_id"),
-        sort_cols=["settlement_currency", "ts"],
+        sort_cols=BRONZE_SORT,
     )
     rejects = rejected_responses(responses, data_type).unionByName(rejected_points(points, data_type))
     rejects.write.mode("append").parquet(f"{base}/rejects/{data_type}")
@@ -98,8 +104,8 @@ def bronze_candle_load(spark: SparkSession, root: str, lake_dir: str | None = No
     Points lacking a time, price or volume, with a non-numeric value, or
     outside 2010..2100 go to the rejects table with a reason; repeats keep the
     latest fetch; a (source, series, UTC day) with a bad bar is dropped whole.
-    The table is Hive-partitioned by source, exchange, market type, asset,
-    timeframe and day, and only touched days are rewritten.
+    The table is Hive-partitioned by source, timeframe and UTC day (series
+    sorted inside files), and only touched days are rewritten.
     """
     return load_bronze_candles(spark, root, lake_dir).select(*BRONZE_CANDLE_COLUMNS)
 
@@ -122,14 +128,16 @@ def bronze_gate(spark: SparkSession, root: str) -> DataFrame:
 def bronze_write_daily(spark: SparkSession, root: str, lake_dir: str | None = None) -> DataFrame:
     """Write bronze candles as one file set per source, series and UTC day.
 
-    Only days present in the batch are overwritten; rows without a valid time
-    never reach a partition.  Returns rows written per partition.
+    This is the per-series folder layout (source, exchange, market type, asset,
+    timeframe, day).  Only days present in the batch are overwritten; rows
+    without a valid time never reach a partition.  Returns rows written per
+    partition.
     """
     base = _lake(spark, lake_dir, "bronze_write_daily")
     rows = stages.bronze_candles(spark, root).filter(F.col("ts").isNotNull())
     path = f"{base}/bronze/ohlcv"
     lake.write_partitioned(rows.select(*BRONZE_CANDLE_COLUMNS, "fetched_at", "symbol", "day"), path,
-                           BRONZE_PARTITIONS, ["settlement_currency", "ts"])
+                           SERIES_DAY_PARTITIONS, ["settlement_currency", "ts"])
     stored = spark.read.schema(rows.select(*BRONZE_CANDLE_COLUMNS, "fetched_at", "symbol", "day").schema).parquet(path)
     return stored.groupBy("source", "exchange", "market_type", "canonical", "timeframe", "day").agg(
         F.count("*").alias("rows")
@@ -174,7 +182,7 @@ def purge_slice(
     kept = spark.read.parquet(stage)
     emptied = [r.asDict() for r in by_partition.filter("hit = total").select(*BRONZE_PARTITIONS).toLocalIterator()]
     if kept.take(1):
-        lake.write_partitioned(kept, path, BRONZE_PARTITIONS, ["settlement_currency", "ts"])
+        lake.write_partitioned(kept, path, BRONZE_PARTITIONS, BRONZE_SORT)
     lake.delete_partitions(spark, path, emptied)
     return report
 

@@ -88,13 +88,15 @@ def merge_into(
     ``latest=False`` gives insert-if-absent semantics.  Keys must determine
     the partition, so a key's stored version lies in a touched partition.
     """
-    stage = f"{run_folder(spark, 'stage')}-{uuid.uuid4().hex[:6]}"
     schema = batch.schema
     rows = batch.withColumn("_order", order)
-    if table_exists(spark, path):
-        stored = read_touched(spark, path, schema, batch, partition_cols).withColumn("_order", order)
-        rows = stored.unionByName(rows)
-    merged = keep_one_per_key(rows, key_cols, F.col("_order"), latest=latest).drop("_order")
+    if not table_exists(spark, path):
+        merged = keep_one_per_key(rows, key_cols, F.col("_order"), latest=latest).drop("_order")
+        write_partitioned(merged, path, partition_cols, sort_cols)
+        return spark.read.schema(schema).parquet(path)
+    stage = f"{run_folder(spark, 'stage')}-{uuid.uuid4().hex[:6]}"
+    stored = read_touched(spark, path, schema, batch, partition_cols).withColumn("_order", order)
+    merged = keep_one_per_key(stored.unionByName(rows), key_cols, F.col("_order"), latest=latest).drop("_order")
     merged.write.mode("overwrite").parquet(stage)
     write_partitioned(spark.read.parquet(stage), path, partition_cols, sort_cols)
     _remove_own(spark, stage)
