@@ -268,3 +268,51 @@ def metric_timeseries(
     shaped = rows.select("ts", "row_id", *cols)
     best = shaped.groupBy("ts").agg(F.max_by(F.struct(*metrics), "row_id").alias("w"))
     return best.select("ts", *[F.col(f"w.{m}").alias(m) for m in metrics]).orderBy("ts")
+
+
+# Reference SQL (DuckDB) over the landed ``source_marks`` and ``asset_metrics`` tables.
+_NEWEST_MARKS_SQL = """
+WITH newest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY source, exchange, canonical, market_type, timeframe, data_type
+            ORDER BY last_updated DESC, mark_id DESC) AS rn
+        FROM source_marks) WHERE rn = 1
+)
+"""
+
+FUTURE_MARK_CHECK_SQL = _NEWEST_MARKS_SQL + """
+SELECT source, exchange, canonical, market_type, timeframe, data_type, make_timestamptz(last_successful_ms * 1000) AS mark
+FROM newest WHERE last_successful_ms > epoch_ms(TIMESTAMPTZ '2024-04-02 00:00:00+00')
+"""
+
+SOURCE_HANDOFF_SQL = _NEWEST_MARKS_SQL + """
+, per AS (
+    SELECT exchange, canonical, market_type, timeframe, data_type,
+           max(last_successful_ms) FILTER (WHERE source = 'unified') AS live,
+           max(last_successful_ms) FILTER (WHERE source = 'aggregator') AS hist
+    FROM newest GROUP BY ALL
+)
+SELECT exchange, canonical, market_type, timeframe, data_type,
+       CASE WHEN live IS NOT NULL THEN make_timestamptz(live * 1000)
+            WHEN hist IS NOT NULL THEN make_timestamptz(greatest(hist - 3600000, 0) * 1000) END AS start,
+       CASE WHEN live IS NOT NULL THEN 'live' WHEN hist IS NOT NULL THEN 'historical' ELSE 'missing' END AS origin
+FROM per
+"""
+
+METRIC_CATALOG_SQL = """
+WITH parsed AS (
+    SELECT upper(trim(asset)) AS asset,
+           CASE WHEN regexp_full_match(trim(time), '[0-9]+')
+                THEN CASE WHEN trim(time)::DOUBLE > 1e10 THEN make_timestamptz((trim(time)::DOUBLE * 1000)::BIGINT)
+                          ELSE make_timestamptz((trim(time)::DOUBLE * 1000000)::BIGINT) END
+                ELSE try_cast(trim(time) AS TIMESTAMPTZ) END AS ts,
+           PriceUSD, ReferenceRateUSD, CapMrktCurUSD, AdrActCnt, TxCnt, SplyCur, HashRate
+    FROM asset_metrics
+), long AS (
+    UNPIVOT parsed ON PriceUSD, ReferenceRateUSD, CapMrktCurUSD, AdrActCnt, TxCnt, SplyCur, HashRate
+    INTO NAME metric VALUE value
+)
+SELECT asset, metric, count(*) AS value_count, min(ts) AS first_ts, max(ts) AS last_ts
+FROM long WHERE value IS NOT NULL GROUP BY asset, metric
+"""

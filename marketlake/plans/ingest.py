@@ -361,3 +361,26 @@ def asset_metrics_load(spark: SparkSession, root: str, lake_dir: str | None = No
     path = f"{base}/metrics/asset_metrics"
     lake.write_partitioned(best, path, ["asset", "month"], ["ts", "metric"])
     return spark.read.schema(best.schema).parquet(path).select("asset", "ts", "metric", "value")
+
+
+# Reference SQL (DuckDB) over the landed ``trade_ticks`` table, used to check ``trade_ingest``.
+TRADE_INGEST_SQL = """
+WITH typed AS (
+    SELECT tick_id, exchange, symbol, trade_id, ingest_ts, cost,
+           lower(trim(side)) AS side,
+           TRY_CAST(trim(price) AS DECIMAL(20, 8)) AS price,
+           TRY_CAST(trim(amount) AS DECIMAL(20, 8)) AS quantity,
+           CASE WHEN ts_ms <= 10000000000 THEN ts_ms * 1000 ELSE ts_ms END AS ms
+    FROM trade_ticks
+), valid AS (
+    SELECT * FROM typed
+    WHERE price > 0 AND quantity > 0 AND side IN ('buy', 'sell')
+      AND ms BETWEEN 1262304000000 AND 4102444800000
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY exchange, symbol, trade_id ORDER BY ingest_ts, tick_id) AS rn FROM valid
+)
+SELECT exchange, symbol, trade_id, make_timestamptz(ms * 1000) AS ts, price, quantity,
+       coalesce(TRY_CAST(cost AS DECIMAL(20, 2)), round(price * quantity, 2)::DECIMAL(20, 2)) AS quote_amount,
+       side, tick_id
+FROM ranked WHERE rn = 1
+"""

@@ -200,3 +200,98 @@ def resumable_backfill(spark: SparkSession, root: str, lake_dir: str | None = No
         )
         attempts.select(*log.columns).write.mode("append").parquet(attempts_path)
     return pending
+
+
+# Reference SQL (DuckDB) over the landed ``load_log`` table, used to check the jobs above.
+_LATEST_CHUNK_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY source, data_type, exchange, canonical, market_type, settlement_currency, timeframe,
+                     chunk_start, chunk_end
+        ORDER BY updated_at DESC, log_id DESC) AS rn
+    FROM load_log
+)
+"""
+
+SERIES_LOAD_STATUS_SQL = _LATEST_CHUNK_SQL + """
+, per AS (
+    SELECT source, data_type, exchange, canonical, market_type, settlement_currency, timeframe,
+           count(*) AS chunks,
+           count(*) FILTER (WHERE status = 'completed') AS succeeded,
+           count(*) FILTER (WHERE status IN ('failed', 'rate_limited')) AS failed,
+           sum(CASE WHEN status = 'completed' THEN coalesce(rows_written, 0) ELSE 0 END)::BIGINT AS records
+    FROM ranked WHERE rn = 1
+    GROUP BY ALL
+)
+SELECT *, CASE WHEN failed = 0 THEN 'completed' WHEN succeeded > 0 THEN 'partial' ELSE 'failed' END AS status
+FROM per
+"""
+
+UNINITIALIZED_SERIES_SQL = """
+WITH chunks AS (
+    SELECT source, data_type, exchange, canonical, market_type, settlement_currency, timeframe, chunk_start, chunk_end,
+           bool_or(status = 'completed') AS done
+    FROM load_log GROUP BY ALL
+)
+SELECT source, data_type, exchange, canonical, market_type, settlement_currency, timeframe,
+       count(*) FILTER (WHERE NOT done) AS missing_chunks
+FROM chunks GROUP BY ALL HAVING count(*) FILTER (WHERE NOT done) > 0
+"""
+
+CURRENT_LOAD_STATE_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY source, data_type, exchange, canonical, market_type, settlement_currency, timeframe
+        ORDER BY updated_at DESC, log_id DESC) AS rn,
+        min(started_at) OVER (
+        PARTITION BY source, data_type, exchange, canonical, market_type, settlement_currency, timeframe) AS first_started
+    FROM load_log
+)
+SELECT source, data_type, exchange, canonical, market_type, settlement_currency, timeframe, status, error,
+       first_started,
+       CASE WHEN status = 'in_progress'
+            THEN epoch_us(TIMESTAMPTZ '2024-04-02 00:00:00+00') / 3.6e9 - epoch_us(first_started) / 3.6e9 END
+           AS hours_running,
+       status IN ('failed', 'rate_limited') AS failing
+FROM ranked WHERE rn = 1
+"""
+
+LOAD_SUMMARY_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY run_id, source, data_type, exchange, canonical, market_type, settlement_currency, timeframe,
+                     chunk_start, chunk_end
+        ORDER BY updated_at DESC, log_id DESC) AS rn
+    FROM load_log
+), series AS (
+    SELECT run_id, exchange || ':' || canonical || ':' || market_type || ':' || timeframe || ':' || data_type AS label,
+           bool_and(status = 'completed') AS ok
+    FROM ranked WHERE rn = 1
+    GROUP BY run_id, source, data_type, exchange, canonical, market_type, settlement_currency, timeframe
+), by_run AS (
+    SELECT run_id, count(*) FILTER (WHERE ok) AS series_ok, count(*) FILTER (WHERE NOT ok) AS series_failed,
+           coalesce(list_sort(list_distinct(list(label) FILTER (WHERE NOT ok))), []) AS failed_series
+    FROM series GROUP BY run_id
+), rows AS (
+    SELECT run_id, sum(coalesce(rows_read, 0))::BIGINT AS rows_read, sum(coalesce(rows_written, 0))::BIGINT AS rows_written,
+           (epoch_us(max(updated_at)) - epoch_us(min(started_at))) / 1e6 AS seconds
+    FROM load_log GROUP BY run_id
+)
+SELECT run_id, series_ok, series_failed, rows_read, rows_written, failed_series,
+       round(series_ok * 100.0 / (series_ok + series_failed), 2) AS success_pct,
+       round(series_ok * 100.0 / (series_ok + series_failed), 2) >= 90 AS passed,
+       rows_written / greatest(seconds, 0.1) AS rows_per_sec
+FROM by_run JOIN rows USING (run_id)
+"""
+
+INITIALIZATION_PROGRESS_SQL = """
+WITH s AS (""" + SERIES_LOAD_STATUS_SQL + """)
+SELECT count(*) AS series,
+       count(*) FILTER (WHERE status = 'completed') AS completed,
+       count(*) FILTER (WHERE status = 'partial') AS partial,
+       count(*) FILTER (WHERE status = 'failed') AS failed,
+       coalesce(sum(records), 0)::BIGINT AS total_records,
+       CASE WHEN count(*) > 0 THEN round(count(*) FILTER (WHERE status = 'completed') * 100.0 / count(*), 2) END
+           AS completion_pct
+FROM s
+"""

@@ -333,3 +333,49 @@ def standardize_timestamps(spark: SparkSession, root: str) -> DataFrame:
     )
     both = metrics.unionByName(ticks).withColumn("ts", parse_time_text(F.col("raw")))
     return both.select("source", "id", "raw", "ts", F.unix_millis("ts").alias("ms"))
+
+
+# Reference SQL (DuckDB) over the landed tables, used to check the jobs above.
+STANDARDIZE_TIMEFRAMES_SQL = """
+WITH raw AS (
+    SELECT DISTINCT timeframe AS raw FROM candle_responses
+    UNION SELECT DISTINCT timeframe FROM oi_responses
+), mapped AS (
+    SELECT raw, CASE raw
+        WHEN '1m' THEN '1m' WHEN '5m' THEN '5m' WHEN '15m' THEN '15m' WHEN '30m' THEN '30m'
+        WHEN '1h' THEN '1h' WHEN '4h' THEN '4h' WHEN '1d' THEN '1d'
+        WHEN '1min' THEN '1m' WHEN '5min' THEN '5m' WHEN '15min' THEN '15m' WHEN '30min' THEN '30m'
+        WHEN '1hour' THEN '1h' WHEN '4hour' THEN '4h' WHEN 'daily' THEN '1d' END AS canonical
+    FROM raw
+)
+SELECT raw, canonical,
+       CASE right(canonical, 1) WHEN 'm' THEN 60 WHEN 'h' THEN 3600 WHEN 'd' THEN 86400 END
+           * TRY_CAST(left(canonical, length(canonical) - 1) AS BIGINT) AS seconds,
+       CASE canonical WHEN '1m' THEN '1min' WHEN '5m' THEN '5min' WHEN '15m' THEN '15min' WHEN '30m' THEN '30min'
+                      WHEN '1h' THEN '1hour' WHEN '4h' THEN '4hour' WHEN '1d' THEN 'daily' END AS interval,
+       canonical IS NOT NULL AS valid
+FROM mapped
+"""
+
+VALIDATE_TRADES_SQL = """
+WITH typed AS (
+    SELECT tick_id, side, ts_ms,
+           CASE WHEN isfinite(TRY_CAST(price AS DOUBLE)) THEN TRY_CAST(price AS DOUBLE) END AS p,
+           CASE WHEN isfinite(TRY_CAST(amount AS DOUBLE)) THEN TRY_CAST(amount AS DOUBLE) END AS q
+    FROM trade_ticks
+), checked AS (
+    SELECT tick_id,
+           list_filter([CASE WHEN p IS NULL THEN 'null_price' END, CASE WHEN q IS NULL THEN 'null_amount' END,
+                        CASE WHEN side IS NULL THEN 'null_side' END, CASE WHEN ts_ms IS NULL THEN 'null_ts_ms' END],
+                       lambda x: x IS NOT NULL) AS nulls,
+           list_filter([CASE WHEN p <= 0 THEN 'non_positive_price' END, CASE WHEN q < 0 THEN 'negative_quantity' END,
+                        CASE WHEN q = 0 THEN 'zero_quantity' END,
+                        CASE WHEN side NOT IN ('buy', 'sell') THEN 'bad_side' END,
+                        CASE WHEN ts_ms NOT BETWEEN 1262304000000 AND 4102444800000 THEN 'bad_timestamp' END],
+                       lambda x: x IS NOT NULL) AS rules
+    FROM typed
+)
+SELECT tick_id, len(CASE WHEN len(nulls) > 0 THEN nulls ELSE rules END) = 0 AS valid,
+       CASE WHEN len(nulls) > 0 THEN nulls ELSE rules END AS errors
+FROM checked
+"""
