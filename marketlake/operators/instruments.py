@@ -57,56 +57,52 @@ DIMENSION_COLUMNS = [
 ]
 
 
-def settlement_lookup(responses: DataFrame, listings: DataFrame) -> DataFrame:
-    """Settlement for response series that landed without one.
+def settlement_lookups(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Settlement lookups for responses that landed without one, built from the dimension.
+
+    ``by_symbol`` maps (exchange, market_type, canonical, symbol) to the
+    settlement of the listing whose own or endpoint symbol is that symbol;
+    ``by_series`` maps (exchange, market_type, canonical) to the settlement of
+    the first listing.  Ties go to the earliest listing position, then the
+    smaller id.  Both grow with the universe, not with the landed data.
+    """
+    rank = F.struct(F.coalesce("listing_pos", F.lit(2**31 - 1)).alias("p"), "instrument_id")
+    symbols = listings.select(
+        "exchange", "market_type", "canonical", "settlement_currency", rank.alias("rank"),
+        F.explode(F.array_distinct(F.concat(F.array("native_symbol"), F.map_values("endpoint_symbols")))).alias("symbol"),
+    ).filter(F.col("symbol").isNotNull())
+    by_symbol = symbols.groupBy("exchange", "market_type", "canonical", "symbol").agg(
+        F.min_by("settlement_currency", "rank").alias("symbol_settlement")
+    )
+    by_series = listings.groupBy("exchange", "market_type", "canonical").agg(
+        F.min_by("settlement_currency", rank).alias("series_settlement")
+    )
+    return by_symbol, by_series
+
+
+def fill_response_settlement(responses: DataFrame, listings: DataFrame) -> DataFrame:
+    """Fill ``settlement_currency`` of landed responses that lack one.
 
     Inverse contracts settle in the base.  Others take the settlement of a
     current listing on the same exchange, market type and asset, preferring a
     listing whose own or endpoint symbol equals the landed symbol, then the
-    earliest listing position, then the smaller id.
+    earliest listing position, then the smaller id.  The lookups come from the
+    dimension alone and are joined with a checked broadcast.
     """
-    keys = (
-        responses.filter(F.col("settlement_currency").isNull() & (F.col("market_type") != "inverse_perpetual"))
-        .select("exchange", "market_type", "canonical", "symbol")
-        .distinct()
-    )
-    cand = listings.select(
-        "exchange", "market_type", "canonical",
-        F.col("settlement_currency").alias("listed_settlement"),
-        "native_symbol", "endpoint_symbols", "listing_pos", "instrument_id",
-    )
-    matched = keys.join(small_side(cand), ["exchange", "market_type", "canonical"])
-    symbol_match = (F.col("native_symbol") == F.col("symbol")) | F.array_contains(
-        F.map_values("endpoint_symbols"), F.col("symbol")
-    )
-    rank = F.struct(
-        F.when(symbol_match, 0).otherwise(1).alias("m"),
-        F.coalesce("listing_pos", F.lit(2**31 - 1)).alias("p"),
-        "instrument_id",
+    by_symbol, by_series = settlement_lookups(listings)
+    joined = (
+        responses.join(small_side(by_symbol), ["exchange", "market_type", "canonical", "symbol"], "left")
+        .join(small_side(by_series), ["exchange", "market_type", "canonical"], "left")
     )
-    return matched.groupBy("exchange", "market_type", "canonical", "symbol").agg(
-        F.min_by("listed_settlement", rank).alias("looked_up_settlement")
+    filled = F.coalesce(
+        F.col("settlement_currency"),
+        F.when(F.col("market_type") == "inverse_perpetual", F.col("canonical")),
+        F.col("symbol_settlement"),
+        F.col("series_settlement"),
     )
+    return joined.withColumn("settlement_currency", filled).drop("symbol_settlement", "series_settlement")
 
 
-def fill_response_settlement(responses: DataFrame, listings: DataFrame) -> DataFrame:
-    """Fill ``settlement_currency`` of landed responses (see ``settlement_lookup``)."""
-    lookup = settlement_lookup(responses, listings)
-    joined = responses.join(F.broadcast(lookup), ["exchange", "market_type", "canonical", "symbol"], "left")
-    return joined.withColumn(
-        "settlement_currency",
-        F.coalesce(
-            F.col("settlement_currency"),
-            F.when(F.col("market_type") == "inverse_perpetual", F.col("canonical")),
-            F.col("looked_up_settlement"),
-        ),
-    ).drop("looked_up_settlement")
-
-
-# Aggregator symbol suffixes per exchange, for linear and inverse perpetuals.
-AGGREGATOR_LINEAR = {"binance": "_PERP.A", "bybit": ".6", "gateio": ".Y", "huobi": "_PERP.4", "okx": "_PERP.3"}
-AGGREGATOR_INVERSE = {"binance": "USD_PERP.A", "bybit": "USD.6", "gateio": "_USD.Y", "huobi": "USD.4",
-                      "okx": "USD.3", "deribit": "-USD.2"}
 # Linear settlements the aggregator lists per exchange; any other is treated as USDT.
 AGGREGATOR_LINEAR_SETTLEMENTS = {"binance": ("USDT", "USDC", "BUSD")}
 AGGREGATOR_DEFAULT_LINEAR_SETTLEMENTS = ("USDT", "USDC")

@@ -77,6 +77,7 @@ def _load_bronze(spark, root, lake_dir, job, data_type, responses, to_points, to
         partition_cols=BRONZE_PARTITIONS,
         order=F.struct("fetched_at", "response_id"),
         sort_cols=BRONZE_SORT,
+        unique_batch=True,
     )
     rejects = rejected_responses(responses, data_type).unionByName(rejected_points(points, data_type))
     rejects.write.mode("append").parquet(f"{base}/rejects/{data_type}")
@@ -234,6 +235,7 @@ def merge_silver_candles(spark: SparkSession, bronze_rows: DataFrame, base: str)
     table = lake.merge_into(
         spark, rows, f"{base}/silver/ohlcv", key_cols=silver.KEY, partition_cols=SILVER_PARTITIONS,
         order=F.struct("fetched_at", "_rank", "response_id"), sort_cols=["exchange", "canonical", "ts"],
+        unique_batch=True,
     )
     lake.overwrite_table(_series_marks(table), f"{base}/marks/silver_ohlcv")
     return table
@@ -260,6 +262,7 @@ def merge_silver_open_interest(spark: SparkSession, bronze_rows: DataFrame, base
     table = lake.merge_into(
         spark, rows, f"{base}/silver/open_interest", key_cols=silver.KEY, partition_cols=SILVER_PARTITIONS,
         order=F.struct("fetched_at", "_rank", "response_id"), sort_cols=["exchange", "canonical", "ts"],
+        unique_batch=True,
     )
     lake.overwrite_table(_series_marks(table), f"{base}/marks/silver_open_interest")
     return table

@@ -137,15 +137,27 @@ def candle_body_check(spark: SparkSession, root: str) -> DataFrame:
 
 def find_gaps(rows: DataFrame, max_minutes: int = 120, max_missing: int = 5) -> DataFrame:
     """Consecutive bars more than ``max_minutes`` apart or with more than
-    ``max_missing`` whole bars missing between them."""
-    w = Window.partitionBy(*SERIES).orderBy("ts")
+    ``max_missing`` whole bars missing between them.
+
+    Pairs inside a UTC day come from a window over (series, day), whose size a
+    day bounds; pairs across days come from a per-(series, day) summary of
+    first and last bars, one row per day.  No window ever holds a whole
+    series, so a series with most of the rows does not land in one task.
+    """
+    day_rows = rows.select(*SERIES, "ts").withColumn("day", F.to_date("ts"))
+    in_day = Window.partitionBy(*SERIES, "day").orderBy("ts")
+    within = day_rows.select(*SERIES, "ts", F.lead("ts").over(in_day).alias("next_ts"))
+    days = day_rows.groupBy(*SERIES, "day").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    across_w = Window.partitionBy(*SERIES).orderBy("day")
+    across = days.select(
+        *SERIES, F.col("last_ts").alias("ts"), F.lead("first_ts").over(across_w).alias("next_ts")
+    )
+    pairs = within.unionByName(across).filter(F.col("next_ts").isNotNull())
     secs = timeframe_seconds(F.col("timeframe"))
-    nxt = rows.select(*SERIES, "ts", F.lead("ts").over(w).alias("next_ts"))
     diff = F.unix_seconds("next_ts") - F.unix_seconds("ts")
     missing = F.floor(diff / secs).cast("bigint") - 1
     return (
-        nxt.filter(F.col("next_ts").isNotNull())
-        .withColumn("missing", missing)
+        pairs.withColumn("missing", missing)
         .filter((diff > max_minutes * 60) | (F.col("missing") > max_missing))
         .select(*SERIES, F.col("ts").alias("gap_start"), F.col("next_ts").alias("gap_end"), "missing")
     )

@@ -46,10 +46,12 @@ def _remove_own(spark: SparkSession, path: str) -> None:
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], sort_cols: list[str] | None = None) -> None:
     """Overwrite the partitions present in ``df``; others stay as they are.
 
-    Rows are clustered by the partition columns first, so each partition is
-    written by one task into one file set, sorted by ``sort_cols``.
+    Rows are clustered by the partition columns with a rebalance hint, so a
+    partition is written as few files, and adaptive execution splits an
+    oversized partition over several tasks instead of one.  Files are sorted
+    by ``sort_cols`` so Parquet statistics prune within a partition.
     """
-    out = df.repartition(*partition_cols)
+    out = df.hint("rebalance", *partition_cols)
     if sort_cols:
         out = out.sortWithinPartitions(*partition_cols, *sort_cols)
     (
@@ -80,6 +82,7 @@ def merge_into(
     order: Column,
     latest: bool = True,
     sort_cols: list[str] | None = None,
+    unique_batch: bool = False,
 ) -> DataFrame:
     """Merge ``batch`` into the table at ``path`` by key and return the table.
 
@@ -87,12 +90,14 @@ def merge_into(
     a key survives: the largest when ``latest``, else the smallest, so
     ``latest=False`` gives insert-if-absent semantics.  Keys must determine
     the partition, so a key's stored version lies in a touched partition.
+    ``unique_batch`` states that the batch holds one row per key already, which
+    saves the key aggregation when the table is new.
     """
     schema = batch.schema
     rows = batch.withColumn("_order", order)
     if not table_exists(spark, path):
-        merged = keep_one_per_key(rows, key_cols, F.col("_order"), latest=latest).drop("_order")
-        write_partitioned(merged, path, partition_cols, sort_cols)
+        merged = rows if unique_batch else keep_one_per_key(rows, key_cols, F.col("_order"), latest=latest)
+        write_partitioned(merged.drop("_order"), path, partition_cols, sort_cols)
         return spark.read.schema(schema).parquet(path)
     stage = f"{run_folder(spark, 'stage')}-{uuid.uuid4().hex[:6]}"
     stored = read_touched(spark, path, schema, batch, partition_cols).withColumn("_order", order)
@@ -129,7 +134,7 @@ def append_new_keys(
     new.write.mode("overwrite").parquet(stage)
     (
         spark.read.parquet(stage)
-        .repartition(*partition_cols)
+        .hint("rebalance", *partition_cols)
         .write.mode("append")
         .partitionBy(*partition_cols)
         .parquet(path)
