@@ -57,6 +57,10 @@ DIMENSION_COLUMNS = [
 ]
 
 
+# A listing has its own symbol plus one per endpoint (ohlcv, open_interest, trades, aggregator).
+SYMBOLS_PER_LISTING = 5
+
+
 def settlement_lookups(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Settlement lookups for responses that landed without one, built from the dimension.
 
@@ -91,7 +95,7 @@ def fill_response_settlement(responses: DataFrame, listings: DataFrame) -> DataF
     """
     by_symbol, by_series = settlement_lookups(listings)
     joined = (
-        responses.join(small_side(by_symbol), ["exchange", "market_type", "canonical", "symbol"], "left")
+        responses.join(small_side(by_symbol, expansion=SYMBOLS_PER_LISTING), ["exchange", "market_type", "canonical", "symbol"], "left")
         .join(small_side(by_series), ["exchange", "market_type", "canonical"], "left")
     )
     filled = F.coalesce(

@@ -1,8 +1,10 @@
 """Join helpers for dimension lookups.
 
-A dimension is broadcast only after its row count is checked against a bound;
-beyond the bound the join is left to the planner (sort-merge, or a broadcast
-that adaptive execution picks from runtime sizes).
+A dimension is broadcast only when the optimizer's size statistics for its
+plan, times a stated row-expansion factor, stay under a bound.  For file
+scans these statistics come from the file sizes, so the check needs no job.
+Beyond the bound the join is left to the planner (sort-merge, or a broadcast
+that adaptive execution picks from measured sizes).
 """
 
 from __future__ import annotations
@@ -10,13 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions up to this many rows are broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Dimensions whose estimated size stays under this many bytes are broadcast.
+BROADCAST_BYTES_LIMIT = 16 * 1024 * 1024
 
 
-def small_side(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``dim`` if it holds at most ``limit`` rows, else return it as is."""
-    if dim.limit(limit + 1).count() <= limit:
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df``'s plan, in bytes."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def small_side(dim: DataFrame, expansion: int = 1, limit: int = BROADCAST_BYTES_LIMIT) -> DataFrame:
+    """Broadcast ``dim`` if its estimated size times ``expansion`` is at most ``limit``.
+
+    ``expansion`` bounds how many rows a generator in ``dim``'s plan makes per
+    input row, which size statistics do not account for.
+    """
+    if estimated_bytes(dim) * expansion <= limit:
         return F.broadcast(dim)
     return dim
 

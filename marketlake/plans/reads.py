@@ -314,7 +314,7 @@ def fill_rates(rows: DataFrame) -> DataFrame:
     )
     start_s = F.unix_seconds("first_ts") + F.col("k") * F.col("chunk_s")
     spine = spine.withColumn("start_s", start_s).withColumn("stop_s", F.least(start_s + F.col("chunk_s"), F.col("end_s")))
-    b = small_side(bounds.select(*SERIES, "first_ts", "chunk_s"), limit=1_000_000)
+    b = bounds.select(*SERIES, "first_ts", "chunk_s")
     counted = (
         rows.join(b, SERIES)
         .withColumn("k", ((F.unix_seconds("ts") - F.unix_seconds("first_ts")) / F.col("chunk_s")).cast("int"))

@@ -20,6 +20,7 @@ from marketlake.functions.timeframes import SECONDS
 from marketlake.operators import bronze as bronze_ops
 from marketlake.operators import instruments, payloads, trades
 from marketlake.operators.bronze import SERIES
+from marketlake.operators.joins import small_side
 from marketlake.plans import ingest, stages
 from marketlake.plans.audits import newest_marks
 from marketlake.plans.reads import rollup_bars
@@ -229,7 +230,7 @@ def stream_incremental_open_interest(spark: SparkSession, root: str, lake_dir: s
         filled = instruments.fill_response_settlement(batch, listings)
         pts = payloads.oi_points(filled)
         start = session.read.parquet(f"{base}/marks/start")
-        pts = pts.join(F.broadcast(start), mark_key, "left").filter(
+        pts = pts.join(small_side(start), mark_key, "left").filter(
             F.col("ts") >= F.coalesce(F.col("old_mark"), since_default)
         ).drop("old_mark")
         rows = bronze_ops.bronze_open_interest(pts)
