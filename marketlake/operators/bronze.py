@@ -1,7 +1,7 @@
 """Bronze: parsed points per source, one row per series and time, gated by day.
 
 Repeats (a range fetched again later) keep the latest ``fetched_at``, then the
-larger ``response_id``.  The gate then drops every (source, series, UTC day)
+larger ``response_id``, then the later position in the payload.  The gate then drops every (source, series, UTC day)
 holding a bad bar.  Both steps are keyed by (source, series, day), so the rows
 are shuffled once on that key and the de-duplicating aggregate and the gate
 window reuse the same partitioning: one exchange for the whole load.  A day of
@@ -23,7 +23,8 @@ OI_MEASURES = ["open_interest", "open_interest_value", "long_oi", "short_oi", "l
 def _latest_per_key(points: DataFrame, measures: list[str]) -> DataFrame:
     carried = [*measures, "response_id", "fetched_at", "symbol", "pos"]
     staged = points.filter(F.col("reason").isNull()).withColumn("day", F.to_date("ts")).repartition(*DAY_GROUP)
-    winner = F.max_by(F.struct(*carried), F.struct("fetched_at", "response_id"))
+    # Ties inside one response (a time listed twice) go to the later position.
+    winner = F.max_by(F.struct(*carried), F.struct("fetched_at", "response_id", "pos"))
     return staged.groupBy(*DAY_GROUP, "ts").agg(winner.alias("w")).select(
         *DAY_GROUP, "ts", *[F.col(f"w.{c}").alias(c) for c in carried]
     )

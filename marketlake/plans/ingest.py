@@ -8,7 +8,7 @@ from storage, so downstream work starts from committed files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators import bronze as bronze_ops
@@ -66,6 +66,11 @@ def rejected_points(points: DataFrame, data_type: str) -> DataFrame:
 
 
 def _load_bronze(spark, root, lake_dir, job, data_type, responses, to_points, to_bronze, columns):
+    return _load_bronze_with_points(spark, root, lake_dir, job, data_type, responses, to_points, to_bronze, columns)[0]
+
+
+def _load_bronze_with_points(spark, root, lake_dir, job, data_type, responses, to_points, to_bronze, columns):
+    """Stage the parsed points, merge their bronze rows, and return (table, points)."""
     base = _lake(spark, lake_dir, job)
     points = _stage_points(spark, to_points(responses), f"{run_folder(spark, job + '-points')}")
     rows = to_bronze(points)
@@ -81,7 +86,7 @@ def _load_bronze(spark, root, lake_dir, job, data_type, responses, to_points, to
     )
     rejects = rejected_responses(responses, data_type).unionByName(rejected_points(points, data_type))
     rejects.write.mode("append").parquet(f"{base}/rejects/{data_type}")
-    return table
+    return table, points
 
 
 def load_bronze_candles(spark: SparkSession, root: str, lake_dir: str | None = None) -> DataFrame:
@@ -308,6 +313,81 @@ def trade_ingest(spark: SparkSession, root: str, lake_dir: str | None = None) ->
     return store_trades(spark, tables.trade_ticks(spark, root), base).select(*TRADE_COLUMNS)
 
 
+FUNNEL_COLUMNS = ["data_type", "source", "processed", "normalized", "valid", "stored"]
+
+
+def _point_funnel(points: DataFrame, valid: Column, data_type: str) -> DataFrame:
+    """Points found, complete and passing the record rules, per source."""
+    normalized = F.col("reason").isNull()
+    return points.groupBy("source").agg(
+        F.count("*").alias("processed"),
+        F.count_if(normalized).alias("normalized"),
+        F.count_if(normalized & valid).alias("valid"),
+    ).withColumn("data_type", F.lit(data_type))
+
+
+def _stored_counts(table: DataFrame, data_type: str) -> DataFrame:
+    return table.groupBy(F.col("data_source").alias("source")).agg(F.count("*").alias("stored")).withColumn(
+        "data_type", F.lit(data_type)
+    )
+
+
+def transform_and_store(spark: SparkSession, root: str, lake_dir: str | None = None) -> DataFrame:
+    """Normalise, validate and store candles, open interest and trades in one run.
+
+    Candles and open interest go through bronze into the keyed silver tables
+    by merge; trades are appended without replays.  Invalid rows are dropped
+    from the tables and kept in the rejects folders.  Returns the row funnel
+    per data type and source: ``processed`` points in parseable payloads (for
+    trades, ticks), ``normalized`` complete typed records, ``valid`` records
+    passing the record rules, and ``stored`` rows that won their key in the
+    stored table.  Each count is at most the one before it.
+    """
+    base = _lake(spark, lake_dir, "transform_and_store")
+    candle_bronze, candle_points = _load_bronze_with_points(
+        spark, root, base, "transform_and_store", "ohlcv", stages.candle_responses(spark, root),
+        payloads.candle_points, bronze_ops.bronze_candles, BRONZE_CANDLE_COLUMNS,
+    )
+    candle_silver = merge_silver_candles(spark, candle_bronze, base)
+    oi_bronze, oi_points = _load_bronze_with_points(
+        spark, root, base, "transform_and_store", "open_interest", stages.oi_responses(spark, root),
+        payloads.oi_points, bronze_ops.bronze_open_interest, BRONZE_OI_COLUMNS,
+    )
+    oi_silver = merge_silver_open_interest(spark, oi_bronze, base)
+    ticks = tables.trade_ticks(spark, root)
+    stored_trades = store_trades(spark, ticks, base)
+
+    parsed = trades.parsed_ticks(ticks)
+    complete = (
+        F.col("price_dec").isNotNull() & F.col("quantity").isNotNull() & F.col("ms").isNotNull()
+        & F.coalesce(F.col("side_norm").isin("buy", "sell"), F.lit(False))
+    )
+    trade_funnel = parsed.agg(
+        F.count("*").alias("processed"),
+        F.count_if(complete).alias("normalized"),
+        F.count_if(complete & (F.size("errors") == 0)).alias("valid"),
+    ).withColumns({"source": F.lit("unified"), "data_type": F.lit("trades")})
+    trade_stored = stored_trades.agg(F.count("*").alias("stored")).withColumns(
+        {"source": F.lit("unified"), "data_type": F.lit("trades")}
+    )
+
+    funnel = (
+        _point_funnel(candle_points, silver.candle_record_valid(), "ohlcv")
+        .unionByName(_point_funnel(oi_points, silver.oi_record_valid(), "open_interest"))
+        .unionByName(trade_funnel)
+    )
+    stored = (
+        _stored_counts(candle_silver, "ohlcv")
+        .unionByName(_stored_counts(oi_silver, "open_interest"))
+        .unionByName(trade_stored)
+    )
+    return (
+        funnel.join(stored, ["data_type", "source"], "left")
+        .withColumn("stored", F.coalesce(F.col("stored"), F.lit(0)).cast("bigint"))
+        .select(*FUNNEL_COLUMNS)
+    )
+
+
 def dimension_upsert(spark: SparkSession, root: str, lake_dir: str | None = None) -> DataFrame:
     """Merge listings into the instrument dimension, one row per natural key.
 

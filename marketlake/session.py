@@ -2,9 +2,9 @@
 
 Jobs that write tables put them under a work folder.  On a cluster that folder
 must be shared by every executor, so it is taken from the session's
-``spark.checkpoint.dir`` (or ``marketlake.lake.dir`` when set).  Only when the
-session names neither, as in local runs and tests, is a fresh local folder
-created and registered as the checkpoint folder.
+``spark.checkpoint.dir`` (or ``marketlake.lake.dir`` when set).  Only a local
+session that names neither, as in tests, gets a fresh local folder, registered
+as its checkpoint folder; a cluster session without one is refused.
 """
 
 from __future__ import annotations
@@ -31,6 +31,10 @@ def checkpoint_base(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(
+            "set spark.checkpoint.dir (or marketlake.lake.dir) to a folder every executor can reach"
+        )
     local = tempfile.mkdtemp(prefix="marketlake-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
