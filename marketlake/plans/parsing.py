@@ -120,6 +120,63 @@ def normalize_vendor_candles(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+DECIMAL_CANDLE_COLUMNS = [
+    "response_id", "pos", "exchange", "canonical", "market_type", "settlement_currency", "timeframe", "ts",
+    "open", "high", "low", "close", "volume", "volume_unit",
+]
+
+
+def decimal_candles(points: DataFrame, volume_unit: str) -> DataFrame:
+    """Complete candle points as DECIMAL(20,8) records with series columns.
+
+    A double converts to decimal through its shortest decimal text, so the
+    landed digits are kept and the eighth place rounds half-up.  A value that
+    does not fit DECIMAL(20,8) (10^12 or more) drops the point.
+    """
+    dec = {m: F.col(m).try_cast("decimal(20,8)") for m in ("open", "high", "low", "close", "volume")}
+    fits = F.lit(True)
+    for m in dec:
+        fits = fits & dec[m].isNotNull()
+    return points.filter(F.col("reason").isNull()).withColumns(dec).filter(fits).select(
+        *DECIMAL_CANDLE_COLUMNS[:-1], F.lit(volume_unit).alias("volume_unit"),
+    )
+
+
+def normalize_unified_candles(spark: SparkSession, root: str) -> DataFrame:
+    """Unified exchange candles (arrays or objects, ms or s epochs) as decimal records.
+
+    Points lacking a time or a measure, with a non-numeric value, or outside
+    2010..2100 are left out (``payload_rejects`` lists them); volume is in the
+    base asset.  No repeat removal: every landed point is one row.
+    """
+    responses = _status_ok(stages.candle_responses(spark, root)).filter(F.col("source") == "unified")
+    return decimal_candles(payloads.candle_points(responses), "base")
+
+
+def normalize_aggregator_candles(spark: SparkSession, root: str) -> DataFrame:
+    """Aggregator candles (history bars or flat records, text or numeric prices)
+    as decimal records; the aggregator reports volume in USD."""
+    responses = _status_ok(stages.candle_responses(spark, root)).filter(F.col("source") == "aggregator")
+    return decimal_candles(payloads.candle_points(responses), "usd")
+
+
+def conform_incremental_open_interest(spark: SparkSession, root: str) -> DataFrame:
+    """Unified open-interest points in the stored OI shape, ready for an incremental merge.
+
+    Epoch ms become ``ts``; the venue's amount is ``open_interest`` and its
+    value field ``open_interest_value`` (kept apart: one is contracts or
+    coins, the other a currency value); the venue symbol and raw fields are
+    dropped and the series columns added, with settlement filled from the
+    listing.  Points without a usable amount are left out.
+    """
+    responses = _status_ok(stages.oi_responses(spark, root)).filter(F.col("source") == "unified")
+    pts = payloads.oi_points(responses).filter(F.col("reason").isNull())
+    return pts.select(
+        "exchange", "canonical", "market_type", "settlement_currency", "timeframe", "ts",
+        "open_interest", "open_interest_value", "response_id", "fetched_at",
+    )
+
+
 # Providers with a registered normaliser; any other source value is rejected.
 PROVIDERS = ("unified", "aggregator", "vendor")
 

@@ -33,12 +33,29 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it yields fewer splits.
+
+    A landed file written as one row group is read by one task, and payload
+    parsing is the heaviest per-row work of the engine (trade rows are cheap to
+    type, so their reader does not spread).  A large landing
+    area already splits into many tasks, so this only shuffles the input when
+    the scan is coarser than the cluster; the round-robin is sorted first, so
+    a retried task sees the same rows.  Filters and column pruning still reach
+    the Parquet scan beneath it.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def candle_responses(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "candle_responses")
+    return spread(read_table(spark, root, "candle_responses"))
 
 
 def oi_responses(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "oi_responses")
+    return spread(read_table(spark, root, "oi_responses"))
 
 
 def instruments(spark: SparkSession, root: str) -> DataFrame:
