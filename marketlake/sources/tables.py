@@ -36,9 +36,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over the cluster's cores when it yields fewer splits.
 
-    A landed file written as one row group is read by one task, and payload
-    parsing is the heaviest per-row work of the engine (trade rows are cheap to
-    type, so their reader does not spread).  A large landing
+    A landed file written as one row group is read by one task, while payload
+    parsing and the sort-based replay removal of trades are the heaviest
+    per-row work of the engine.  A large landing
     area already splits into many tasks, so this only shuffles the input when
     the scan is coarser than the cluster; the round-robin is sorted first, so
     a retried task sees the same rows.  Filters and column pruning still reach
@@ -67,7 +67,7 @@ def venues(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trade_ticks(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "trade_ticks")
+    return spread(read_table(spark, root, "trade_ticks"))
 
 
 def asset_metrics(spark: SparkSession, root: str) -> DataFrame:
