@@ -316,3 +316,22 @@ WITH parsed AS (
 SELECT asset, metric, count(*) AS value_count, min(ts) AS first_ts, max(ts) AS last_ts
 FROM long WHERE value IS NOT NULL GROUP BY asset, metric
 """
+
+# Reference SQL (DuckDB) for ``metric_timeseries`` with its defaults (BTC, PriceUSD and
+# CapMrktCurUSD, the first quarter of 2024).
+METRIC_TIMESERIES_SQL = """
+WITH parsed AS (
+    SELECT upper(trim(asset)) AS asset, row_id, PriceUSD, CapMrktCurUSD,
+           CASE WHEN regexp_full_match(trim(time), '[0-9]+')
+                THEN CASE WHEN trim(time)::DOUBLE > 1e10 THEN make_timestamptz((trim(time)::DOUBLE * 1000)::BIGINT)
+                          ELSE make_timestamptz((trim(time)::DOUBLE * 1000000)::BIGINT) END
+                ELSE try_cast(trim(time) AS TIMESTAMPTZ) END AS ts
+    FROM asset_metrics
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY ts ORDER BY row_id DESC) AS rn
+    FROM parsed
+    WHERE asset = 'BTC'
+      AND ts BETWEEN TIMESTAMPTZ '2024-01-01 00:00:00+00' AND TIMESTAMPTZ '2024-03-31 23:59:59+00'
+)
+SELECT ts, PriceUSD::DOUBLE AS PriceUSD, CapMrktCurUSD::DOUBLE AS CapMrktCurUSD FROM ranked WHERE rn = 1
+"""

@@ -333,3 +333,27 @@ def fill_rates(rows: DataFrame) -> DataFrame:
 def trailing_fill_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per stored series and chunk, the share of expected bars stored, with a trailing band."""
     return fill_rates(stages.silver_candles(spark, root))
+
+
+def _trades_to_candles_sql() -> str:
+    from marketlake.plans.ingest import TRADE_INGEST_SQL
+
+    return f"""
+WITH ingested AS ({TRADE_INGEST_SQL}),
+bucketed AS (
+    SELECT *, make_timestamptz(epoch_us(ts) - epoch_us(ts) % 60000000) AS bucket FROM ingested
+)
+SELECT exchange, symbol, bucket,
+       first(price ORDER BY ts ASC, trade_id ASC) AS open,
+       max(price) AS high,
+       min(price) AS low,
+       first(price ORDER BY ts DESC, trade_id DESC) AS close,
+       sum(quantity)::DECIMAL(30, 8) AS volume,
+       sum(quote_amount)::DECIMAL(30, 2) AS quote_volume,
+       count(*) AS trades
+FROM bucketed GROUP BY exchange, symbol, bucket
+"""
+
+
+# Reference SQL (DuckDB) for one-minute ``trades_to_candles`` over the landed ``trade_ticks`` table.
+TRADES_TO_CANDLES_SQL = _trades_to_candles_sql()
