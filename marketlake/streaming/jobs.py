@@ -154,24 +154,37 @@ ROLLUP_KEY = ["source", "exchange", "canonical", "market_type", "settlement_curr
 
 
 def stream_candle_rollup(spark: SparkSession, root: str, lake_dir: str | None = None,
-                         from_tf: str = "5m", to_tf: str = "1h") -> DataFrame:
+                         from_tf: str = "5m", to_tf: str = "1h", files_per_batch: int | None = None) -> DataFrame:
     """Streamed 5-minute bars rolled into 1-hour bars, each emitted once when closed.
 
     Arrived bars are merged into a bar table (latest fetch wins).  A window is
     closed once the stream has seen a bar at or after its end; closed windows
     are rolled up from the gated bars and appended to the output exactly once.
-    When the landed input is consumed, the remaining windows are closed too.
-    Bars for a window already emitted are left to batch repair.
+    Each batch reads back only the day partitions it touched and those since
+    the previous newest bar (kept in a one-row state file), so the work of a
+    batch does not grow with the table.  When the landed input is consumed,
+    the remaining windows are closed too.  Bars for a window already emitted
+    are left to batch repair.
     """
     base = _base(spark, lake_dir, "stream_candle_rollup")
     listings = stages.listings(spark, root)
     bars_path, out_path = f"{base}/bars_{from_tf}", f"{base}/rollup_{to_tf}"
+    newest_path = f"{base}/state/newest_bar"
     step = SECONDS[to_tf]
 
-    def emit(session: SparkSession, upto_seconds=None) -> None:
+    def emit(session: SparkSession, upto_seconds=None, since_seconds=None, touched_days=()) -> None:
+        """Roll up and append the closed windows that may not be emitted yet.
+
+        Windows of a day-dividing timeframe lie inside one UTC day, so only the
+        days this batch touched and the days since the previous newest bar can
+        hold such windows; other day partitions are never read again.
+        """
         if not lake.table_exists(session, bars_path):
             return
         bars = session.read.parquet(bars_path)
+        if since_seconds is not None:
+            recent = F.col("day") >= F.to_date(F.timestamp_seconds(F.lit(since_seconds - step)))
+            bars = bars.filter(recent | F.col("day").isin(*touched_days)) if touched_days else bars.filter(recent)
         gated = bars.withColumn(
             "_day_bad", F.max(bronze_ops.candle_bad_bar().cast("int")).over(Window.partitionBy(*bronze_ops.DAY_GROUP))
         ).filter("_day_bad = 0").drop("_day_bad")
@@ -181,6 +194,11 @@ def stream_candle_rollup(spark: SparkSession, root: str, lake_dir: str | None =
         windows = windows.withColumn("day", F.to_date("window_start"))
         lake.append_new_keys(session, windows, out_path, ROLLUP_KEY, ["day"])
 
+    def previous_newest(session: SparkSession):
+        if not lake.table_exists(session, newest_path):
+            return None
+        return session.read.parquet(newest_path).first()[0]
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         filled = instruments.fill_response_settlement(batch, listings)
@@ -188,12 +206,21 @@ def stream_candle_rollup(spark: SparkSession, root: str, lake_dir: str | None =
         rows = bronze_ops.deduplicated_candles(pts)
         lake.merge_into(session, rows, bars_path, bronze_ops.DAY_GROUP + ["ts"], ["day"],
                         F.struct("fetched_at", "response_id"))
-        newest = session.read.parquet(bars_path).agg(F.max(F.unix_seconds("ts"))).first()[0]
-        if newest is not None:
-            emit(session, newest)
-
-    _run(stream_table(spark, root, "candle_responses"), handle, f"{base}/checkpoints/candle_rollup")
-    emit(spark)
+        stored = session.read.parquet(bars_path).join(rows.select("day").distinct(), "day", "left_semi")
+        summary = stored.agg(F.max(F.unix_seconds("ts")).alias("newest"),
+                             F.collect_set("day").alias("days")).first()
+        prev = previous_newest(session)
+        seen = [v for v in (prev, summary["newest"]) if v is not None]
+        if not seen:
+            return
+        newest = max(seen)
+        emit(session, newest, prev, summary["days"] or ())
+        session.createDataFrame([(int(newest),)], "newest long").write.mode("overwrite").parquet(newest_path)
+
+    _run(stream_table(spark, root, "candle_responses", files_per_batch), handle, f"{base}/checkpoints/candle_rollup")
+    # The landed input is consumed: close the windows still open.
+    newest = previous_newest(spark)
+    emit(spark, None, newest)
     if not lake.table_exists(spark, out_path):
         return rollup_bars(stages.bronze_candles(spark, root).limit(0), from_tf, to_tf)
     return spark.read.parquet(out_path).select(*ROLLUP_KEY[:-1], "window_start", "open", "high", "low", "close",
