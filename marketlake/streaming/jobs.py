@@ -80,24 +80,35 @@ def stream_trade_ingest(spark: SparkSession, root: str, lake_dir: str | None = N
     return run_trade_ingest(spark, root, base).select(*[c for c in ingest.TRADE_COLUMNS if c != "tick_id"])
 
 
+CANDLE_KEY = ["exchange", "symbol", "bucket"]
+CANDLE_COLUMNS = [*CANDLE_KEY, "open", "high", "low", "close", "volume", "trades"]
+
+
 def stream_trades_to_candles(spark: SparkSession, root: str, lake_dir: str | None = None,
-                             timeframe: str = "1m", watermark: str = "10 minutes") -> DataFrame:
-    """One-minute candles from the trade stream, windows closing behind a watermark.
-
-    Ticks are validated as in trade ingest; replays are dropped by
-    (exchange, symbol, trade_id) within the watermark; the windowed aggregate
-    runs in update mode and each batch upserts the changed windows, so the
-    final table holds every window.  Trades later than the watermark (10
-    minutes of event time behind the newest trade seen) are left out.
+                             timeframe: str = "1m", watermark_minutes: int = 10,
+                             files_per_batch: int | None = None) -> DataFrame:
+    """One-minute candles from the trade stream, each appended once when its window closes.
+
+    Ticks are validated as in trade ingest and replays dropped by
+    (exchange, symbol, trade_id) within the watermark.  Spark's windowed
+    aggregate keeps open windows in its state store and hands each batch the
+    windows it changed; they are upserted into a staging table.  A window is
+    closed once it ends ``watermark_minutes`` of event time behind the newest
+    bucket seen, and closed windows are appended to the candle table exactly
+    once.  When the landed input is consumed, the remaining windows close too.
+    Trades behind the watermark are left out; read in one batch, none are.
+    Each batch reads back only the staging days that can still close.
     """
     base = _base(spark, lake_dir, "stream_trades_to_candles")
-    ticks = trades.parsed_ticks(stream_table(spark, root, "trade_ticks")).filter(F.size("errors") == 0)
+    step = SECONDS[timeframe]
+    delay = watermark_minutes * 60
+    ticks = trades.parsed_ticks(stream_table(spark, root, "trade_ticks", files_per_batch)).filter(F.size("errors") == 0)
     shaped = ticks.select(
         "exchange", "symbol", "trade_id", F.timestamp_millis("ms").alias("ts"),
         F.col("price_dec").alias("price"), "quantity",
     )
-    deduped = shaped.withWatermark("ts", watermark).dropDuplicatesWithinWatermark(trades.TRADE_KEY)
-    candles = deduped.groupBy("exchange", "symbol", F.window("ts", f"{SECONDS[timeframe]} seconds").alias("w")).agg(
+    deduped = shaped.withWatermark("ts", f"{watermark_minutes} minutes").dropDuplicatesWithinWatermark(trades.TRADE_KEY)
+    candles = deduped.groupBy("exchange", "symbol", F.window("ts", f"{step} seconds").alias("w")).agg(
         F.min_by("price", F.struct("ts", "trade_id")).alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
@@ -105,20 +116,53 @@ def stream_trades_to_candles(spark: SparkSession, root: str, lake_dir: str | Non
         F.sum("quantity").cast("decimal(30,8)").alias("volume"),
         F.count("*").alias("trades"),
     ).select("exchange", "symbol", F.col("w.start").alias("bucket"), "open", "high", "low", "close", "volume", "trades")
-    path = f"{base}/candles_1m"
+    open_path, path, newest_path = f"{base}/candles_open", f"{base}/candles_{timeframe}", f"{base}/state/newest_bucket"
+
+    def previous_newest(session: SparkSession):
+        if not lake.table_exists(session, newest_path):
+            return None
+        return session.read.parquet(newest_path).first()[0]
+
+    def close(session: SparkSession, since_seconds, upto_seconds=None) -> None:
+        """Append staged windows ending at or before ``upto_seconds`` (all when None)."""
+        if not lake.table_exists(session, open_path):
+            return
+        staged = session.read.parquet(open_path)
+        if since_seconds is not None:
+            staged = staged.filter(F.col("day") >= F.to_date(F.timestamp_seconds(F.lit(since_seconds - step))))
+        if upto_seconds is not None:
+            staged = staged.filter(F.unix_seconds("bucket") + step <= upto_seconds)
+        lake.append_new_keys(session, staged.select(*CANDLE_COLUMNS, "day"), path, CANDLE_KEY, ["day"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        prev = previous_newest(session)
         rows = batch.withColumn("day", F.to_date("bucket")).withColumn("batch_id", F.lit(batch_id))
-        lake.merge_into(batch.sparkSession, rows, path, ["exchange", "symbol", "bucket"], ["day"], F.col("batch_id"))
+        if prev is not None:
+            # With chained stateful operators Spark judges lateness by the watermark of
+            # the batch before; a window that closed before this batch takes no trades.
+            rows = rows.filter(F.unix_seconds("bucket") + step > prev - delay)
+        lake.merge_into(session, rows, open_path, CANDLE_KEY, ["day"], F.col("batch_id"))
+        newest = batch.agg(F.max(F.unix_seconds("bucket"))).first()[0]
+        seen = [v for v in (prev, newest) if v is not None]
+        if not seen:
+            return
+        frontier = max(seen)
+        prev_close = None if prev is None else prev - delay
+        close(session, prev_close, frontier - delay)
+        session.createDataFrame([(int(frontier),)], "newest long").write.mode("overwrite").parquet(newest_path)
 
     query = (
         candles.writeStream.outputMode("update").foreachBatch(handle)
         .option("checkpointLocation", f"{base}/checkpoints/trades_to_candles").trigger(availableNow=True).start()
     )
     query.awaitTermination()
+    # The landed input is consumed: close the windows still open.
+    last = previous_newest(spark)
+    close(spark, None if last is None else last - delay)
     if not lake.table_exists(spark, path):
         return spark.createDataFrame([], candles.schema)
-    return spark.read.parquet(path).select("exchange", "symbol", "bucket", "open", "high", "low", "close", "volume", "trades")
+    return spark.read.parquet(path).select(*CANDLE_COLUMNS)
 
 
 BAR_KEY = ["source", *SERIES, "ts"]
