@@ -131,3 +131,74 @@ def test_bronze_candles_match_point_by_point_reading(spark, data_dir, folder):
         got[key] = (r["open"], r["high"], r["low"], r["close"], r["volume"], r["response_id"])
     assert len(got) == len(expected)
     assert got == expected
+
+
+AMOUNT_KEYS = {
+    "binance": ("openInterestAmount", "sumOpenInterest"),
+    "bybit": ("openInterest",),
+    "gateio": ("v", "openInterest"),
+    "huobi": ("openInterestAmount", "volume", "openInterest"),
+    "bitget": ("size", "openInterest"),
+}
+
+
+def _oi_fields(p, r):
+    """(time text, amount, value, long, short, ratio) of one open-interest point."""
+    if not isinstance(p, dict):
+        return (None,) * 6
+    g = p.get
+    time_keys = ("t", "timestamp", "ts", "time") if r["exchange"] == "gateio" else ("timestamp", "ts", "t", "time")
+    t = _first(*[g(k) for k in time_keys])
+    if r["source"] == "aggregator":
+        if g("open_interest") is not None:
+            amount = g("open_interest")
+            return t, amount, amount, g("long_oi"), g("short_oi"), g("long_short_ratio")
+        amount = _first(g("c"), g("v"))
+        return t, amount, amount, None, None, None
+    amount = _first(*[g(k) for k in AMOUNT_KEYS.get(r["exchange"], ("openInterest",))])
+    value = g("openInterestValue")
+    if r["exchange"] == "huobi" and r["market_type"] == "inverse_perpetual":
+        value = _first(value, amount)
+    return t, amount, value, None, None, None
+
+
+def _expected_oi(responses):
+    best = {}
+    for r in responses:
+        if r["http_status"] != 200 or r["payload"] is None:
+            continue
+        try:
+            doc = json.loads(r["payload"])
+        except ValueError:
+            continue
+        timeframe = ALIASES.get(r["timeframe"], r["timeframe"])
+        for pos, p in enumerate(_points(doc, r["source"])):
+            t, amount, *optional = _oi_fields(p, r)
+            ms = _ms(t, None)
+            level = _number(amount)
+            if ms is None or not MIN_MS <= ms <= MAX_MS or level is None:
+                continue
+            key = (r["source"], r["exchange"], r["canonical"], r["market_type"], r["settlement_currency"],
+                   timeframe, ms)
+            order = (r["fetched_at"], r["response_id"], pos)
+            if key not in best or order > best[key][0]:
+                best[key] = (order, (level, *[_number(v) for v in optional]), r["response_id"])
+    bad_days = {(*key[:6], key[6] // 86_400_000) for key, (_, values, _) in best.items() if values[0] < 0}
+    return {
+        key: (*values, rid) for key, (_, values, rid) in best.items()
+        if (*key[:6], key[6] // 86_400_000) not in bad_days
+    }
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_bronze_open_interest_matches_point_by_point_reading(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    expected = _expected_oi(stages.oi_responses(spark, root).collect())
+    got = {}
+    for r in stages.bronze_open_interest(spark, root).collect():
+        ms = int(r["ts"].replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+        key = (r["source"], r["exchange"], r["canonical"], r["market_type"], r["settlement_currency"], r["timeframe"], ms)
+        got[key] = (r["open_interest"], r["open_interest_value"], r["long_oi"], r["short_oi"], r["long_short_ratio"],
+                    r["response_id"])
+    assert len(got) == len(expected)
+    assert got == expected
