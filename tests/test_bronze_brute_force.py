@@ -202,3 +202,36 @@ def test_bronze_open_interest_matches_point_by_point_reading(spark, data_dir, fo
                     r["response_id"])
     assert len(got) == len(expected)
     assert got == expected
+
+
+SOURCE_ORDER = {"unified": 3, "aggregator": 2, "vendor": 1}
+
+
+def _dec8(x):
+    """A double as DECIMAL(20,8) through its shortest decimal text, rounding half-up."""
+    from decimal import ROUND_HALF_UP, Decimal
+
+    return Decimal(repr(x)).quantize(Decimal("1E-8"), rounding=ROUND_HALF_UP)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_silver_candles_match_winner_rule_over_bronze(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    fetched = {r["response_id"]: r["fetched_at"] for r in stages.candle_responses(spark, root).collect()}
+    best = {}
+    for r in stages.bronze_candles(spark, root).collect():
+        o, h, lo, c, v = (r[k] for k in ("open", "high", "low", "close", "volume"))
+        if not (h >= lo and min(o, h, lo, c) >= 0 and v > 0):
+            continue
+        key = (r["exchange"], r["canonical"], r["market_type"], r["settlement_currency"], r["timeframe"], r["ts"])
+        order = (fetched[r["response_id"]], SOURCE_ORDER[r["source"]], r["response_id"])
+        if key not in best or order > best[key][0]:
+            best[key] = (order, (*[_dec8(x) for x in (o, h, lo, c, v)],
+                                 "usd" if r["source"] == "aggregator" else "base", r["source"]))
+    expected = {k: v for k, (_, v) in best.items()}
+    got = {
+        (r["exchange"], r["canonical"], r["market_type"], r["settlement_currency"], r["timeframe"], r["ts"]):
+        (r["open"], r["high"], r["low"], r["close"], r["volume"], r["volume_unit"], r["data_source"])
+        for r in stages.silver_candles(spark, root).collect()
+    }
+    assert got == expected
