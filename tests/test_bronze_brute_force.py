@@ -235,3 +235,39 @@ def test_silver_candles_match_winner_rule_over_bronze(spark, data_dir, folder):
         for r in stages.silver_candles(spark, root).collect()
     }
     assert got == expected
+
+
+def _dec(x, places, precision):
+    """A double as DECIMAL(precision, places), rounding half-up; None when absent or too large."""
+    from decimal import ROUND_HALF_UP, Decimal
+
+    if x is None:
+        return None
+    d = Decimal(repr(x)).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP)
+    return d if abs(d) < Decimal(10) ** (precision - places) else None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_silver_open_interest_matches_winner_rule_over_bronze(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    fetched = {r["response_id"]: r["fetched_at"] for r in stages.oi_responses(spark, root).collect()}
+    best = {}
+    for r in stages.bronze_open_interest(spark, root).collect():
+        oi, long_oi, short_oi, ratio = (r[k] for k in ("open_interest", "long_oi", "short_oi", "long_short_ratio"))
+        settlement = r["settlement_currency"]
+        if not (oi > 0 and (long_oi is None or long_oi >= 0) and (short_oi is None or short_oi >= 0)
+                and (ratio is None or ratio > 0) and settlement is not None and 3 <= len(settlement.upper()) <= 4):
+            continue
+        key = (r["exchange"], r["canonical"], r["market_type"], settlement, r["timeframe"], r["ts"])
+        order = (fetched[r["response_id"]], 2 if r["source"] == "unified" else 1, r["response_id"])
+        if key not in best or order > best[key][0]:
+            best[key] = (order, (_dec(oi, 8, 20), _dec(r["open_interest_value"], 2, 20), _dec(long_oi, 2, 20),
+                                 _dec(short_oi, 2, 20), _dec(ratio, 4, 10), r["source"]))
+    expected = {k: v for k, (_, v) in best.items()}
+    got = {
+        (r["exchange"], r["canonical"], r["market_type"], r["settlement_currency"], r["timeframe"], r["ts"]):
+        (r["open_interest"], r["open_interest_value"], r["long_oi_usd"], r["short_oi_usd"], r["long_short_ratio"],
+         r["data_source"])
+        for r in stages.silver_open_interest(spark, root).collect()
+    }
+    assert got == expected
