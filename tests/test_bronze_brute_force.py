@@ -271,3 +271,32 @@ def test_silver_open_interest_matches_winner_rule_over_bronze(spark, data_dir, f
         for r in stages.silver_open_interest(spark, root).collect()
     }
     assert got == expected
+
+
+def test_candle_summary_matches_per_series_arithmetic(spark, data_dir):
+    from marketlake.plans import reads
+
+    root = os.path.join(data_dir, "sf0.01")
+    series = {}
+    for r in stages.silver_candles(spark, root).collect():
+        k = (r["exchange"], r["canonical"], r["market_type"], r["settlement_currency"], r["timeframe"])
+        series.setdefault(k, []).append((r["ts"], r["close"], r["volume"]))
+    expected = {}
+    for k, bars in series.items():
+        bars.sort()
+        closes = [float(c) for _, c, _ in bars]
+        volumes = [v for _, _, v in bars]
+        first, last = closes[0], closes[-1]
+        expected[k] = (len(bars), bars[0][0], bars[-1][0], min(closes), max(closes), first, last,
+                       float(sum(volumes)), float(sum(volumes) / len(volumes)), float(max(volumes)),
+                       None if first == 0 else (last / first - 1) * 100)
+    got = {}
+    for r in reads.candle_summary(spark, root).collect():
+        k = (r["exchange"], r["canonical"], r["market_type"], r["settlement_currency"], r["timeframe"])
+        got[k] = tuple(r[c] for c in ("bars", "first_ts", "last_ts", "min_close", "max_close", "first_close",
+                                      "last_close", "total_volume", "mean_volume", "max_volume", "change_pct"))
+    assert set(got) == set(expected)
+    for k, row in expected.items():
+        assert got[k][:7] == row[:7]
+        for a, b in zip(got[k][7:], row[7:]):
+            assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
