@@ -247,12 +247,14 @@ def stream_candle_rollup(spark: SparkSession, root: str, lake_dir: str | None =
         session = batch.sparkSession
         filled = instruments.fill_response_settlement(batch, listings)
         pts = payloads.candle_points(filled).filter(F.col("timeframe") == from_tf)
-        rows = bronze_ops.deduplicated_candles(pts)
+        # Parse the batch once: the merge and the frontier both read the staged bars.
+        stage = run_folder(session, "rollup-batch")
+        bronze_ops.deduplicated_candles(pts).write.parquet(stage)
+        rows = session.read.parquet(stage)
         lake.merge_into(session, rows, bars_path, bronze_ops.DAY_GROUP + ["ts"], ["day"],
                         F.struct("fetched_at", "response_id"))
-        stored = session.read.parquet(bars_path).join(rows.select("day").distinct(), "day", "left_semi")
-        summary = stored.agg(F.max(F.unix_seconds("ts")).alias("newest"),
-                             F.collect_set("day").alias("days")).first()
+        summary = rows.agg(F.max(F.unix_seconds("ts")).alias("newest"),
+                           F.collect_set("day").alias("days")).first()
         prev = previous_newest(session)
         seen = [v for v in (prev, summary["newest"]) if v is not None]
         if not seen:
