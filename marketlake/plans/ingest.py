@@ -467,3 +467,23 @@ SELECT exchange, symbol, trade_id, make_timestamptz(ms * 1000) AS ts, price, qua
        side, tick_id
 FROM ranked WHERE rn = 1
 """
+
+# Reference SQL (DuckDB) for ``asset_metrics_load``: long metric rows, for a repeated
+# (asset, ts, metric) the non-null value of the larger row id.
+ASSET_METRICS_LOAD_SQL = """
+WITH parsed AS (
+    SELECT upper(trim(asset)) AS asset, row_id,
+           CASE WHEN regexp_full_match(trim(time), '[0-9]+')
+                THEN CASE WHEN trim(time)::DOUBLE > 1e10 THEN make_timestamptz((trim(time)::DOUBLE * 1000)::BIGINT)
+                          ELSE make_timestamptz((trim(time)::DOUBLE * 1000000)::BIGINT) END
+                ELSE try_cast(trim(time) AS TIMESTAMPTZ) END AS ts,
+           PriceUSD, ReferenceRateUSD, CapMrktCurUSD, AdrActCnt, TxCnt, SplyCur, HashRate
+    FROM asset_metrics
+), long AS (
+    UNPIVOT parsed ON PriceUSD, ReferenceRateUSD, CapMrktCurUSD, AdrActCnt, TxCnt, SplyCur, HashRate
+    INTO NAME metric VALUE value
+)
+SELECT asset, ts, metric, arg_max(value, row_id)::DOUBLE AS value
+FROM long WHERE value IS NOT NULL AND ts IS NOT NULL
+GROUP BY asset, ts, metric
+"""
