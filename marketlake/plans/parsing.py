@@ -290,8 +290,8 @@ def validate_trades(spark: SparkSession, root: str, allow_zero_quantity: bool =
 
 
 def _present(v: Column, key: str) -> Column:
-    got = F.try_variant_get(v, f"$.{key}", "variant")
-    return got.isNotNull() & ~F.is_variant_null(got)
+    """The key exists in the object; a JSON null value still counts as present."""
+    return F.try_variant_get(v, f"$.{key}", "variant").isNotNull()
 
 
 def _is_object(v: Column) -> Column:

@@ -103,3 +103,29 @@ def test_open_interest_dialects(spark):
     assert got[(5, 0)]["point_settlement"] == "USDT"
     assert got[(6, 0)]["is_flat"] and got[(6, 0)]["long_short_ratio"] == 1.48
     assert got[(7, 0)]["open_interest"] == 9 and got[(7, 0)]["open_interest_value"] == 9
+
+
+def test_envelope_errors_check_keys_not_values(spark):
+    from pyspark.sql import functions as F
+
+    from marketlake.plans.parsing import envelope_error
+
+    point = {"t": 1706781600, "o": None, "h": 2, "l": 0.5, "c": 1.5}
+    # Made-up aggregator payloads: a JSON null still counts as a present key.
+    cases = {
+        1: [{"symbol": None, "history": [point]}],
+        2: [{"history": [point]}],
+        3: [{"symbol": "BTCUSDT_PERP.A", "history": [{"t": 1706781600, "o": 1}]}],
+        4: [{"symbol": "BTCUSDT_PERP.A", "history": None}],
+        5: [],
+        6: [{"symbol": "A", "history": []}, 7],
+        7: {"data": [{"t": 1, "o": None, "h": 1, "l": 1, "c": 1, "v": None}]},
+        8: {"data": "none"},
+        9: "[{",
+    }
+    rows = [response(rid, payload, source="aggregator") for rid, payload in cases.items()]
+    df = responses(spark, rows).select(
+        "response_id", envelope_error(F.try_parse_json("payload"), F.lit("ohlcv")).alias("error"))
+    got = {r["response_id"]: r["error"] for r in df.collect()}
+    assert got == {1: None, 2: "missing_symbol", 3: "missing_fields", 4: "missing_history", 5: None,
+                   6: "not_object", 7: None, 8: "missing_data", 9: "bad_json"}
