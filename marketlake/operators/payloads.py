@@ -57,6 +57,11 @@ def point_list(doc: Column, source: Column) -> Column:
     )
 
 
+def point_count(doc: Column, source: Column) -> Column:
+    """Points in a parsed payload; 0 when it holds no point list."""
+    return F.coalesce(F.size(point_list(doc, source)), F.lit(0))
+
+
 def exploded_points(responses: DataFrame, keep: list[str] | None = None, convert=None) -> DataFrame:
     """One row per point of every usable response: response columns, ``pos``, ``p``.
 

@@ -108,7 +108,7 @@ def response_profile(spark: SparkSession, root: str, recent: int = 100) -> DataF
     latest = _responses_both(spark, root).withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= recent)
     docs = payloads.with_document(latest)
     ok = F.col("response_reason").isNull()
-    points = F.when(ok, F.size(payloads.point_list(F.col("doc"), F.col("source"))))
+    points = F.when(ok, payloads.point_count(F.col("doc"), F.col("source")))
     span_h = (F.unix_seconds("range_end") - F.unix_seconds("range_start")) / 3600.0
     shaped = docs.select("timeframe", ok.alias("ok"), points.alias("points"), F.when(ok, span_h).alias("span_h"))
     return shaped.groupBy("timeframe").agg(

@@ -348,7 +348,7 @@ def truncation_audit(spark: SparkSession, root: str) -> DataFrame:
         r = payloads.with_document(table(spark, root)).filter(F.col("response_reason").isNull())
         r = r.select(
             F.lit(data_type).alias("data_type"), "response_id",
-            F.size(payloads.point_list(F.col("doc"), F.col("source"))).alias("points"), "requested_limit",
+            payloads.point_count(F.col("doc"), F.col("source")).alias("points"), "requested_limit",
         )
         out = r if out is None else out.unionByName(r)
     truncated = F.col("points") >= F.col("requested_limit")

@@ -129,3 +129,19 @@ def test_envelope_errors_check_keys_not_values(spark):
     got = {r["response_id"]: r["error"] for r in df.collect()}
     assert got == {1: None, 2: "missing_symbol", 3: "missing_fields", 4: "missing_history", 5: None,
                    6: "not_object", 7: None, 8: "missing_data", 9: "bad_json"}
+
+
+def test_point_counts_of_parseable_payloads(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up payloads: two envelopes, a data object, an object without points, an empty list.
+    rows = [
+        response(1, [{"symbol": "A", "history": [{"t": 1}, {"t": 2}]}, {"symbol": "B", "history": [{"t": 3}]}],
+                 source="aggregator"),
+        response(2, {"data": [{"t": 1}, {"t": 2}]}, source="vendor"),
+        response(3, {"error": "none"}),
+        response(4, []),
+    ]
+    df = responses(spark, rows).select(
+        "response_id", payloads.point_count(F.try_parse_json("payload"), F.col("source")).alias("n"))
+    assert {r["response_id"]: r["n"] for r in df.collect()} == {1: 3, 2: 2, 3: 0, 4: 0}
