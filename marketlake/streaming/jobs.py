@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.timeframes import SECONDS
+from marketlake.functions.timeframes import SECONDS, timeframe_label
 from marketlake.operators import bronze as bronze_ops
 from marketlake.operators import instruments, payloads, trades
 from marketlake.operators.bronze import SERIES
@@ -317,7 +317,8 @@ def stream_incremental_open_interest(spark: SparkSession, root: str, lake_dir: s
         loaded.write.mode("append").parquet(log_path)
 
     _run(stream_table(spark, root, "oi_responses"), handle, f"{base}/checkpoints/incremental_oi")
-    series = stages.oi_responses(spark, root).select("source", *SERIES).distinct()
+    landed = stages.oi_responses(spark, root).withColumn("timeframe", timeframe_label(F.col("timeframe")))
+    series = landed.select("source", *SERIES).distinct()
     if lake.table_exists(spark, log_path):
         log = spark.read.parquet(log_path).groupBy("source", *SERIES).agg(
             F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),

@@ -162,7 +162,7 @@ def _oi_fields(p, r):
     return t, amount, value, None, None, None
 
 
-def _expected_oi(responses):
+def _expected_oi(responses, keep=None):
     best = {}
     for r in responses:
         if r["http_status"] != 200 or r["payload"] is None:
@@ -180,6 +180,8 @@ def _expected_oi(responses):
                 continue
             key = (r["source"], r["exchange"], r["canonical"], r["market_type"], r["settlement_currency"],
                    timeframe, ms)
+            if keep is not None and not keep(key):
+                continue
             order = (r["fetched_at"], r["response_id"], pos)
             if key not in best or order > best[key][0]:
                 best[key] = (order, (level, *[_number(v) for v in optional]), r["response_id"])
