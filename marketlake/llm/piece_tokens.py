@@ -222,7 +222,8 @@ def encode(df: DataFrame, model_path: str, text_col: str = "text", ids_col: str
         encoder = worker_encoder(shared.value)
         return pd.Series([encoder.encode(text) for text in texts], dtype=object)
 
-    return df.withColumn(ids_col, ids_of(F.col(text_col)))
+    # Marked so that Spark encodes once however often the ids are used.
+    return df.withColumn(ids_col, ids_of.asNondeterministic()(F.col(text_col)))
 
 
 def decode(df: DataFrame, model_path: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
@@ -232,7 +233,7 @@ def decode(df: DataFrame, model_path: str, ids_col: str = "ids", text_col: str =
     @F.pandas_udf(T.StringType())
     def text_of(ids: pd.Series) -> pd.Series:
         vocabulary = shared.value
-        return pd.Series(["" if row is None else decode_ids(row.tolist(), vocabulary) for row in ids], dtype=object)
+        return pd.Series(["" if row is None else decode_ids(list(row), vocabulary) for row in ids], dtype=object)
 
     return df.withColumn(text_col, text_of(F.col(ids_col)))
 
