@@ -5,18 +5,18 @@ its own transpose holds the overlap of every pair; this job computes only the pa
 that can reach the wanted similarity:
 
 1. Tasks hash each text's shingles and send them out in blocks of columns, packed as
-   arrays.  Documents with equal shingle sets are one row of the matrix from here on.
+   arrays.
 2. Columns with a single entry can't add to an overlap.  They are dropped, but they
    count towards a row's size.
 3. A pair that reaches the bound must share one of the rarest shingles of each side,
    as many as the row may miss plus one.  Rows whose rarest shingles are all their own
-   have no partner and leave.
+   have no partner and leave.  Documents with equal shingle sets are one row from here on.
 4. The rest are compared, with overlaps counted over all shared shingles.  First each
    row meets the smallest row of every rare shingle it has; then only pairs that are
    not yet in one group are compared.  Large groups of near copies thus cost about one
    comparison per member, and no link between two groups is lost.
 
-Sets are told apart by 64-bit hashes.  Null and empty texts have an empty set, link
+Shingles are told apart by 48 bits of their hashes, sets by 64.  Null and empty texts have an empty set, link
 with nothing and form a group of their own.  Rows with equal ids and different texts
 are compared as different documents; a row without an id has no group.
 """
@@ -27,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,97 +38,111 @@ from marketlake.sources.tables import read_table
 
 WIDTH = 5
 PERCENT = 75
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 2_000_000
 LEAST_BLOCKS = 256
 ROWS_PER_BLOCK = 2000
 
-PACKED = "block int, shingles binary, rows binary, sizes binary, ids binary"
+# Matrix entries travel packed: six bytes of each shingle's hash, the number of its document
+# within the ``origin`` it was read in, and later the number of documents that have it.
+ENTRIES = "block int, origin long, shingles binary, docs binary, counts binary"
 
 
-def _pack(block: int, shingles=None, rows=None, sizes=None, ids=None) -> dict:
-    parts = {"shingles": shingles, "rows": rows, "sizes": sizes, "ids": ids}
-    return {"block": block} | {k: None if v is None else v.tobytes() for k, v in parts.items()}
+def _six_bytes(hashes: np.ndarray) -> bytes:
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
 
 
-def _join(column: pd.Series, kind) -> np.ndarray:
-    return np.frombuffer(b"".join(column), kind)
+def _hashes(column: pd.Series) -> np.ndarray:
+    packed = np.frombuffer(b"".join(column), np.uint8).reshape(-1, 6)
+    out = np.zeros((len(packed), 8), np.uint8)
+    out[:, :6] = packed
+    return out.view("<u8").ravel()
 
 
-def _split(numbers: np.ndarray, n_blocks: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Positions of each block's members, in their order."""
-    block = (numbers.view(np.uint64) % np.uint64(n_blocks)).astype(np.int64)
-    order = np.argsort(block, kind="stable")
-    edges = np.flatnonzero(np.diff(block[order])) + 1
-    for part in np.split(order, edges) if len(order) else []:
-        yield int(block[part[0]]), part
+def hash_set(shingles: np.ndarray) -> int:
+    """A 64-bit hash of a set of shingle hashes."""
+    mixed = (shingles ^ (shingles >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    return int(np.bitwise_xor.reduce(mixed ^ (mixed >> np.uint64(27)), initial=np.uint64(len(shingles))).view(np.int64))
 
 
 def incidence(df: DataFrame, n_blocks: int, width: int) -> DataFrame:
-    """Packed matrix entries by column block, and the row of each document (block -1)."""
+    """Matrix entries by column block; a row without shingles describes the documents of an origin.
 
-    def rows_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    Its ``docs`` holds the id, set hash and set size of each, and its block number is
+    negative, spread like the others.
+    """
+
+    def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        origin = TaskContext.get().partitionId() * 1_000_003
         for batch in batches:
             ids = batch["doc_id"].to_numpy(np.int64)
             for start, block in blocks(batch["text"], BLOCK_CHARS):
                 sets = [shingle_set(text, width) for text in block]
-                sizes = np.array([len(s) for s in sets], np.int32)
+                sizes = np.array([len(s) for s in sets], np.int64)
                 rows = np.array([hash_set(s) for s in sets], np.int64)
-                out = [_pack(-1, rows=rows, sizes=sizes, ids=ids[start : start + len(block)])]
-                first = np.unique(rows, return_index=True)[1]
-                shingles = np.concatenate([sets[i] for i in first])
-                owner = np.repeat(rows[first], sizes[first])
-                size = np.repeat(sizes[first], sizes[first])
-                out += [_pack(b, shingles[at], owner[at], size[at]) for b, at in _split(shingles, n_blocks)]
-                yield pd.DataFrame(out)
-
-    return df.select("doc_id", "text").mapInPandas(rows_of, PACKED)
+                about = np.stack([ids[start : start + len(block)], rows, sizes], axis=1)
+                out = [(-1 - origin % n_blocks, origin, None, about.tobytes(), None)]
+                shingles, docs = np.concatenate(sets), np.repeat(np.arange(len(block), dtype=np.uint16), sizes)
+                column = (shingles % np.uint64(n_blocks)).astype(np.int64)
+                order = np.argsort(column, kind="stable")
+                edges = np.searchsorted(column[order], np.arange(n_blocks + 1))
+                for k in np.flatnonzero(np.diff(edges)):
+                    at = order[edges[k] : edges[k + 1]]
+                    out.append((int(k), origin, _six_bytes(shingles[at]), docs[at].tobytes(), None))
+                yield pd.DataFrame(out, columns=["block", "origin", "shingles", "docs", "counts"])
+                origin += 1
 
-
-def hash_set(shingles: np.ndarray) -> int:
-    """A 64-bit hash of a set of shingle hashes."""
-    mixed = (shingles ^ (shingles >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    return int(np.bitwise_xor.reduce(mixed ^ (mixed >> np.uint64(27)), initial=np.uint64(len(shingles))).view(np.int64))
+    return df.select("doc_id", "text").mapInPandas(entries, ENTRIES)
 
 
-def shared_columns(entries: DataFrame, n_blocks: int) -> DataFrame:
-    """Entries of columns that several rows have, dealt out by row; ``ids`` holds each column's count."""
+def shared_columns(entries: DataFrame) -> DataFrame:
+    """Entries of columns that several documents have, with their number; descriptions pass."""
 
     def counted(group: pd.DataFrame) -> pd.DataFrame:
-        shingles, rows, sizes = _join(group["shingles"], np.uint64), _join(group["rows"], np.int64), _join(group["sizes"], np.int32)
+        if group["block"].iloc[0] < 0:
+            return group
+        shingles = _hashes(group["shingles"])
         order = np.argsort(shingles)
-        same = shingles[order][1:] == shingles[order][:-1]
-        order = order[np.concatenate((same, [False])) | np.concatenate(([False], same))]
-        order = order[np.lexsort((rows[order], shingles[order]))]
-        new = np.concatenate(([True], (np.diff(shingles[order]) != 0) | (np.diff(rows[order]) != 0)))[: len(order)]
-        shingles, rows, sizes = shingles[order][new], rows[order][new], sizes[order][new]
-        _, at, counts = np.unique(shingles, return_inverse=True, return_counts=True)
-        keep = counts[at] > 1
-        shingles, rows, sizes, counts = shingles[keep], rows[keep], sizes[keep], counts[at][keep].astype(np.int64)
-        out = [_pack(b, shingles[p], rows[p], sizes[p], counts[p]) for b, p in _split(rows, n_blocks)]
-        return pd.DataFrame(out, columns=["block", "shingles", "rows", "sizes", "ids"])
-
-    return entries.where("block >= 0").groupBy("block").applyInPandas(counted, PACKED)
+        edges = np.flatnonzero(np.concatenate(([True], shingles[order][1:] != shingles[order][:-1], [True])))
+        counts = np.empty(len(shingles), np.int64)
+        counts[order] = np.repeat(np.diff(edges), np.diff(edges))
+        out, start = [], 0
+        for origin, packed, docs in zip(group["origin"], group["shingles"], group["docs"]):
+            end = start + len(packed) // 6
+            kept = counts[start:end] > 1
+            if kept.any():
+                out.append((0, origin, _six_bytes(shingles[start:end][kept]), np.frombuffer(docs, np.uint16)[kept].tobytes(),
+                            counts[start:end][kept].tobytes()))
+            start = end
+        return pd.DataFrame(out, columns=["block", "origin", "shingles", "docs", "counts"])
+
+    return entries.groupBy("block").applyInPandas(counted, ENTRIES)
 
 
 def candidate_rows(shared: DataFrame, percent: int) -> DataFrame:
-    """Rows that may have a partner: size, shared shingles, and the rare ones a partner must share."""
+    """Every document with its set hash (``row``) and size.
+
+    Those that may have a partner also have their shared shingles and, of these, the rare
+    ones that a partner must share.
+    """
 
     def gathered(group: pd.DataFrame) -> pd.DataFrame:
-        shingles, rows = _join(group["shingles"], np.int64), _join(group["rows"], np.int64)
-        sizes, counts = _join(group["sizes"], np.int32).astype(np.int64), _join(group["ids"], np.int64)
-        order = np.lexsort((shingles, counts, rows))
-        shingles, rows, sizes = shingles[order], rows[order], sizes[order]
+        described = group["shingles"].isna()
+        about = np.frombuffer(group.loc[described, "docs"].iloc[0], np.int64).reshape(-1, 3)
+        group = group[~described]
+        shingles, docs = _hashes(group["shingles"]).view(np.int64), np.frombuffer(b"".join(group["docs"]), np.uint16)
+        counts = np.frombuffer(b"".join(group["counts"]), np.int64)
+        order = np.lexsort((shingles, counts, docs))
+        edges = np.searchsorted(docs[order], np.arange(len(about) + 1))
         out = []
-        for part in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(rows)) + 1):
-            size = int(sizes[part[0]])
+        for i, (doc_id, row, size) in enumerate(about.tolist()):
+            own = shingles[order[edges[i] : edges[i + 1]]]
             may_miss = size - -(-size * percent // 100)
-            rare = may_miss + 1 - (size - len(part))
-            if rare > 0:
-                own = shingles[part]
-                out.append((int(rows[part[0]]), size, own, own[:rare]))
-        return pd.DataFrame(out, columns=["row", "size", "shingles", "rare"])
+            rare = may_miss + 1 - (size - len(own))
+            out.append((doc_id, row, size, own, own[:rare]) if size and rare > 0 else (doc_id, row, size, None, None))
+        return pd.DataFrame(out, columns=["doc_id", "row", "size", "shingles", "rare"])
 
-    return shared.groupBy("block").applyInPandas(gathered, "row long, size long, shingles array<long>, rare array<long>")
+    return shared.groupBy("origin").applyInPandas(
+        gathered, "doc_id long, row long, size long, shingles array<long>, rare array<long>")
 
 
 def _linked(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
@@ -170,17 +185,11 @@ def group_near_duplicates(df: DataFrame, width: int = WIDTH, percent: int = PERC
     ``component_id`` is the smallest id that links reach, the row's own included.
     """
     n_blocks = max(LEAST_BLOCKS, df.count() // ROWS_PER_BLOCK)
-    known = df.where("doc_id is not null")
-    entries = staged(incidence(known, n_blocks, width), "incidence")
-
-    def unpacked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": _join(batch["ids"], np.int64), "row": _join(batch["rows"], np.int64),
-                                "n_shingles": _join(batch["sizes"], np.int32).astype(np.int64)})
-
-    members = entries.where("block = -1").mapInPandas(unpacked, "doc_id long, row long, n_shingles long")
-    rows = staged(candidate_rows(shared_columns(entries, n_blocks), percent), "candidate-rows")
-    groups = components(links(rows, percent))
+    entries = incidence(df.where("doc_id is not null"), n_blocks, width)
+    every = staged(candidate_rows(shared_columns(entries), percent), "shingle-rows")
+    members = every.select("doc_id", "row", F.col("size").alias("n_shingles"))
+    rows = every.where("rare is not null").select("row", "size", "shingles", "rare").dropDuplicates(["row"])
+    groups = components(links(staged(rows, "candidate-rows"), percent))
     least = members.where("n_shingles > 0").groupBy("row").agg(F.min("doc_id").alias("first"))
     rooted = least.join(groups, least["row"] == groups["node"], "left").select("row", "first", F.coalesce("root", "row").alias("root"))
     roots = rooted.groupBy("root").agg(F.min("first").alias("component_id"))

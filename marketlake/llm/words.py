@@ -51,15 +51,15 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     return np.unique(window_hashes(word_hashes(words((text or "").translate(ASCII_LOWER))), width))
 
 
-def blocks(texts: Iterable[str | None], most_chars: int) -> Iterator[tuple[int, list[str]]]:
-    """Runs of whole texts of about ``most_chars`` characters, with their first position.
+def blocks(texts: Iterable[str | None], most_chars: int, most_texts: int = 50_000) -> Iterator[tuple[int, list[str]]]:
+    """Runs of whole texts up to about ``most_chars`` characters, with their first position.
 
     Nulls become empty texts.  A text longer than the bound is a block of its own.
     """
     start, size, held = 0, 0, []
     for text in texts:
         text = text if isinstance(text, str) else ""
-        if held and size + len(text) > most_chars:
+        if held and (size + len(text) > most_chars or len(held) == most_texts):
             yield start, held
             start, size, held = start + len(held), 0, []
         held.append(text)
