@@ -159,24 +159,30 @@ def _linked(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
 
 def links(rows: DataFrame, percent: int) -> DataFrame:
     """Links that connect the same rows as all pairs reaching the bound would."""
-    fits = f"least(size_a, size_b) * 100 >= {percent} * greatest(size_a, size_b)"
-    entries = rows.select("row", "size", F.explode("rare").alias("shingle"))
-    hubs = entries.groupBy("shingle").agg(F.min("row").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # ``rest``: a row's shared shingles from this one on, in the order that all rows follow.
+    entries = rows.select("row", "size", F.size("shingles").alias("shared"), F.posexplode("rare").alias("place", "shingle"))
+    entries = entries.withColumn("rest", F.col("shared") - F.col("place")).drop("place")
+    # A row with few shingles of its own is the likeliest centre of a group of near copies.
+    central = F.max(F.struct(F.col("shared") / F.col("size"), "row"))["row"]
+    hubs = entries.groupBy("shingle").agg(central.alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
     first = entries.join(hubs, "shingle").where("row != b").select(F.col("row").alias("a"), "b").distinct()
     found = staged(_linked(first, rows, percent), "links")
     groups = components(found)
     labelled = staged(
         entries.join(groups, entries["row"] == groups["node"], "left")
-        .select("shingle", "row", "size", F.coalesce("root", "row").alias("root")), "rare-shingles")
+        .select("shingle", "row", "size", "rest", F.coalesce("root", "row").alias("root")), "rare-shingles")
     # In each column, members of the largest group need no comparison among themselves.
     per_group = labelled.groupBy("shingle", "root").agg(F.count("*").alias("n"))
     main = per_group.groupBy("shingle").agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.count("*").alias("groups"))
     mixed = labelled.join(main.where("groups > 1").drop("groups"), "shingle")
-    named = lambda df, name: df.select("shingle", F.col("row").alias(name), F.col("size").alias(f"size_{name}"), F.col("root").alias(f"root_{name}"), F.col("main").alias(f"main_{name}"))
+    named = lambda df, name: df.select("shingle", *[F.col(c).alias(f"{c}_{name}") for c in df.columns if c != "shingle"])
     others, everyone = named(mixed.where("root != main"), "a"), named(mixed, "b")
-    once = "(root_b = main_b or a < b)"
-    second = others.join(everyone, "shingle").where(f"root_a != root_b and {once} and {fits}").select("a", "b").distinct()
-    return found.unionByName(_linked(second, rows, percent))
+    # At the first shingle that a pair shares, its whole overlap still lies ahead of both rows.
+    reaches = f"least(rest_a, rest_b) * {100 + percent} >= {percent} * (size_a + size_b)"
+    once = "(root_b = main_b or row_a < row_b)"
+    second = others.join(everyone, "shingle").where(f"root_a != root_b and {once} and {reaches}")
+    pairs = second.select(F.col("row_a").alias("a"), F.col("row_b").alias("b")).distinct()
+    return found.unionByName(_linked(pairs, rows, percent))
 
 
 def group_near_duplicates(df: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
