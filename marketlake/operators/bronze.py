@@ -49,9 +49,13 @@ def deduplicated_open_interest(points: DataFrame) -> DataFrame:
     return _latest_per_key(points, OI_MEASURES)
 
 
+def with_verdict(rows: DataFrame, bad) -> DataFrame:
+    """Set ``accepted``: whether the row's (source, series, day) has no bad bar."""
+    return rows.withColumn("accepted", F.max(bad.cast("int")).over(Window.partitionBy(*DAY_GROUP)) == 0)
+
+
 def _gate(rows: DataFrame, bad) -> DataFrame:
-    day = Window.partitionBy(*DAY_GROUP)
-    return rows.withColumn("_day_bad", F.max(bad.cast("int")).over(day)).filter(F.col("_day_bad") == 0).drop("_day_bad")
+    return with_verdict(rows, bad).filter("accepted").drop("accepted")
 
 
 def bronze_candles(points: DataFrame) -> DataFrame:

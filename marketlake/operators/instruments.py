@@ -211,10 +211,10 @@ def expand_contracts(assets: DataFrame) -> DataFrame:
     )
 
 
-# What each source can fetch: asset classes, venues (None: any active venue) and market types.
+# What each source can fetch: asset classes, venues and market types (None: any).
 SOURCE_CAPABILITIES = {
     "unified": {"asset_classes": ("crypto",), "venues": None, "active_venues_only": True,
-                "market_types": ("spot", "linear_perpetual", "inverse_perpetual")},
+                "market_types": None},
     "aggregator": {"asset_classes": ("crypto",), "venues": ("binance", "bybit", "gateio", "huobi", "okx"),
                    "active_venues_only": False, "market_types": ("linear_perpetual", "inverse_perpetual")},
     "vendor": {"asset_classes": ("crypto",), "venues": None, "active_venues_only": False, "market_types": ("spot",)},
@@ -229,8 +229,9 @@ def eligible(instruments: DataFrame, venues: DataFrame, source: str) -> DataFram
     base = instruments.filter(
         F.coalesce(F.col("is_active"), F.lit(False))
         & F.lower(F.trim("asset_class")).isin(*cap["asset_classes"])
-        & F.col("market_type").isin(*cap["market_types"])
     )
+    if cap["market_types"] is not None:
+        base = base.filter(F.col("market_type").isin(*cap["market_types"]))
     if cap["venues"] is not None:
         base = base.filter(F.col("exchange").isin(*cap["venues"]))
     if cap["active_venues_only"]:

@@ -27,9 +27,19 @@ def source_rank(order: tuple[str, ...], column: str = "source") -> Column:
     return expr
 
 
+def _too_large() -> Column:
+    large = F.lit(False)
+    for c in ("open", "high", "low", "close", "volume"):
+        large = large | (F.col(c).isNotNull() & F.col(c).try_cast("decimal(20,8)").isNull())
+    return large
+
+
 def candle_record_valid() -> Column:
-    """Record rules: high >= low, no negative price, volume > 0.  A zero price passes."""
-    ok = (F.col("high") >= F.col("low")) & (F.col("volume") > 0)
+    """Record rules: high >= low, no negative price, volume > 0, and all fit DECIMAL(20,8).
+
+    A zero price passes.
+    """
+    ok = (F.col("high") >= F.col("low")) & (F.col("volume") > 0) & ~_too_large()
     for c in ("open", "high", "low", "close"):
         ok = ok & (F.col(c) >= 0)
     return F.coalesce(ok, F.lit(False))
@@ -41,6 +51,17 @@ def candle_record_errors() -> Column:
         *[F.when(F.col(c) < 0, F.lit(f"negative_{c}")) for c in ("open", "high", "low", "close")],
         F.when(F.col("volume") < 0, F.lit("negative_volume")),
         F.when(F.col("volume") == 0, F.lit("zero_volume")),
+        F.when(_too_large(), F.lit("too_large")),
+    ))
+
+
+def oi_record_errors() -> Column:
+    return F.array_compact(F.array(
+        F.when(~F.coalesce(F.col("open_interest") > 0, F.lit(False)), F.lit("no_open_interest")),
+        F.when(F.col("long_oi") < 0, F.lit("negative_long_oi")),
+        F.when(F.col("short_oi") < 0, F.lit("negative_short_oi")),
+        F.when(F.col("long_short_ratio") <= 0, F.lit("bad_long_short_ratio")),
+        F.when(~F.coalesce(F.length("settlement_currency").between(3, 4), F.lit(False)), F.lit("bad_settlement_currency")),
     ))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlake.operators import bronze as bronze_ops
 from marketlake.operators import instruments, payloads, silver, trades
@@ -65,42 +66,53 @@ def rejected_points(points: DataFrame, data_type: str) -> DataFrame:
     )
 
 
-def _load_bronze(spark, root, lake_dir, job, data_type, responses, to_points, to_bronze, columns):
-    return _load_bronze_with_points(spark, root, lake_dir, job, data_type, responses, to_points, to_bronze, columns)[0]
+def _load_bronze(spark, root, lake_dir, job, data_type, responses, to_points, deduplicate, bad, columns):
+    return _load_bronze_with_points(spark, root, lake_dir, job, data_type, responses, to_points, deduplicate, bad, columns)[0]
 
 
-def _load_bronze_with_points(spark, root, lake_dir, job, data_type, responses, to_points, to_bronze, columns):
+def _load_bronze_with_points(spark, root, lake_dir, job, data_type, responses, to_points, deduplicate, bad, columns):
     """Stage the parsed points, merge their bronze rows, and return (table, points)."""
     base = _lake(spark, lake_dir, job)
     points = _stage_points(spark, to_points(responses), f"{run_folder(spark, job + '-points')}")
-    rows = to_bronze(points)
+    table = merge_bronze(spark, deduplicate(points).select(*columns, "fetched_at", "symbol", "day"), base, data_type, bad)
+    rejects = rejected_responses(responses, data_type).unionByName(rejected_points(points, data_type))
+    lake.append_new_keys(spark, rejects, f"{base}/rejects/{data_type}", ["source", "response_id", "pos"], ["source"])
+    return table, points
+
+
+def merge_bronze(spark: SparkSession, rows: DataFrame, base: str, data_type: str, bad: Column) -> DataFrame:
+    """Merge de-duplicated rows into a bronze table and return the rows of its accepted days.
+
+    Rows of refused days are stored too, marked in ``accepted``, and each touched day is
+    judged anew over all its rows.  A later correction thus brings back the whole day, a
+    later bad bar takes the whole day out, and loads in steps equal one load.
+    """
     table = lake.merge_into(
         spark,
-        rows.select(*columns, "fetched_at", "symbol", "day"),
+        rows.withColumn("accepted", F.lit(None).cast("boolean")),
         f"{base}/bronze/{data_type}",
         key_cols=BRONZE_KEY,
         partition_cols=BRONZE_PARTITIONS,
         order=F.struct("fetched_at", "response_id"),
         sort_cols=BRONZE_SORT,
         unique_batch=True,
+        finish=lambda merged: bronze_ops.with_verdict(merged, bad),
     )
-    rejects = rejected_responses(responses, data_type).unionByName(rejected_points(points, data_type))
-    rejects.write.mode("append").parquet(f"{base}/rejects/{data_type}")
-    return table, points
+    return table.filter("accepted").drop("accepted")
 
 
 def load_bronze_candles(spark: SparkSession, root: str, lake_dir: str | None = None) -> DataFrame:
     """The stored bronze candle table after loading every landed response."""
     return _load_bronze(
         spark, root, lake_dir, "bronze_candle_load", "ohlcv", stages.candle_responses(spark, root),
-        payloads.candle_points, bronze_ops.bronze_candles, BRONZE_CANDLE_COLUMNS,
+        payloads.candle_points, bronze_ops.deduplicated_candles, bronze_ops.candle_bad_bar(), BRONZE_CANDLE_COLUMNS,
     )
 
 
 def load_bronze_open_interest(spark: SparkSession, root: str, lake_dir: str | None = None) -> DataFrame:
     return _load_bronze(
         spark, root, lake_dir, "bronze_open_interest_load", "open_interest", stages.oi_responses(spark, root),
-        payloads.oi_points, bronze_ops.bronze_open_interest, BRONZE_OI_COLUMNS,
+        payloads.oi_points, bronze_ops.deduplicated_open_interest, bronze_ops.oi_bad_point(), BRONZE_OI_COLUMNS,
     )
 
 
@@ -170,14 +182,16 @@ def purge_slice(
     for col, value in tests.items():
         if value is not None:
             hit = hit & F.coalesce(F.col(col) == value, F.lit(False))
-    flagged = table.withColumn("_hit", hit)
+    path = f"{base}/bronze/ohlcv"
+    # Rows of refused days are stored as well and go with the slice, but aren't bronze rows to report.
+    stored = spark.read.schema(T.StructType([*table.schema, T.StructField("accepted", T.BooleanType())])).parquet(path)
+    flagged = stored.withColumn("_hit", hit)
     report = (
-        flagged.filter("_hit")
+        flagged.filter("_hit and accepted")
         .groupBy("source", "exchange", "canonical", "timeframe", "day")
         .agg(F.count("*").alias("rows_removed"))
     )
     report = lake.overwrite_table(report, f"{base}/reports/purge")
-    path = f"{base}/bronze/ohlcv"
     by_partition = flagged.groupBy(*BRONZE_PARTITIONS).agg(
         F.count_if("_hit").alias("hit"), F.count("*").alias("total")
     ).filter("hit > 0")
@@ -193,6 +207,14 @@ def purge_slice(
     return report
 
 
+def _oversized(points: DataFrame) -> DataFrame:
+    """Give complete candle points with a value beyond DECIMAL(20,8) the reason ``bad_number``."""
+    fits = F.lit(True)
+    for measure in bronze_ops.CANDLE_MEASURES:
+        fits = fits & F.col(measure).try_cast("decimal(20,8)").isNotNull()
+    return points.withColumn("reason", F.coalesce("reason", F.when(~fits, F.lit("bad_number"))))
+
+
 def payload_rejects(spark: SparkSession, root: str, lake_dir: str | None = None) -> DataFrame:
     """Every landed response or point that fails to normalise, with its reason.
 
@@ -205,7 +227,7 @@ def payload_rejects(spark: SparkSession, root: str, lake_dir: str | None = None)
     o = stages.oi_responses(spark, root)
     rejects = (
         rejected_responses(c, "ohlcv")
-        .unionByName(rejected_points(payloads.candle_points(c), "ohlcv"))
+        .unionByName(rejected_points(_oversized(payloads.candle_points(c)), "ohlcv"))
         .unionByName(rejected_responses(o, "open_interest"))
         .unionByName(rejected_points(payloads.oi_points(o), "open_interest"))
     )
@@ -227,21 +249,16 @@ def _series_marks(table: DataFrame) -> DataFrame:
 
 
 def merge_silver_candles(spark: SparkSession, bronze_rows: DataFrame, base: str) -> DataFrame:
-    """Merge bronze candle rows into the silver table under ``base`` and return it.
+    """Build the silver table under ``base`` from all accepted bronze rows and return it.
 
-    Rows failing the record rules go to rejects with their errors; marks per
+    Bronze holds every source's rows, so a bar whose day was refused since the last run
+    leaves silver, or gives way to another source's bar.  Rows failing the record rules go to rejects with their errors; marks per
     series are rewritten after the merge commits.
     """
     rejects = bronze_rows.filter(~silver.candle_record_valid()).withColumn("errors", silver.candle_record_errors())
-    rejects.write.mode("append").parquet(f"{base}/rejects/silver_ohlcv")
-    rows = silver.silver_candles(bronze_rows).withColumn("day", F.to_date("ts")).withColumn(
-        "_rank", silver.source_rank(silver.CANDLE_SOURCE_ORDER, "data_source")
-    )
-    table = lake.merge_into(
-        spark, rows, f"{base}/silver/ohlcv", key_cols=silver.KEY, partition_cols=SILVER_PARTITIONS,
-        order=F.struct("fetched_at", "_rank", "response_id"), sort_cols=["exchange", "canonical", "ts"],
-        unique_batch=True,
-    )
+    lake.overwrite_table(rejects, f"{base}/rejects/silver_ohlcv")
+    rows = silver.silver_candles(bronze_rows).withColumn("day", F.to_date("ts"))
+    table = lake.replace_table(rows, f"{base}/silver/ohlcv", SILVER_PARTITIONS, ["exchange", "canonical", "ts"])
     lake.overwrite_table(_series_marks(table), f"{base}/marks/silver_ohlcv")
     return table
 
@@ -259,16 +276,10 @@ def silver_candle_merge(spark: SparkSession, root: str, lake_dir: str | None = N
 
 
 def merge_silver_open_interest(spark: SparkSession, bronze_rows: DataFrame, base: str) -> DataFrame:
-    rejects = bronze_rows.filter(~silver.oi_record_valid())
-    rejects.write.mode("append").parquet(f"{base}/rejects/silver_open_interest")
-    rows = silver.silver_open_interest(bronze_rows).withColumn("day", F.to_date("ts")).withColumn(
-        "_rank", silver.source_rank(silver.OI_SOURCE_ORDER, "data_source")
-    )
-    table = lake.merge_into(
-        spark, rows, f"{base}/silver/open_interest", key_cols=silver.KEY, partition_cols=SILVER_PARTITIONS,
-        order=F.struct("fetched_at", "_rank", "response_id"), sort_cols=["exchange", "canonical", "ts"],
-        unique_batch=True,
-    )
+    rejects = bronze_rows.filter(~silver.oi_record_valid()).withColumn("errors", silver.oi_record_errors())
+    lake.overwrite_table(rejects, f"{base}/rejects/silver_open_interest")
+    rows = silver.silver_open_interest(bronze_rows).withColumn("day", F.to_date("ts"))
+    table = lake.replace_table(rows, f"{base}/silver/open_interest", SILVER_PARTITIONS, ["exchange", "canonical", "ts"])
     lake.overwrite_table(_series_marks(table), f"{base}/marks/silver_open_interest")
     return table
 
@@ -297,7 +308,7 @@ TRADE_COLUMNS = ["exchange", "symbol", "trade_id", "ts", "price", "quantity", "q
 
 def store_trades(spark: SparkSession, ticks: DataFrame, base: str) -> DataFrame:
     """Append clean trades by UTC day, skipping stored keys; rejects kept with errors."""
-    trades.rejected_ticks(ticks).write.mode("append").parquet(f"{base}/rejects/trades")
+    lake.append_new_keys(spark, trades.rejected_ticks(ticks), f"{base}/rejects/trades", ["exchange", "tick_id"], ["exchange"])
     clean = trades.clean_trades(ticks).withColumn("day", F.to_date("ts"))
     return lake.append_new_keys(spark, clean, f"{base}/trades", trades.TRADE_KEY, ["day"])
 
@@ -346,12 +357,12 @@ def transform_and_store(spark: SparkSession, root: str, lake_dir: str | None = N
     base = _lake(spark, lake_dir, "transform_and_store")
     candle_bronze, candle_points = _load_bronze_with_points(
         spark, root, base, "transform_and_store", "ohlcv", stages.candle_responses(spark, root),
-        payloads.candle_points, bronze_ops.bronze_candles, BRONZE_CANDLE_COLUMNS,
+        payloads.candle_points, bronze_ops.deduplicated_candles, bronze_ops.candle_bad_bar(), BRONZE_CANDLE_COLUMNS,
     )
     candle_silver = merge_silver_candles(spark, candle_bronze, base)
     oi_bronze, oi_points = _load_bronze_with_points(
         spark, root, base, "transform_and_store", "open_interest", stages.oi_responses(spark, root),
-        payloads.oi_points, bronze_ops.bronze_open_interest, BRONZE_OI_COLUMNS,
+        payloads.oi_points, bronze_ops.deduplicated_open_interest, bronze_ops.oi_bad_point(), BRONZE_OI_COLUMNS,
     )
     oi_silver = merge_silver_open_interest(spark, oi_bronze, base)
     ticks = tables.trade_ticks(spark, root)
@@ -435,15 +446,16 @@ def asset_metrics_load(spark: SparkSession, root: str, lake_dir: str | None = No
 
     Times in epoch seconds or ISO (zone converted to UTC); unparseable times
     drop the row; for a repeated (asset, ts, metric) the larger row id wins.
-    Written partitioned by asset and month.
+    Merged into a table partitioned by asset and month, so a later file of the
+    same month adds to it.
     """
     base = _lake(spark, lake_dir, "asset_metrics_load")
     rows = long_metrics(tables.asset_metrics(spark, root)).filter(F.col("ts").isNotNull())
-    best = rows.groupBy("asset", "ts", "metric").agg(F.max_by("value", "row_id").alias("value"))
-    best = best.withColumn("month", F.date_format("ts", "yyyy-MM"))
-    path = f"{base}/metrics/asset_metrics"
-    lake.write_partitioned(best, path, ["asset", "month"], ["ts", "metric"])
-    return spark.read.schema(best.schema).parquet(path).select("asset", "ts", "metric", "value")
+    table = lake.merge_into(
+        spark, rows.withColumn("month", F.date_format("ts", "yyyy-MM")), f"{base}/metrics/asset_metrics",
+        key_cols=["asset", "ts", "metric"], partition_cols=["asset", "month"], order=F.col("row_id"),
+        sort_cols=["ts", "metric"])
+    return table.select("asset", "ts", "metric", "value")
 
 
 # Reference SQL (DuckDB) over the landed ``trade_ticks`` table, used to check ``trade_ingest``.

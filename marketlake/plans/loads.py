@@ -164,7 +164,9 @@ def resumable_backfill(spark: SparkSession, root: str, lake_dir: str | None = No
     """Load every chunk not yet completed into daily bronze and log one attempt per chunk.
 
     Chunks completed in the landed log or in earlier attempts under the lake
-    folder are skipped, so a restart resumes where the last run stopped.
+    folder are skipped, so a restart resumes where the last run stopped.  A chunk
+    is completed once rows of it are stored; one that found none is logged as
+    failed and tried again by the next run, when its history may have landed.
     Returns the chunks that were pending when the run began.
     """
     base = lake_dir.rstrip("/") if lake_dir else run_folder(spark, "resumable_backfill")
@@ -175,28 +177,29 @@ def resumable_backfill(spark: SparkSession, root: str, lake_dir: str | None = No
     pending = lake.overwrite_table(pending_chunks(log), f"{base}/loads/pending")
     run = run_id or run_folder(spark, "run").rsplit("/", 1)[-1]
     now = F.current_timestamp()
-    for data_type, points_of, to_bronze, columns in (
-        ("ohlcv", stages.candle_points, bronze_ops.bronze_candles, ingest.BRONZE_CANDLE_COLUMNS),
-        ("open_interest", stages.oi_points, bronze_ops.bronze_open_interest, ingest.BRONZE_OI_COLUMNS),
+    for data_type, points_of, deduplicate, bad, columns in (
+        ("ohlcv", stages.candle_points, bronze_ops.deduplicated_candles, bronze_ops.candle_bad_bar(),
+         ingest.BRONZE_CANDLE_COLUMNS),
+        ("open_interest", stages.oi_points, bronze_ops.deduplicated_open_interest, bronze_ops.oi_bad_point(),
+         ingest.BRONZE_OI_COLUMNS),
     ):
         chunks = pending.filter(F.col("data_type") == data_type)
         pts = _chunk_points(points_of(spark, root).filter(F.col("reason").isNull()).drop("day"), chunks.drop("attempts", "last_status", "last_error"))
         stage = run_folder(spark, f"backfill-{data_type}")
         pts.write.mode("overwrite").parquet(stage)
         staged = spark.read.parquet(stage)
-        rows = to_bronze(staged.drop("day", "chunk_start", "chunk_end", "data_type"))
-        lake.merge_into(
-            spark, rows.select(*columns, "fetched_at", "symbol", "day"), f"{base}/bronze/{data_type}",
-            key_cols=ingest.BRONZE_KEY, partition_cols=ingest.BRONZE_PARTITIONS,
-            order=F.struct("fetched_at", "response_id"),
-        )
+        rows = deduplicate(staged.drop("day", "chunk_start", "chunk_end", "data_type"))
+        table = ingest.merge_bronze(spark, rows.select(*columns, "fetched_at", "symbol", "day"), base, data_type, bad)
         read = staged.groupBy(*CHUNK).agg(F.count("*").alias("rows_read"))
-        attempts = chunks.join(read, CHUNK, "left").select(
+        in_chunks = _chunk_points(table.drop("day"), chunks.select(*CHUNK))
+        written = in_chunks.groupBy(*CHUNK).agg(F.count("*").alias("rows_written"))
+        loaded = F.col("rows_written") > 0
+        attempts = chunks.join(read, CHUNK, "left").join(written, CHUNK, "left").select(
             F.abs(F.xxhash64(F.lit(run), *CHUNK)).alias("log_id"), F.lit(run).alias("run_id"),
-            *[c for c in LOAD_SERIES], "chunk_start", "chunk_end", F.lit("completed").alias("status"),
-            F.lit(None).cast("string").alias("error"), now.alias("started_at"), now.alias("updated_at"),
+            *[c for c in LOAD_SERIES], "chunk_start", "chunk_end", F.when(loaded, "completed").otherwise("failed").alias("status"),
+            F.when(loaded, None).otherwise("no valid landed rows").alias("error"), now.alias("started_at"), now.alias("updated_at"),
             F.coalesce("rows_read", F.lit(0)).cast("bigint").alias("rows_read"),
-            F.coalesce("rows_read", F.lit(0)).cast("bigint").alias("rows_written"),
+            F.coalesce("rows_written", F.lit(0)).cast("bigint").alias("rows_written"),
         )
         attempts.select(*log.columns).write.mode("append").parquet(attempts_path)
     return pending

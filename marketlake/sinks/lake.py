@@ -18,6 +18,7 @@ This is a single-writer protocol.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,6 +84,7 @@ def merge_into(
     latest: bool = True,
     sort_cols: list[str] | None = None,
     unique_batch: bool = False,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Merge ``batch`` into the table at ``path`` by key and return the table.
 
@@ -91,27 +93,38 @@ def merge_into(
     ``latest=False`` gives insert-if-absent semantics.  Keys must determine
     the partition, so a key's stored version lies in a touched partition.
     ``unique_batch`` states that the batch holds one row per key already, which
-    saves the key aggregation when the table is new.
+    saves the key aggregation when the table is new.  ``finish`` recomputes columns
+    that depend on all rows of a partition; it sees stored and new rows together.
     """
     schema = batch.schema
     rows = batch.withColumn("_order", order)
     if not table_exists(spark, path):
         merged = rows if unique_batch else keep_one_per_key(rows, key_cols, F.col("_order"), latest=latest)
-        write_partitioned(merged.drop("_order"), path, partition_cols, sort_cols)
+        write_partitioned(finish(merged.drop("_order")), path, partition_cols, sort_cols)
         return spark.read.schema(schema).parquet(path)
     stage = f"{run_folder(spark, 'stage')}-{uuid.uuid4().hex[:6]}"
     stored = read_touched(spark, path, schema, batch, partition_cols).withColumn("_order", order)
     merged = keep_one_per_key(stored.unionByName(rows), key_cols, F.col("_order"), latest=latest).drop("_order")
+    merged = finish(merged)
     merged.write.mode("overwrite").parquet(stage)
     write_partitioned(spark.read.parquet(stage), path, partition_cols, sort_cols)
     _remove_own(spark, stage)
     return spark.read.schema(schema).parquet(path)
 
 
+def same_values(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
+    """Join condition under which nulls equal each other."""
+    condition = F.lit(True)
+    for column in columns:
+        condition = condition & left[column].eqNullSafe(right[column])
+    return condition
+
+
 def read_touched(spark: SparkSession, path: str, schema, batch: DataFrame, partition_cols: list[str]) -> DataFrame:
     """Stored rows of the partitions that ``batch`` holds rows for."""
     touched = batch.select(*partition_cols).distinct()
-    return spark.read.schema(schema).parquet(path).join(touched, partition_cols, "left_semi")
+    stored = spark.read.schema(schema).parquet(path)
+    return stored.join(touched, same_values(stored, touched, partition_cols), "left_semi")
 
 
 def append_new_keys(
@@ -129,7 +142,7 @@ def append_new_keys(
     new = batch
     if table_exists(spark, path):
         stored_keys = read_touched(spark, path, schema, batch, partition_cols).select(*key_cols)
-        new = batch.join(stored_keys, key_cols, "left_anti")
+        new = batch.join(stored_keys, same_values(batch, stored_keys, key_cols), "left_anti")
     stage = f"{run_folder(spark, 'stage')}-{uuid.uuid4().hex[:6]}"
     new.write.mode("overwrite").parquet(stage)
     (
@@ -143,6 +156,13 @@ def append_new_keys(
     return spark.read.schema(schema).parquet(path)
 
 
+def replace_table(df: DataFrame, path: str, partition_cols: list[str], sort_cols: list[str]) -> DataFrame:
+    """Write a derived table whole, so that partitions without rows disappear."""
+    (df.hint("rebalance", *partition_cols).sortWithinPartitions(*partition_cols, *sort_cols)
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_cols).parquet(path))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def overwrite_table(df: DataFrame, path: str, partition_cols: list[str] | None = None) -> DataFrame:
     """Write a small derived table (marks, reports) whole; return it read back."""
     writer = df.write.mode("overwrite")

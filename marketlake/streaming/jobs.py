@@ -95,7 +95,8 @@ def stream_trades_to_candles(spark: SparkSession, root: str, lake_dir: str | Non
     windows it changed; they are upserted into a staging table.  A window is
     closed once it ends ``watermark_minutes`` of event time behind the newest
     bucket seen, and closed windows are appended to the candle table exactly
-    once.  When the landed input is consumed, the remaining windows close too.
+    once.  Windows still open when the landed input is consumed are part of the
+    returned candles but not of the table: trades that land later complete them.
     Trades behind the watermark are left out; read in one batch, none are.
     Each batch reads back only the staging days that can still close.
     """
@@ -157,12 +158,15 @@ def stream_trades_to_candles(spark: SparkSession, root: str, lake_dir: str | Non
         .option("checkpointLocation", f"{base}/checkpoints/trades_to_candles").trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    # The landed input is consumed: close the windows still open.
     last = previous_newest(spark)
-    close(spark, None if last is None else last - delay)
-    if not lake.table_exists(spark, path):
+    if last is None:
         return spark.createDataFrame([], candles.schema)
-    return spark.read.parquet(path).select(*CANDLE_COLUMNS)
+    still_open = spark.read.parquet(open_path).filter(
+        (F.col("day") >= F.to_date(F.timestamp_seconds(F.lit(last - delay - step))))
+        & (F.unix_seconds("bucket") + step > last - delay)).select(*CANDLE_COLUMNS)
+    if not lake.table_exists(spark, path):
+        return still_open
+    return spark.read.schema(still_open.schema).parquet(path).select(*CANDLE_COLUMNS).unionByName(still_open)
 
 
 BAR_KEY = ["source", *SERIES, "ts"]
@@ -206,9 +210,10 @@ def stream_candle_rollup(spark: SparkSession, root: str, lake_dir: str | None =
     are rolled up from the gated bars and appended to the output exactly once.
     Each batch reads back only the day partitions it touched and those since
     the previous newest bar (kept in a one-row state file), so the work of a
-    batch does not grow with the table.  When the landed input is consumed,
-    the remaining windows are closed too.  Bars for a window already emitted
-    are left to batch repair.
+    batch does not grow with the table.  Windows still open when the landed input
+    is consumed are returned with the bars they have, but not stored, so bars that
+    land later complete them.  Bars for a window already emitted are left to
+    batch repair.
     """
     base = _base(spark, lake_dir, "stream_candle_rollup")
     listings = stages.listings(spark, root)
@@ -216,15 +221,13 @@ def stream_candle_rollup(spark: SparkSession, root: str, lake_dir: str | None =
     newest_path = f"{base}/state/newest_bar"
     step = SECONDS[to_tf]
 
-    def emit(session: SparkSession, upto_seconds=None, since_seconds=None, touched_days=()) -> None:
-        """Roll up and append the closed windows that may not be emitted yet.
+    def recent_windows(session: SparkSession, since_seconds=None, touched_days=()) -> DataFrame:
+        """Roll up the windows that may not be emitted yet.
 
         Windows of a day-dividing timeframe lie inside one UTC day, so only the
         days this batch touched and the days since the previous newest bar can
         hold such windows; other day partitions are never read again.
         """
-        if not lake.table_exists(session, bars_path):
-            return
         bars = session.read.parquet(bars_path)
         if since_seconds is not None:
             recent = F.col("day") >= F.to_date(F.timestamp_seconds(F.lit(since_seconds - step)))
@@ -232,11 +235,7 @@ def stream_candle_rollup(spark: SparkSession, root: str, lake_dir: str | None =
         gated = bars.withColumn(
             "_day_bad", F.max(bronze_ops.candle_bad_bar().cast("int")).over(Window.partitionBy(*bronze_ops.DAY_GROUP))
         ).filter("_day_bad = 0").drop("_day_bad")
-        windows = rollup_bars(gated, from_tf, to_tf)
-        if upto_seconds is not None:
-            windows = windows.filter(F.unix_seconds("window_start") + step <= upto_seconds)
-        windows = windows.withColumn("day", F.to_date("window_start"))
-        lake.append_new_keys(session, windows, out_path, ROLLUP_KEY, ["day"])
+        return rollup_bars(gated, from_tf, to_tf).withColumn("day", F.to_date("window_start"))
 
     def previous_newest(session: SparkSession):
         if not lake.table_exists(session, newest_path):
@@ -260,17 +259,18 @@ def stream_candle_rollup(spark: SparkSession, root: str, lake_dir: str | None =
         if not seen:
             return
         newest = max(seen)
-        emit(session, newest, prev, summary["days"] or ())
+        closed = recent_windows(session, prev, summary["days"] or ()).filter(F.unix_seconds("window_start") + step <= newest)
+        lake.append_new_keys(session, closed, out_path, ROLLUP_KEY, ["day"])
         session.createDataFrame([(int(newest),)], "newest long").write.mode("overwrite").parquet(newest_path)
 
     _run(stream_table(spark, root, "candle_responses", files_per_batch), handle, f"{base}/checkpoints/candle_rollup")
-    # The landed input is consumed: close the windows still open.
     newest = previous_newest(spark)
-    emit(spark, None, newest)
-    if not lake.table_exists(spark, out_path):
+    if newest is None:
         return rollup_bars(stages.bronze_candles(spark, root).limit(0), from_tf, to_tf)
-    return spark.read.parquet(out_path).select(*ROLLUP_KEY[:-1], "window_start", "open", "high", "low", "close",
-                                               "volume", "bars", "is_complete")
+    columns = [*ROLLUP_KEY, "open", "high", "low", "close", "volume", "bars", "is_complete"]
+    still_open = recent_windows(spark, newest).filter(F.unix_seconds("window_start") + step > newest)
+    still_open = still_open.select(*columns)
+    return spark.read.schema(still_open.schema).parquet(out_path).select(*columns).unionByName(still_open)
 
 
 def _utc(text: str):
@@ -281,10 +281,11 @@ def stream_incremental_open_interest(spark: SparkSession, root: str, lake_dir: s
                                      as_of: str = AS_OF) -> DataFrame:
     """Incremental open-interest ingest from each series' checkpoint.
 
-    A series starts at its newest landed checkpoint for the same source (one
-    mark serves all settlements), else ``as_of`` minus 24 hours.  Points at or
+    A series starts at its newest checkpoint for the same source, landed or
+    advanced by an earlier run (one mark serves all settlements, so the least
+    advanced one counts), else ``as_of`` minus 24 hours.  Points at or
     after the start are parsed as for bronze and merged into the OI table by
-    day; the per-series load log is appended after each write commits, and the
+    day; the per-series load log is rewritten after each write commits, and the
     advanced marks (never moved back) are written after the stream ends.  A
     failing series only loses its own points.
     """
@@ -293,28 +294,34 @@ def stream_incremental_open_interest(spark: SparkSession, root: str, lake_dir: s
     marks = newest_marks(tables.source_marks(spark, root)).filter(F.col("data_type") == "open_interest").select(
         *mark_key, F.timestamp_millis("last_successful_ms").alias("old_mark")
     )
+    if lake.table_exists(spark, f"{base}/marks/advanced"):
+        advanced = spark.read.parquet(f"{base}/marks/advanced").groupBy(*mark_key).agg(F.min("new_mark").alias("own_mark"))
+        marks = marks.join(advanced, mark_key, "full").select(*mark_key, F.greatest("old_mark", "own_mark").alias("old_mark"))
     marks = lake.overwrite_table(marks, f"{base}/marks/start")
     listings = stages.listings(spark, root)
     since_default = F.timestamp_seconds(F.unix_seconds(_utc(as_of)) - 86400)
-    table_path, log_path = f"{base}/bronze/open_interest", f"{base}/loads/incremental"
+    log_path = f"{base}/loads/incremental"
+
+    def from_start(rows: DataFrame, start: DataFrame) -> DataFrame:
+        """Rows at or after their series' start."""
+        begun = F.col("ts") >= F.coalesce(F.col("old_mark"), since_default)
+        return rows.join(small_side(start), mark_key, "left").filter(begun).drop("old_mark")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         filled = instruments.fill_response_settlement(batch, listings)
         pts = payloads.oi_points(filled)
         start = session.read.parquet(f"{base}/marks/start")
-        pts = pts.join(small_side(start), mark_key, "left").filter(
-            F.col("ts") >= F.coalesce(F.col("old_mark"), since_default)
-        ).drop("old_mark")
-        rows = bronze_ops.bronze_open_interest(pts)
-        lake.merge_into(
-            session, rows.select(*ingest.BRONZE_OI_COLUMNS, "fetched_at", "symbol", "day"), table_path,
-            ingest.BRONZE_KEY, ingest.BRONZE_PARTITIONS, F.struct("fetched_at", "response_id"),
+        rows = bronze_ops.deduplicated_open_interest(from_start(pts, start))
+        table = ingest.merge_bronze(
+            session, rows.select(*ingest.BRONZE_OI_COLUMNS, "fetched_at", "symbol", "day"), base, "open_interest",
+            bronze_ops.oi_bad_point(),
         )
-        loaded = rows.groupBy("source", *SERIES).agg(
+        # The log holds what the table has since the start, so a repeated point or batch counts once.
+        loaded = from_start(table, start).groupBy("source", *SERIES).agg(
             F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("rows_loaded")
-        ).withColumn("batch_id", F.lit(batch_id))
-        loaded.write.mode("append").parquet(log_path)
+        )
+        lake.overwrite_table(loaded, log_path)
 
     _run(stream_table(spark, root, "oi_responses"), handle, f"{base}/checkpoints/incremental_oi")
     landed = stages.oi_responses(spark, root).withColumn("timeframe", timeframe_label(F.col("timeframe")))
@@ -322,7 +329,7 @@ def stream_incremental_open_interest(spark: SparkSession, root: str, lake_dir: s
     if lake.table_exists(spark, log_path):
         log = spark.read.parquet(log_path).groupBy("source", *SERIES).agg(
             F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
-            F.sum("rows_loaded").cast("bigint").alias("rows_loaded"),
+            F.max("rows_loaded").cast("bigint").alias("rows_loaded"),
         )
     else:
         log = series.select("source", *SERIES, F.lit(None).cast("timestamp").alias("first_ts"),

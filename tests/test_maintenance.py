@@ -31,7 +31,7 @@ def test_purge_slice_reports_and_removes_exactly_the_slice(spark, data_dir):
 
     checkpoint = spark.conf.get("spark.checkpoint.dir")
     (table,) = glob.glob(f"{checkpoint}/runs/purge_slice-*/bronze/ohlcv")
-    left = spark.read.parquet(table)
+    left = spark.read.parquet(table).filter("accepted")
     assert left.filter(hit).count() == 0
     assert left.count() == bronze.count() - sum(expected.values())
 
@@ -48,7 +48,7 @@ def test_series_marks_match_committed_rows_and_never_move_back(spark, data_dir,
 
     stats = {}
     for data_type, table in (("ohlcv", "bronze/ohlcv"), ("open_interest", "bronze/open_interest")):
-        for r in spark.read.parquet(f"{lake_dir}/{table}").collect():
+        for r in spark.read.parquet(f"{lake_dir}/{table}").filter("accepted").collect():
             k = (data_type, r["source"], r["exchange"], r["canonical"], r["market_type"], r["timeframe"])
             lo, hi, n = stats.get(k, (r["ts"], r["ts"], 0))
             stats[k] = (min(lo, r["ts"]), max(hi, r["ts"]), n + 1)
