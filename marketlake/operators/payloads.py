@@ -117,7 +117,7 @@ POINT_COLUMNS = [c for c in RESPONSE_COLUMNS if c != "timeframe"] + ["raw_timefr
 MEASURES = ["open", "high", "low", "close", "volume"]
 
 # Keys read from candle and open-interest point objects; every value is read as text.
-CANDLE_KEYS = ("timestamp", "id", "t", "time", "open", "high", "low", "close", "volume", "vol",
+CANDLE_KEYS = ("timestamp", "ts", "id", "t", "time", "open", "high", "low", "close", "volume", "vol",
                "o", "h", "l", "c", "v", "price_open", "price_high", "price_low", "price_close")
 OI_KEYS = ("timestamp", "ts", "t", "time", "openInterestAmount", "sumOpenInterest", "openInterest", "v",
            "volume", "size", "open_interest", "c", "openInterestValue", "settlementCurrency", "marginCoin",
@@ -136,7 +136,8 @@ def _candle_text(q: Column) -> Column:
     ``timestamp`` (Huobi: ``id`` first), else ``id`` or ``t``, and ISO ``time``
     only when no epoch exists.  Prices come from the ``price_*`` family when
     ``price_open`` exists, else from ``open`` ... ``close`` when ``open``
-    exists, else ``o`` ... ``c``.  Volume is ``volume``, else ``vol``, else ``v``.
+    exists, else ``o`` ... ``c``.  Volume is ``volume`` (Huobi: ``vol`` first), else
+    ``vol``, else ``v``.
     """
     m, a = q["m"], q["a"]
     is_array = a.isNotNull()
@@ -158,6 +159,9 @@ def _candle_text(q: Column) -> Column:
     epoch_obj = F.when(F.col("exchange") == "huobi", first_text(k("id"), k("timestamp"), k("t"))).otherwise(
         first_text(k("timestamp"), k("id"), k("t"))
     )
+    volume_obj = F.when(F.col("exchange") == "huobi", first_text(k("vol"), k("volume"), k("v"))).otherwise(
+        first_text(k("volume"), k("vol"), k("v"))
+    )
     return F.struct(
         F.when(is_array, at(0)).otherwise(epoch_obj).alias("t"),
         F.when(~is_array, k("time")).alias("iso"),
@@ -165,10 +169,41 @@ def _candle_text(q: Column) -> Column:
         price(2, "high", "h").alias("high"),
         price(3, "low", "l").alias("low"),
         price(4, "close", "c").alias("close"),
-        F.when(is_array, at(5)).otherwise(first_text(k("volume"), k("vol"), k("v"))).alias("volume"),
+        F.when(is_array, at(5)).otherwise(volume_obj).alias("volume"),
     )
 
 
+def own_candle_text(*time_keys: str):
+    """Like ``_candle_text``, but a point is read by its provider's own keys only.
+
+    Unified arrays are positional; unified objects take time from the first usable of
+    ``time_keys`` (Huobi: ``id`` before them) and volume from ``volume`` (Huobi: ``vol``).
+    Aggregator points are ``{t, o, h, l, c, v}``.  Vendor points take ISO ``time`` when no
+    epoch exists, and the ``price_*`` family when ``price_open`` exists.
+    """
+    def text(q: Column) -> Column:
+        m, a = q["m"], q["a"]
+        aggregator, vendor = F.col("source") == "aggregator", F.col("source") == "vendor"
+        huobi = (F.col("source") == "unified") & (F.col("exchange") == "huobi")
+        is_array = a.isNotNull() & ~aggregator
+        times = [m[key] for key in time_keys]
+
+        def pick(place: int, short: str, *others: tuple[Column, Column], default: Column) -> Column:
+            return _pick((is_array, F.try_element_at(a, F.lit(place + 1))), (aggregator, m[short]), *others, default=default)
+
+        def price(place: int, name: str) -> Column:
+            return pick(place, name[0], (vendor & m["price_open"].isNotNull(), m[f"price_{name}"]), default=m[name])
+
+        return F.struct(
+            pick(0, "t", (huobi, first_text(m["id"], *times)), default=first_text(*times)).alias("t"),
+            F.when(vendor, m["time"]).alias("iso"),
+            *[price(place, name).alias(name) for place, name in enumerate(MEASURES[:4], 1)],
+            pick(5, "v", (huobi, m["vol"]), default=m["volume"]).alias("volume"),
+        )
+
+    return text
+
+
 def _candle_typed(v: Column) -> Column:
     return F.struct(
         _time_ms(v["t"], v["iso"]).alias("time_ms"),
@@ -211,16 +246,16 @@ def _typed_points(responses: DataFrame, stages_) -> DataFrame:
     )
 
 
-def candle_points(responses: DataFrame) -> DataFrame:
+def candle_points(responses: DataFrame, text=_candle_text) -> DataFrame:
     """Every candle point of every usable response, typed, with its reason.
 
     Columns: response columns (timeframe relabelled to canonical form, the
     landed text kept as ``raw_timeframe``), ``pos``, ``time_ms``, ``ts`` (null
     outside 2010..2100), the five measures as double, and ``reason``: null
     for a complete point, else the first of ``missing_time``, ``bad_time``,
-    ``missing_field`` and ``bad_number``.
+    ``missing_field`` and ``bad_number``.  ``text`` names the keys a point is read by.
     """
-    pts = _typed_points(responses, [_text_form(CANDLE_KEYS), _candle_text, _candle_typed, _candle_final])
+    pts = _typed_points(responses, [_text_form(CANDLE_KEYS), text, _candle_typed, _candle_final])
     return pts.select(
         *POINT_COLUMNS,
         F.col("p.time_ms").alias("time_ms"),
@@ -280,6 +315,17 @@ def _oi_text(q: Column) -> Column:
     )
 
 
+def own_oi_text(gateio: tuple[str, ...], others: tuple[str, ...]):
+    """Like ``_oi_text``, with unified times read from these keys only, in this order."""
+    def text(q: Column) -> Column:
+        first = lambda keys: first_text(*[q["m"][key] for key in keys])
+        time = _pick((F.col("source") == "aggregator", first(("t", "time"))),
+                     (F.col("exchange") == "gateio", first(gateio)), default=first(others))
+        return _oi_text(q).withField("t", time)
+
+    return text
+
+
 def _oi_typed(v: Column) -> Column:
     value = _pick(
         (v["is_aggregator"], v["amount"]),
@@ -313,15 +359,15 @@ def _oi_final(x: Column) -> Column:
     )
 
 
-def oi_points(responses: DataFrame) -> DataFrame:
+def oi_points(responses: DataFrame, text=_oi_text) -> DataFrame:
     """Every open-interest point of every usable response, typed, with its reason.
 
     ``open_interest`` (the amount) is required; value, long, short and ratio
     are optional and null when absent or not numeric.  ``point_settlement`` is
     the point's own settlement field, if any; ``has_amount`` tells an absent
-    amount from a non-numeric one.
+    amount from a non-numeric one.  ``text`` names the keys a point is read by.
     """
-    pts = _typed_points(responses, [_text_form(OI_KEYS), _oi_text, _oi_typed, _oi_final])
+    pts = _typed_points(responses, [_text_form(OI_KEYS), text, _oi_typed, _oi_final])
     return pts.select(
         *POINT_COLUMNS,
         F.col("p.time_ms").alias("time_ms"),

@@ -38,35 +38,54 @@ def _status_ok(df: DataFrame) -> DataFrame:
 def harmonize_exchange_candles(spark: SparkSession, root: str) -> DataFrame:
     """Unified candle payloads of every venue as six common fields, time in ms.
 
-    No validation and no repeat removal: absent or non-numeric values are null.
+    Huobi objects take time from ``id``, else ``timestamp``, and volume from ``vol``; other
+    venues take ``timestamp`` and ``volume``.  No validation and no repeat removal: absent
+    or non-numeric values are null.
     """
-    pts = payloads.candle_points(_status_ok(tables.candle_responses(spark, root)).filter(F.col("source") == "unified"))
+    responses = _status_ok(tables.candle_responses(spark, root)).filter(F.col("source") == "unified")
+    pts = payloads.candle_points(responses, payloads.own_candle_text("timestamp"))
     return pts.select("response_id", "pos", "exchange", "time_ms", "open", "high", "low", "close", "volume")
 
 
+def _has_venue_amount() -> Column:
+    """False for Bybit points without an amount."""
+    return ~(F.col("exchange").eqNullSafe("bybit") & ~F.col("has_amount"))
+
+
 def harmonize_exchange_open_interest(spark: SparkSession, root: str) -> DataFrame:
     """Each venue's open-interest dialect as time, amount, value and settlement.
 
-    Bybit points without an amount are dropped; zero is kept.
+    Bybit points without an amount are dropped; zero is kept.  Bitget points name their own
+    settlement; other venues' points fall back to the response's.
     """
-    pts = payloads.oi_points(_status_ok(tables.oi_responses(spark, root)).filter(F.col("source") == "unified"))
-    keep = ~((F.col("exchange") == "bybit") & ~F.col("has_amount"))
-    settlement = F.coalesce(F.when(F.trim("point_settlement") != "", F.col("point_settlement")), F.col("settlement_currency"))
-    return pts.filter(keep).select(
+    responses = _status_ok(tables.oi_responses(spark, root)).filter(F.col("source") == "unified")
+    pts = payloads.oi_points(responses, payloads.own_oi_text(gateio=("t", "timestamp"), others=("timestamp", "ts")))
+    settlement = F.coalesce(
+        F.when(F.trim("point_settlement") != "", F.col("point_settlement")),
+        F.when(~F.col("exchange").eqNullSafe("bitget"), F.col("settlement_currency")),
+    )
+    return pts.filter(_has_venue_amount()).select(
         "response_id", "pos", "exchange", "time_ms", F.col("open_interest").alias("amount"),
         F.col("open_interest_value").alias("value"), settlement.alias("settlement"),
     )
 
 
+def _complete() -> Column:
+    """Whether a point has a numeric time and five numeric measures, whatever their range."""
+    known = F.col("time_ms").isNotNull()
+    for measure in payloads.MEASURES:
+        known = known & F.col(measure).isNotNull()
+    return known
+
+
 def explode_history_candles(spark: SparkSession, root: str) -> DataFrame:
     """Aggregator candle envelopes flattened to float rows, malformed points skipped.
 
     A point is skipped when t, o, h, l, c or v is missing or not numeric;
     ``pos`` is its place in the flattened list before skipping.
     """
-    pts = payloads.candle_points(_status_ok(tables.candle_responses(spark, root)).filter(F.col("source") == "aggregator"))
-    kept = pts.filter(F.col("time_ms").isNotNull() & (F.col("reason").isNull() | (F.col("reason") == "bad_time")))
-    return kept.select(
+    responses = _status_ok(tables.candle_responses(spark, root)).filter(F.col("source") == "aggregator")
+    return payloads.candle_points(responses, payloads.own_candle_text("timestamp")).filter(_complete()).select(
         "response_id", "pos", "symbol", "exchange", "canonical", "market_type",
         F.col("raw_timeframe").alias("timeframe"), _safe_ts(F.col("time_ms")).alias("ts"),
         "open", "high", "low", "close", "volume",
@@ -74,8 +93,13 @@ def explode_history_candles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def explode_history_open_interest(spark: SparkSession, root: str) -> DataFrame:
-    """Aggregator open-interest history: the bar close ``c`` (else ``v``) is the level."""
-    pts = payloads.oi_points(_status_ok(tables.oi_responses(spark, root)).filter(F.col("source") == "aggregator"))
+    """Aggregator open-interest history: the bar close ``c`` (else ``v``) is the level.
+
+    Only payloads in envelope form, a list of items with ``history``, have such bars.
+    """
+    enveloped = F.col("payload").rlike(r"^\s*\[") & F.col("payload").contains('"history"')
+    responses = _status_ok(tables.oi_responses(spark, root)).filter((F.col("source") == "aggregator") & enveloped)
+    pts = payloads.oi_points(responses)
     kept = pts.filter(~F.col("is_flat") & F.col("time_ms").isNotNull() & F.col("open_interest").isNotNull())
     settlement = F.coalesce(
         F.col("settlement_currency"),
@@ -177,6 +201,34 @@ def conform_incremental_open_interest(spark: SparkSession, root: str) -> DataFra
     )
 
 
+def conform_backfill_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Landed history of both data types as the rows a backfill stores, defaults filled in.
+
+    A candle without volume gets 0; missing prices stay null.  Open interest is the amount,
+    else the value, else 0.  Points without a time in 2010..2100 are left out; nothing else
+    is validated and repeats stay.  A time in ``ts`` wins over one in ``timestamp``.
+    """
+    def landed(responses: DataFrame) -> DataFrame:
+        return _status_ok(responses).filter(F.col("source").isin("unified", "aggregator"))
+
+    def rows(points: DataFrame, data_type: str, values: dict[str, Column]) -> DataFrame:
+        absent = F.lit(None).cast("double")
+        return points.filter(F.col("ts").isNotNull()).select(
+            F.lit(data_type).alias("data_type"), "response_id", "pos", "exchange", "canonical",
+            F.col("raw_timeframe").alias("timeframe"), "ts",
+            *[values.get(c, absent).alias(c) for c in (*payloads.MEASURES, "open_interest")],
+        )
+
+    candles = payloads.candle_points(
+        landed(tables.candle_responses(spark, root)), payloads.own_candle_text("ts", "timestamp"))
+    interest = payloads.oi_points(
+        landed(tables.oi_responses(spark, root)),
+        payloads.own_oi_text(gateio=("t", "ts", "timestamp"), others=("ts", "timestamp"))).filter(_has_venue_amount())
+    bars = {m: F.col(m) for m in payloads.MEASURES} | {"volume": F.coalesce("volume", F.lit(0.0))}
+    level = {"open_interest": F.coalesce("open_interest", "open_interest_value", F.lit(0.0))}
+    return rows(candles, "ohlcv", bars).unionByName(rows(interest, "open_interest", level))
+
+
 # Providers with a registered normaliser; any other source value is rejected.
 PROVIDERS = ("unified", "aggregator", "vendor")
 
@@ -197,12 +249,11 @@ def normalize_mixed_feed(
     unknown = responses.filter(~F.coalesce(F.col("source").isin(*PROVIDERS), F.lit(False)))
     base = lake_dir.rstrip("/") if lake_dir else run_folder(spark, "normalize_mixed_feed")
     unknown.withColumn("reason", F.lit("unknown_provider")).write.mode("append").parquet(f"{base}/rejects/providers")
-    pts = payloads.candle_points(known)
+    pts = payloads.candle_points(known, payloads.own_candle_text("timestamp"))
     prices = F.col("open").isNotNull() & F.col("high").isNotNull() & F.col("low").isNotNull() & F.col("close").isNotNull()
-    strict = F.col("time_ms").isNotNull() & (F.col("reason").isNull() | (F.col("reason") == "bad_time"))
     keep = (
         (F.col("source") == "unified")
-        | ((F.col("source") == "aggregator") & strict)
+        | ((F.col("source") == "aggregator") & _complete())
         | ((F.col("source") == "vendor") & F.col("time_ms").isNotNull() & prices)
     )
     out = pts.filter(keep).select(

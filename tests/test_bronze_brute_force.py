@@ -68,7 +68,8 @@ def _fields(p, exchange):
         prices = [g("open"), g("high"), g("low"), g("close")]
     else:
         prices = [g("o"), g("h"), g("l"), g("c")]
-    return t, g("time"), *prices, _first(g("volume"), g("vol"), g("v"))
+    volume = _first(g("vol"), g("volume"), g("v")) if exchange == "huobi" else _first(g("volume"), g("vol"), g("v"))
+    return t, g("time"), *prices, volume
 
 
 def _ms(t, iso):
