@@ -11,54 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def field(v: Column, path: str) -> Column:
-    """The variant at ``path`` (``$.name`` or ``$[i]``); SQL null if absent."""
-    return F.try_variant_get(v, path, "variant")
-
-
-def has_key(v: Column, path: str) -> Column:
-    """True when the key exists, even with a JSON null value."""
-    return field(v, path).isNotNull()
-
-
-def usable(v: Column) -> Column:
-    """Present, not JSON null and not empty text."""
-    as_text = F.try_variant_get(v, "$", "string")
-    return (
-        v.isNotNull()
-        & ~F.is_variant_null(v)
-        & ~F.coalesce(F.trim(as_text) == "", F.lit(False))
-    )
-
-
-def first_usable(*values: Column) -> Column:
-    """The first usable variant of several candidates, else null.  Zero is a value."""
-    expr = None
-    for v in values:
-        expr = F.when(usable(v), v) if expr is None else expr.when(usable(v), v)
-    return expr
-
-
-def number(v: Column) -> Column:
-    """A JSON number or numeric text as double; null when not numeric or not finite."""
-    d = F.try_variant_get(v, "$", "double")
-    return F.when(~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
-
-
-def text(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "string")
-
-
 def elements(v: Column, path: str = "$") -> Column:
     """An array at ``path`` as ``ARRAY<VARIANT>``, null if absent or not a list."""
     return F.try_variant_get(v, path, "array<variant>")
 
 
-def as_map(v: Column) -> Column:
-    """A JSON object as ``MAP<STRING, STRING>`` (numbers as their text); null otherwise."""
-    return F.try_variant_get(v, "$", "map<string,string>")
-
-
 def as_struct(v: Column, keys) -> Column:
     """A JSON object as a struct of text fields named ``keys``; absent keys are null."""
     schema = "struct<" + ",".join(f"`{k}`:string" for k in keys) + ">"

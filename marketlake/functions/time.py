@@ -29,11 +29,6 @@ def ms_in_range(ms: Column) -> Column:
     return ms.between(F.lit(MIN_MS), F.lit(MAX_MS))
 
 
-def ms_to_ts(ms: Column) -> Column:
-    """Epoch ms to a timestamp, null outside the valid record range."""
-    return F.when(ms_in_range(ms), F.timestamp_millis(ms))
-
-
 def parse_time_text(text: Column) -> Column:
     """Mixed time text to a UTC timestamp.
 
@@ -55,7 +50,3 @@ def floor_to_grid(ts: Column, seconds: Column) -> Column:
     step = seconds.cast("bigint") * F.lit(1_000_000)
     us = F.unix_micros(ts)
     return F.when(step > 0, F.timestamp_micros(us - F.pmod(us, step)))
-
-
-def utc_day(ts: Column) -> Column:
-    return F.to_date(ts)

@@ -30,7 +30,3 @@ def small_side(dim: DataFrame, expansion: int = 1, limit: int = BROADCAST_BYTES_
     if estimated_bytes(dim) * expansion <= limit:
         return F.broadcast(dim)
     return dim
-
-
-def dimension_join(facts: DataFrame, dim: DataFrame, on, how: str = "left") -> DataFrame:
-    return facts.join(small_side(dim), on, how)
