@@ -52,18 +52,19 @@ def summarize_candles(silver: DataFrame) -> DataFrame:
     return agg.withColumn("change_pct", change)
 
 
-def candle_summary(spark: SparkSession, root: str) -> DataFrame:
+def candle_summary(spark: SparkSession, root: str, lake_dir: str | None = None) -> DataFrame:
     """Summarise every stored candle series: counts, bounds, closes, volume, change %."""
-    return summarize_candles(stages.silver_candles(spark, root))
+    return summarize_candles(stages.silver_candles(spark, root, lake_dir))
 
 
 def _series_range(rows: DataFrame, exchange, canonical, market_type, settlement_currency, timeframe, start, end):
     a, b = _ts(start), _ts(end)
+    day = F.col("day") if "day" in rows.columns else F.to_date("ts")
     return rows.filter(
         (F.col("exchange") == exchange) & (F.col("canonical") == canonical) & (F.col("market_type") == market_type)
         & (F.col("settlement_currency") == settlement_currency) & (F.col("timeframe") == timeframe)
         & F.col("ts").between(a, b)
-        & F.to_date("ts").between(F.to_date(a), F.to_date(b))
+        & day.between(F.to_date(a), F.to_date(b))
     )
 
 
@@ -71,9 +72,10 @@ def candles_in_range(
     spark: SparkSession, root: str, exchange: str = "binance", canonical: str = "BTC",
     market_type: str = "linear_perpetual", settlement_currency: str = "USDT", timeframe: str = "1h",
     start: str = "2024-02-01 00:00:00", end: str = "2024-02-08 00:00:00",
+    lake_dir: str | None = None,
 ) -> DataFrame:
     """One series' stored bars with start <= ts <= end, oldest first."""
-    rows = _series_range(stages.silver_candles(spark, root), exchange, canonical, market_type,
+    rows = _series_range(stages.silver_candles(spark, root, lake_dir), exchange, canonical, market_type,
                          settlement_currency, timeframe, start, end)
     return rows.select("ts", "open", "high", "low", "close", "volume").orderBy("ts")
 
@@ -82,8 +84,9 @@ def open_interest_in_range(
     spark: SparkSession, root: str, exchange: str = "binance", canonical: str = "BTC",
     market_type: str = "linear_perpetual", settlement_currency: str = "USDT", timeframe: str = "1h",
     start: str = "2024-02-01 00:00:00", end: str = "2024-02-08 00:00:00",
+    lake_dir: str | None = None,
 ) -> DataFrame:
-    rows = _series_range(stages.silver_open_interest(spark, root), exchange, canonical, market_type,
+    rows = _series_range(stages.silver_open_interest(spark, root, lake_dir), exchange, canonical, market_type,
                          settlement_currency, timeframe, start, end)
     return rows.select("ts", "open_interest", "open_interest_value").orderBy("ts")
 
@@ -102,32 +105,32 @@ def latest_rows(rows: DataFrame, n: int, value_cols: list[str]) -> DataFrame:
     )
 
 
-def latest_candles(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
+def latest_candles(spark: SparkSession, root: str, n: int = 100, lake_dir: str | None = None) -> DataFrame:
     """The newest ``n`` stored bars of every candle series, newest first."""
-    return latest_rows(stages.silver_candles(spark, root), n, ["close", "volume"])
+    return latest_rows(stages.silver_candles(spark, root, lake_dir), n, ["close", "volume"])
 
 
-def latest_open_interest(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
-    return latest_rows(stages.silver_open_interest(spark, root), n, ["open_interest"])
+def latest_open_interest(spark: SparkSession, root: str, n: int = 100, lake_dir: str | None = None) -> DataFrame:
+    return latest_rows(stages.silver_open_interest(spark, root, lake_dir), n, ["open_interest"])
 
 
-def series_counts(spark: SparkSession, root: str) -> DataFrame:
+def series_counts(spark: SparkSession, root: str, lake_dir: str | None = None) -> DataFrame:
     """Stored rows of every candle and open-interest series."""
-    c = stages.silver_candles(spark, root).groupBy(*SERIES).count().withColumn("data_type", F.lit("ohlcv"))
-    o = stages.silver_open_interest(spark, root).groupBy(*SERIES).count().withColumn("data_type", F.lit("open_interest"))
+    c = stages.silver_candles(spark, root, lake_dir).groupBy(*SERIES).count().withColumn("data_type", F.lit("ohlcv"))
+    o = stages.silver_open_interest(spark, root, lake_dir).groupBy(*SERIES).count().withColumn("data_type", F.lit("open_interest"))
     return c.unionByName(o).select("data_type", *SERIES, F.col("count").alias("rows"))
 
 
-def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+def table_row_counts(spark: SparkSession, root: str, lake_dir: str | None = None) -> DataFrame:
     """Labelled row counts of the stored candle and open-interest tables."""
-    c = stages.silver_candles(spark, root).agg(F.count("*").alias("rows")).withColumn("table", F.lit("candles"))
-    o = stages.silver_open_interest(spark, root).agg(F.count("*").alias("rows")).withColumn("table", F.lit("open_interest"))
+    c = stages.silver_candles(spark, root, lake_dir).agg(F.count("*").alias("rows")).withColumn("table", F.lit("candles"))
+    o = stages.silver_open_interest(spark, root, lake_dir).agg(F.count("*").alias("rows")).withColumn("table", F.lit("open_interest"))
     return c.unionByName(o).select("table", "rows")
 
 
-def candle_body_check(spark: SparkSession, root: str) -> DataFrame:
+def candle_body_check(spark: SparkSession, root: str, lake_dir: str | None = None) -> DataFrame:
     """Stored bars whose open or close lies outside [low, high]."""
-    rows = stages.silver_candles(spark, root)
+    rows = stages.silver_candles(spark, root, lake_dir)
     open_out = ~F.col("open").between(F.col("low"), F.col("high"))
     close_out = ~F.col("close").between(F.col("low"), F.col("high"))
     return rows.filter(open_out | close_out).select(
@@ -163,20 +166,21 @@ def find_gaps(rows: DataFrame, max_minutes: int = 120, max_missing: int = 5) ->
     )
 
 
-def detect_gaps(spark: SparkSession, root: str) -> DataFrame:
+def detect_gaps(spark: SparkSession, root: str, lake_dir: str | None = None) -> DataFrame:
     """Gaps in every stored candle series: over 120 minutes or over 5 bars missing."""
-    return find_gaps(stages.silver_candles(spark, root))
+    return find_gaps(stages.silver_candles(spark, root, lake_dir))
 
 
 def calendar_spine(
-    spark: SparkSession, root: str, start: str = "2024-01-01", end: str = "2024-03-31", step_days: int = 1
+    spark: SparkSession, root: str, start: str = "2024-01-01", end: str = "2024-03-31", step_days: int = 1,
+    lake_dir: str | None = None,
 ) -> DataFrame:
     """Per stored series, every day start, start + step, ... end with its bar count (0 included).
 
     The spine is generated per series with ``sequence``; counts are a grouped
     aggregate joined on (series, day), so no series is expanded on the driver.
     """
-    rows = stages.silver_candles(spark, root)
+    rows = stages.silver_candles(spark, root, lake_dir)
     counts = rows.groupBy(*SERIES, F.to_date("ts").alias("day")).agg(F.count("*").alias("bars"))
     series = rows.select(*SERIES).distinct()
     days = F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"), F.expr(f"interval {int(step_days)} day"))
@@ -268,9 +272,9 @@ def cross_source_tolerance(spark: SparkSession, root: str) -> DataFrame:
     return compare_sources(stages.bronze_candles(spark, root))
 
 
-def enrich_with_dimensions(spark: SparkSession, root: str) -> DataFrame:
+def enrich_with_dimensions(spark: SparkSession, root: str, lake_dir: str | None = None) -> DataFrame:
     """Every stored bar with its current instrument and venue attributes (left joins)."""
-    rows = stages.silver_candles(spark, root)
+    rows = stages.silver_candles(spark, root, lake_dir)
     dim = stages.listings(spark, root).select(
         *instruments.NATURAL_KEY, "native_symbol", "is_major"
     )
@@ -281,9 +285,9 @@ def enrich_with_dimensions(spark: SparkSession, root: str) -> DataFrame:
     return out.select(*SERIES, "ts", "close", "native_symbol", "is_major", "venue_name", "venue_active")
 
 
-def filter_tracked_universe(spark: SparkSession, root: str) -> DataFrame:
+def filter_tracked_universe(spark: SparkSession, root: str, lake_dir: str | None = None) -> DataFrame:
     """Stored bars of major active listings on active venues in market types with OI."""
-    rows = stages.silver_candles(spark, root).filter(
+    rows = stages.silver_candles(spark, root, lake_dir).filter(
         F.col("market_type").isin("linear_perpetual", "inverse_perpetual")
     )
     dim = stages.listings(spark, root).filter(F.col("is_major") & F.col("is_active")).select(*instruments.NATURAL_KEY)
@@ -330,9 +334,9 @@ def fill_rates(rows: DataFrame) -> DataFrame:
     return out.select(*SERIES, F.timestamp_seconds("start_s").alias("chunk_start"), "fill", "trailing", band.alias("band"))
 
 
-def trailing_fill_rate(spark: SparkSession, root: str) -> DataFrame:
+def trailing_fill_rate(spark: SparkSession, root: str, lake_dir: str | None = None) -> DataFrame:
     """Per stored series and chunk, the share of expected bars stored, with a trailing band."""
-    return fill_rates(stages.silver_candles(spark, root))
+    return fill_rates(stages.silver_candles(spark, root, lake_dir))
 
 
 def _trades_to_candles_sql() -> str:

@@ -8,6 +8,7 @@ each job end to end (column pruning reaches the Parquet scans).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from marketlake.operators import bronze, instruments, payloads, silver, trades
 from marketlake.sources import tables
@@ -47,12 +48,22 @@ def bronze_open_interest(spark: SparkSession, root: str) -> DataFrame:
     return bronze.bronze_open_interest(oi_points(spark, root))
 
 
-def silver_candles(spark: SparkSession, root: str) -> DataFrame:
-    return silver.silver_candles(bronze_candles(spark, root))
+def _stored(derived: DataFrame, path: str) -> DataFrame:
+    """The table at ``path``, which has the columns of ``derived`` and the partition column ``day``."""
+    schema = T.StructType([*derived.schema, T.StructField("day", T.DateType())])
+    return derived.sparkSession.read.schema(schema).parquet(path)
 
 
-def silver_open_interest(spark: SparkSession, root: str) -> DataFrame:
-    return silver.silver_open_interest(bronze_open_interest(spark, root))
+def silver_candles(spark: SparkSession, root: str, lake_dir: str | None = None) -> DataFrame:
+    """Silver candles as stored in a lake folder, or derived from the landed responses."""
+    derived = silver.silver_candles(bronze_candles(spark, root))
+    return derived if lake_dir is None else _stored(derived, f"{lake_dir.rstrip('/')}/silver/ohlcv")
+
+
+def silver_open_interest(spark: SparkSession, root: str, lake_dir: str | None = None) -> DataFrame:
+    """Silver open interest as stored in a lake folder, or derived from the landed responses."""
+    derived = silver.silver_open_interest(bronze_open_interest(spark, root))
+    return derived if lake_dir is None else _stored(derived, f"{lake_dir.rstrip('/')}/silver/open_interest")
 
 
 def clean_trades(spark: SparkSession, root: str) -> DataFrame:
