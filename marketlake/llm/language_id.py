@@ -13,6 +13,7 @@ was learned, are ``und`` with score 0.  Ties go to the first language by name.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,6 +32,12 @@ _BITS = np.int64(21)
 _MASK = np.int64((1 << 21) - 1)
 
 
+@lru_cache(maxsize=1)
+def letters() -> np.ndarray:
+    """For each code point itself if it is a letter, else 0."""
+    return np.array([code if chr(code).isalpha() else 0 for code in range(sys.maxunicode + 1)], np.int64)
+
+
 @lru_cache(maxsize=20_000)
 def letter_vector(code: int) -> np.ndarray:
     """The random vector of one character; 0 is the gap between words."""
@@ -53,11 +60,8 @@ def trigram_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     What lies between letters counts as one gap; trigrams never span two texts.
     """
     lowered = [f" {text.lower()} " for text in texts]
-    codes = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+    codes = letters()[np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), np.uint32)]
     owner = np.repeat(np.arange(len(texts)), [len(text) for text in lowered])
-    present, at = np.unique(codes, return_inverse=True)
-    letters = np.array([chr(code).isalpha() for code in present])
-    codes = np.where(letters, present, 0)[at]
     stays = np.concatenate(([True], (codes[1:] != 0) | (codes[:-1] != 0) | (owner[1:] != owner[:-1])))
     codes, owner = codes[stays], owner[stays]
     if len(codes) < 3:
