@@ -21,10 +21,11 @@ import codecs
 import os
 import re
 from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,8 @@ from marketlake.sources.tables import read_table
 
 SPACE = "▁"
 LETTER, OTHER = r"[^\W\d_²]", rf"(?:(?!{SPACE})[\W\d_²])"
-CHUNK = re.compile(f"{SPACE}*{OTHER}*{LETTER}+|{SPACE}*{OTHER}+|{SPACE}+")
+# The first form is a case of the second that matches faster.
+CHUNK = re.compile(f"{SPACE}?{LETTER}+|{SPACE}*{OTHER}*{LETTER}+|{SPACE}*{OTHER}+|{SPACE}+")
 CROSSING = re.compile(rf"[^{SPACE}]{SPACE}|{LETTER}{OTHER}")
 # Entries kept per worker before a cache starts anew.
 CACHE_ENTRIES = 400_000
@@ -51,7 +53,7 @@ class Vocabulary:
     scores: dict[str, float]
     ids: dict[str, int]
     byte_ids: list[int]
-    surfaces: list[bytes]
+    surfaces: np.ndarray
     spaced: frozenset[int]
 
 
@@ -86,7 +88,7 @@ def read_vocabulary(model_path: str) -> Vocabulary:
     if any(CROSSING.search(piece) for piece in scores):
         raise ValueError("a piece crosses the end of a word, where texts are cut")
     spaced = frozenset(ids[piece] for piece in scores if piece.startswith(SPACE))
-    return Vocabulary(scores, ids, byte_ids, surfaces, spaced)
+    return Vocabulary(scores, ids, byte_ids, np.array(surfaces, dtype=object), spaced)
 
 
 def merge(chars: str, scores: dict[str, float]) -> list[str]:
@@ -104,6 +106,22 @@ def merge(chars: str, scores: dict[str, float]) -> list[str]:
     return parts
 
 
+class ChunkIds(dict):
+    """Ids of chunks as packed 32-bit integers, found by ``find`` when first asked for."""
+
+    def __init__(self, find: Callable[[str], list[int]]):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, chunk: str) -> bytes:
+        ids = np.array(self.find(chunk), np.int32).tobytes()
+        if len(chunk) <= 64:
+            if len(self) >= CACHE_ENTRIES:
+                self.clear()
+            self[chunk] = ids
+        return ids
+
+
 class Encoder:
     """Encodes texts with one vocabulary; lives in a Python worker.
 
@@ -113,7 +131,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.chunks: dict[str, list[int]] = {}
+        self.chunks = ChunkIds(self.chunk_ids)
         self.follows: defaultdict[str, dict[str, bool]] = defaultdict(dict)
         self.pairs = 0
         self.automaton = ahocorasick.Automaton()
@@ -161,26 +179,19 @@ class Encoder:
         return found[::-1]
 
     def chunk_ids(self, chunk: str) -> list[int]:
-        known = self.chunks.get(chunk)
-        if known is None:
-            if len(self.chunks) >= CACHE_ENTRIES:
-                self.chunks.clear()
-            ids, byte_ids = self.vocabulary.ids, self.vocabulary.byte_ids
-            known = []
-            for token in self.tokens(chunk):
-                if token in ids:
-                    known.append(ids[token])
-                else:
-                    known.extend(byte_ids[b] for b in token.encode())
-            if len(chunk) <= 64:
-                self.chunks[chunk] = known
-        return known
-
-    def encode(self, text: str | None) -> list[int]:
+        ids, byte_ids, found = self.vocabulary.ids, self.vocabulary.byte_ids, []
+        for token in self.tokens(chunk):
+            if token in ids:
+                found.append(ids[token])
+            else:
+                found.extend(byte_ids[b] for b in token.encode())
+        return found
+
+    def encode(self, text: str | None) -> np.ndarray:
         if not text:
-            return []
+            return np.empty(0, np.int32)
         marked = SPACE + text.replace(" ", SPACE)
-        return list(chain.from_iterable(map(self.chunk_ids, CHUNK.findall(marked))))
+        return np.frombuffer(b"".join(map(self.chunks.__getitem__, CHUNK.findall(marked))), np.int32)
 
 
 _held: list[Encoder] = []
@@ -200,14 +211,14 @@ def _each_byte(error: UnicodeError):
 codecs.register_error("marketlake-each-byte", _each_byte)
 
 
-def decode_ids(ids: list[int], vocabulary: Vocabulary) -> str:
+def decode_ids(ids: Sequence[int] | np.ndarray, vocabulary: Vocabulary) -> str:
     """The text of ids: joined surfaces without the space put before the first word.
 
     Bytes that aren't UTF-8 become one replacement character each.
     """
-    surfaces = vocabulary.surfaces
-    joined = b"".join([surfaces[i] for i in ids])
-    first = next((i for i in ids if surfaces[i]), None)
+    parts = vocabulary.surfaces[np.asarray(ids, np.int32)].tolist()
+    joined = b"".join(parts)
+    first = next((i for i, part in zip(ids, parts) if part), None)
     if first in vocabulary.spaced:
         joined = joined[1:]
     return joined.decode("utf-8", "marketlake-each-byte")
@@ -233,7 +244,7 @@ def decode(df: DataFrame, model_path: str, ids_col: str = "ids", text_col: str =
     @F.pandas_udf(T.StringType())
     def text_of(ids: pd.Series) -> pd.Series:
         vocabulary = shared.value
-        return pd.Series(["" if row is None else decode_ids(list(row), vocabulary) for row in ids], dtype=object)
+        return pd.Series(["" if row is None else decode_ids(row, vocabulary) for row in ids], dtype=object)
 
     return df.withColumn(text_col, text_of(F.col(ids_col)))
 

@@ -66,7 +66,7 @@ def test_encoding_equals_the_library(spark, odd):
     encoder = piece_tokens.Encoder(piece_tokens.read_vocabulary(model))
     for text in [*texts, *ODD[1:]]:
         ids = library.encode(text)
-        assert encoder.encode(text) == ids
+        assert encoder.encode(text).tolist() == ids
         assert piece_tokens.decode_ids(ids, encoder.vocabulary) == library.decode(ids)
     for row in piece_tokens.token_digests(odd.select("doc_id", "text"), model).where("doc_id is not null").collect():
         ids = library.encode(ODD[row["doc_id"]] or "")
