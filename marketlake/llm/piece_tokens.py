@@ -21,12 +21,13 @@ import codecs
 import os
 import re
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +41,8 @@ CHUNK = re.compile(f"{SPACE}?{LETTER}+|{SPACE}*{OTHER}*{LETTER}+|{SPACE}*{OTHER}
 CROSSING = re.compile(rf"[^{SPACE}]{SPACE}|{LETTER}{OTHER}")
 # Entries kept per worker before a cache starts anew.
 CACHE_ENTRIES = 400_000
+# Texts whose ids and decoded text a worker holds at a time.
+ROWS_HELD = 500
 
 
 @dataclass(frozen=True)
@@ -249,10 +252,31 @@ def decode(df: DataFrame, model_path: str, ids_col: str = "ids", text_col: str =
     return df.withColumn(text_col, text_of(F.col(ids_col)))
 
 
+def round_trip(df: DataFrame, model_path: str, text_col: str = "text") -> DataFrame:
+    """Replace ``text_col`` by ``ids`` and ``decoded``, the results of ``encode`` and ``decode``.
+
+    One Python worker per task does both, a few hundred texts at a time.
+    """
+    shared = df.sparkSession.sparkContext.broadcast(read_vocabulary(model_path))
+    others = [c for c in df.columns if c not in (text_col, "ids", "decoded")]
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = worker_encoder(shared.value)
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_HELD):
+                part = batch.slice(start, ROWS_HELD)
+                ids = [encoder.encode(text.as_py()) for text in part.column(text_col)]
+                decoded = [decode_ids(row, shared.value) for row in ids]
+                columns = [*(part.column(c) for c in others), pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, [*others, "ids", "decoded"])
+
+    schema = T.StructType([df.schema[c] for c in others]).add("ids", T.ArrayType(T.IntegerType())).add("decoded", T.StringType())
+    return df.mapInArrow(coded, schema)
+
+
 def token_digests(df: DataFrame, model_path: str) -> DataFrame:
     """Token count and digests of the ids and of the text decoded from them."""
-    coded = decode(encode(df, model_path), model_path)
-    return coded.select(
+    return round_trip(df, model_path).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

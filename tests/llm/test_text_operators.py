@@ -68,6 +68,10 @@ def test_encoding_equals_the_library(spark, odd):
         ids = library.encode(text)
         assert encoder.encode(text).tolist() == ids
         assert piece_tokens.decode_ids(ids, encoder.vocabulary) == library.decode(ids)
+    ids_only = piece_tokens.encode(odd.where("doc_id is not null").select("doc_id", "text"), model)
+    for row in piece_tokens.decode(ids_only, model).collect():
+        assert row["ids"] == library.encode(ODD[row["doc_id"]] or "")
+        assert row["decoded"] == library.decode(row["ids"])
     for row in piece_tokens.token_digests(odd.select("doc_id", "text"), model).where("doc_id is not null").collect():
         ids = library.encode(ODD[row["doc_id"]] or "")
         assert row["ids_sha256"] == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
