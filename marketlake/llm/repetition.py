@@ -6,6 +6,10 @@ gives the longest-common-prefix intervals, whose members are the maximal repeate
 substrings.  The union of their spans is the covered part of a document, and the
 longest of them its longest repeat; both are limited as fractions of its words.
 
+Any long text repeats short phrases by chance, but seldom soon.  A repeat of fewer
+than ``WINDOW`` words therefore counts as covered only if it recurs within ``NEARBY``
+words, the fewer the shorter it is.
+
 Many documents share one array, with ranks that never match across documents, so
 short texts cost no more per word than long ones.  A null or empty text has no
 words and is rejected as too short.
@@ -25,9 +29,12 @@ from marketlake.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
+# Length of a short repeat, and the most words between the starts of two occurrences.
+NEARBY = {3: 50, 4: 100, 5: 200, 6: 400, 7: 800}
 MIN_WORDS = 20
 MAX_WINDOW_PERCENT = 30
 MAX_COVERED = 0.3
+LEAST_COVERED = 10  # fewer covered words are one phrase said twice in a short text
 MAX_LONGEST = 0.2
 BLOCK_CHARS = 1_000_000
 
@@ -93,6 +100,21 @@ def _covered(longest: np.ndarray, at_least: int, length: int | None = None) -> n
     return np.cumsum(edge[:-1]) > 0
 
 
+def covering_repeats(tokens: np.ndarray, owner: np.ndarray, longest: np.ndarray) -> np.ndarray:
+    """For each position, the length of the repeat from there that counts as covered, or 0."""
+    lengths = np.where(longest >= WINDOW, longest, 0)
+    for length, reach in NEARBY.items():
+        at = np.flatnonzero(longest >= length)
+        keys = [owner[at], *(tokens[at + i] for i in range(length))]
+        order = np.lexsort(keys)  # equal runs of words stay in the order of their places
+        near = np.diff(at[order]) <= reach
+        for key in keys:
+            near &= key[order][1:] == key[order][:-1]
+        for side in (order[1:], order[:-1]):
+            lengths[at[side[near]]] = np.maximum(lengths[at[side[near]]], length)
+    return lengths
+
+
 def measure(texts, max_covered: float = MAX_COVERED, max_longest: float = MAX_LONGEST) -> pd.DataFrame:
     """Measures and verdict of each text, in order."""
     parts = []
@@ -104,7 +126,8 @@ def measure(texts, max_covered: float = MAX_COVERED, max_longest: float = MAX_LO
         longest = longest_repeats(tokens, owner)
         per_text = lambda flags: np.bincount(owner, weights=flags, minlength=len(block)).astype(np.int64)
         repeat_words = per_text(_covered(longest, WINDOW, WINDOW))
-        covered = per_text(_covered(longest, WINDOW)) / np.maximum(n_words, 1)
+        covered_words = per_text(_covered(covering_repeats(tokens, owner, longest), 1))
+        covered = covered_words / np.maximum(n_words, 1)
         longest_repeat = np.zeros(len(block), np.int64)
         np.maximum.at(longest_repeat, owner, longest)
         lines = [[x for x in text.split("\n") if x.strip(WHITE_SPACE)] for text in block]
@@ -119,7 +142,7 @@ def measure(texts, max_covered: float = MAX_COVERED, max_longest: float = MAX_LO
             "covered_fraction": covered,
             "longest_repeat": longest_repeat,
             "base_failed": failed,
-            "kept": ~failed & (covered <= max_covered) & ~long_repeat,
+            "kept": ~failed & ((covered <= max_covered) | (covered_words < LEAST_COVERED)) & ~long_repeat,
         }))
     return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
 

@@ -95,6 +95,18 @@ def test_repeats_equal_brute_force(odd):
     assert repetition.keep_documents(odd).count() == 0
 
 
+def test_short_repeats_count_when_they_are_close():
+    r = random.Random(4)
+    stuttered = " ".join(" ".join([f"w{i}"] * 5) for i in range(12))
+    phrases = [" ".join(f"p{i}{k}" for k in range(5)) for i in range(15)]
+    shuffled = " ".join(r.choice(phrases) for _ in range(60))
+    long_clean = " ".join(f"v{r.randrange(60)}" for _ in range(60_000))
+    said_twice = " ".join([*"abcd", *(f"x{i}" for i in range(14)), *"abcd"])
+    found = repetition.measure([stuttered, shuffled, long_clean, said_twice])
+    assert found["kept"].tolist() == [False, False, True, True]
+    assert found["covered_fraction"][0] == 1 and found["n_repeat_words"][0] == 0
+
+
 def test_groups_equal_brute_force(spark, corpus):
     sets = [shingles(text) for text in corpus]
     group = list(range(len(sets)))
