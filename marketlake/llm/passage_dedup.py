@@ -1,12 +1,14 @@
 """Removes passages that occur in more than one place, keeping the earliest.
 
-Texts are cut into units at line breaks and sentence ends, so that a passage is found
-inside a longer line too.  A unit's digest ignores case and white space.  Digests are
-counted over all documents; the occurrence in the document with the smallest id, and
-there the first, is kept.  Others are removed when they lie in an unbroken run of
-repeated units of at least ``MIN_WORDS`` words: short phrases that recur by chance stay.
-
-Results keep offsets into the original texts.  Null and empty texts have no units.
+Texts are cut at line breaks, at sentence ends, between equal words and after words whose
+hash meets a fixed rule.  The words themselves decide most cuts, so all copies of a passage are cut alike,
+also when they start or end inside a sentence.  From each cut, the shortest stretches of
+at least ``MIN_WORDS`` words to a later and from an earlier cut are looked up by digest,
+which ignores case and white space.  The occurrence in the document with the smallest id,
+and there the first, is kept; the words of all others go.  Shorter phrases that recur by
+chance stay, and so do a passage's few words before its first and after its last cut.
+
+Results keep offsets into the original texts.  Null and empty texts have no stretches.
 Rows with equal ids count as one document; rows without an id are left alone.
 """
 
@@ -21,59 +23,95 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.stages import staged
-from marketlake.llm.words import words
+from marketlake.llm.words import WHITE_SPACE, blocks
 from marketlake.sources.tables import read_table
 
 MIN_WORDS = 10
-UNIT = re.compile(r"[^\n.!?]*(?:[.!?]+|\n|$)")
-
-
-def text_units(text: str | None) -> list[tuple[int, int, int, str]]:
-    """(start, end, words, normalised text) of each unit that has a word."""
-    out = []
-    for match in UNIT.finditer(text or ""):
-        found = words(match[0])
-        if found:
-            start = match.start() + match[0].index(found[0])
-            end = match.start() + match[0].rindex(found[-1]) + len(found[-1])
-            out.append((start, end, len(found), " ".join(found).lower()))
+BLOCK_CHARS = 2_000_000
+CUT_AFTER = np.uint64(4)  # one distinct word in so many ends a unit
+# A word also ends after its full stops, so that text glued to a sentence end is told apart.
+STOPS = ".!?"
+# A word also ends after its full stops, so that text glued to a sentence end is told apart.
+PIECE = re.compile(r"[^\x20\x09-\x0D.!?]*[.!?]+|[^\x20\x09-\x0D.!?]+")
+# Odd, so that it has an inverse and equal stretches get equal digests wherever they start.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.append(np.ones(1, np.uint64), np.full(n, base, np.uint64)), dtype=np.uint64)
+
+
+def _stretches(cuts: np.ndarray, min_words: int) -> np.ndarray:
+    """Rows of first and end word: the shortest long enough from each cut, and up to each cut."""
+    later = np.searchsorted(cuts, cuts + min_words)
+    earlier = np.searchsorted(cuts, cuts - min_words, side="right") - 1
+    onward, back = later < len(cuts), earlier >= 0
+    return np.concatenate([
+        np.stack([cuts[onward], cuts[later[onward]]], axis=1), np.stack([cuts[earlier[back]], cuts[back]], axis=1)])
+
+
+def text_stretches(texts: list[str], min_words: int = MIN_WORDS) -> pd.DataFrame:
+    """Stretches of each text (``at``): word and character offsets, digest, and ``again``.
+
+    ``again`` marks those that stand earlier in the same text, without overlap.
+    """
+    joined = "\n".join(texts)
+    chars = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+    blank, stop = np.isin(chars, [ord(c) for c in WHITE_SPACE]), np.isin(chars, [ord(c) for c in STOPS])
+    parted = blank[:-1] | blank[1:] | (stop[:-1] & ~stop[1:])  # between neighbouring characters
+    starts = np.flatnonzero(np.append(True, parted)[: len(chars)] & ~blank)
+    ends = np.flatnonzero(np.append(parted, True)[: len(chars)] & ~blank) + 1
+    n = len(starts)
+    hashes = pd.util.hash_array(np.array(PIECE.findall(joined.lower()), dtype=object)) if n else np.zeros(0, np.uint64)
+    offsets = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    edges = np.searchsorted(starts, offsets)
+    owner = np.repeat(np.arange(len(texts)), np.diff(edges))
+    # A word said over and over may never meet the rule, so it is cut each time.
+    again = np.append(False, hashes[1:] == hashes[:-1])[:n]
+    decided = np.flatnonzero(stop[ends - 1] | again | (hashes % CUT_AFTER == 0)) + 1
+    breaks = np.searchsorted(starts, np.flatnonzero(chars == ord("\n")))
+    # Line breaks add stretches, but never replace those that a copy with other breaks has.
+    every = np.unique(np.concatenate([decided, edges, breaks]))
+    pairs = np.concatenate([_stretches(decided, min_words), _stretches(every, min_words)])
+    first, end = pairs[owner[pairs[:, 0]] == owner[pairs[:, 1] - 1]].T if n else np.zeros((2, 0), np.int64)
+    keys = np.unique(first * (n + 1) + end)
+    first, end = keys // (n + 1), keys % (n + 1)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * _powers(BASE, n)[:n], dtype=np.uint64)))
+    digest = (sums[end] - sums[first]) * _powers(INVERSE, n)[first]
+    out = pd.DataFrame({
+        "at": owner[first], "first": first - edges[owner[first]], "last": end - edges[owner[first]],
+        "start": starts[first] - offsets[owner[first]], "end": ends[end - 1] - offsets[owner[first]], "digest": digest.view(np.int64)})
+    out["again"] = out["first"] >= out.groupby(["at", "digest"])["last"].transform("first")
     return out
 
 
-def units(df: DataFrame) -> DataFrame:
-    """One row per unit; ``again`` marks later occurrences within a document."""
+def stretches(df: DataFrame, min_words: int) -> DataFrame:
+    """One row per stretch of every document."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.iloc[start : start + 500]
-                found = [text_units(text) for text in part["text"]]
-                counts = [len(f) for f in found]
-                rows = pd.DataFrame([u for f in found for u in f], columns=["start", "end", "n_words", "norm"])
-                rows.insert(0, "doc_id", np.repeat(part["doc_id"].to_numpy(np.int64), counts))
-                rows["unit"] = np.concatenate([np.arange(c) for c in counts] or [[]])
-                rows["digest"] = pd.util.hash_array(rows.pop("norm").to_numpy(object), categorize=False).view(np.int64)
-                rows["again"] = rows.duplicated(["doc_id", "digest"])
+            ids = batch["doc_id"].to_numpy(np.int64)
+            for start, block in blocks(batch["text"], BLOCK_CHARS):
+                rows = text_stretches(block, min_words)
+                rows.insert(0, "doc_id", ids[start + rows.pop("at").to_numpy()])
                 yield rows
 
-    schema = "doc_id long, start int, end int, n_words int, unit int, digest long, again boolean"
+    schema = "doc_id long, first int, last int, start int, end int, digest long, again boolean"
     return df.where("doc_id is not null").select("doc_id", "text").mapInPandas(cut, schema)
 
 
 def repeated_spans(df: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Spans to remove: ``doc_id``, offsets, words, and the documents that keep the passage."""
-    every = staged(units(df), "text-units")
+    every = staged(stretches(df, min_words), "text-stretches")
     repeated = every.groupBy("digest").agg(F.min("doc_id").alias("kept_in"), F.count("*").alias("n")).where("n > 1").drop("n")
-    found = every.join(repeated, "digest").select(
-        "doc_id", "unit", "start", "end", "n_words", "kept_in",
-        (F.col("again") | (F.col("doc_id") != F.col("kept_in"))).alias("removed"))
-    in_order = Window.partitionBy("doc_id").orderBy("unit")
-    runs = found.withColumn("run", F.col("unit") - F.dense_rank().over(in_order))
-    long_runs = runs.withColumn("run_words", F.sum("n_words").over(Window.partitionBy("doc_id", "run")))
-    gone = long_runs.where((F.col("run_words") >= min_words) & F.col("removed"))
-    spans = gone.withColumn("span", F.col("unit") - F.dense_rank().over(in_order))
+    gone = every.join(repeated, "digest").where("again or doc_id != kept_in")
+    in_order = Window.partitionBy("doc_id").orderBy("first", "last")
+    before = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = gone.withColumn("opens", F.coalesce(F.col("first") > before, F.lit(True)).cast("int"))
+    spans = opened.withColumn("span", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
     return spans.groupBy("doc_id", "span").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_words").alias("n_words"),
+        F.min("start").alias("start"), F.max("end").alias("end"), (F.max("last") - F.min("first")).cast("long").alias("n_words"),
         F.array_sort(F.collect_set("kept_in")).alias("kept_in")).drop("span")
 
 

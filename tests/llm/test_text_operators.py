@@ -160,6 +160,19 @@ def test_repeated_passages_go_and_the_first_stays(spark):
     assert "two sentences" not in cleaned[2] and cleaned[2].startswith("Another start") and cleaned[2].endswith("And an own end.")
 
 
+def test_passages_inside_sentences_go(spark):
+    r = random.Random(8)
+    own = lambda n: " ".join(f"o{r.randrange(10**9)}" for _ in range(n))
+    passage = [f"p{i}" for i in range(60)]
+    wrapped = "\n".join(" ".join(passage[i : i + 7]) for i in range(0, 60, 7))
+    rows = [(1, f"{own(9)} {' '.join(passage)} {own(9)}."), (2, f"{own(5)} {wrapped} {own(12)}."), (3, " ".join([f"q{i}" for i in range(25)] * 20)), (4, "so " * 500)]
+    cleaned = dict(passage_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    left = cleaned[2].split()
+    assert cleaned[1] == rows[0][1] and sum(word.startswith("o") for word in left) == 17
+    assert sum(word in passage for word in left) < 15
+    assert 25 <= len(cleaned[3].split()) < 60 and 10 <= len(cleaned[4].split()) < 30
+
+
 def test_license_notices_are_found_with_their_spans(spark):
     text = "Some words. This work is licensed under the GNU General Public License, version 3. More words."
     rows = [(1, text), (2, "No notice at all in this one."), (3, None), (None, "Released under the MIT License.")]
