@@ -4,7 +4,9 @@ Templates and texts are compared by fingerprints: hashes of three-word runs, of
 winnowing keeps the smallest in every window.  Two texts that share ``SURE`` words in a
 row always share a fingerprint.  An inverted index of the templates' fingerprints picks
 candidate places, and a banded alignment of the template with the words around each place
-gives the matched fraction of the template and the span in the text.
+gives the matched fraction of the template and the span in the text.  Notices of different
+licenses can differ in one word, so the name and version that a template has in braces must
+stand in the span as they are.
 
 The index is as large as the templates and is sent to every task.  Null and empty texts
 have no notices.
@@ -12,6 +14,7 @@ have no notices.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -29,37 +32,65 @@ BAND = 6
 MIN_COVERAGE = 0.75
 PUNCTUATION = ".,;:!?()[]{}<>\"'*#/|-_"
 
-# Notices by which works state their license; the names are SPDX identifiers.
+GNU_NOTICE = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the {{{name}}} "
+    "as published by the Free Software Foundation, either {{version {version}}} of the License"
+)
+GNU = {"GPL": "GNU General Public License", "LGPL": "GNU Lesser General Public License", "AGPL": "GNU Affero General Public License"}
+GNU_VERSIONS = (("GPL", "2.0", "2"), ("GPL", "3.0", "3"), ("LGPL", "2.1", "2.1"), ("LGPL", "3.0", "3"), ("AGPL", "3.0", "3"))
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+# Notices by which works state their license, with what tells it apart in braces.  The names are
+# SPDX identifiers, or those of a family where a notice doesn't say which member it means.
 TEMPLATES = {
     "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0",
+        "Licensed under the {Apache License}, {Version 2.0}",
+        "Licensed under the {Apache License 2.0}",
+        "Licensed under the {Apache 2.0} License",
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
         "Unless required by applicable law or agreed to in writing, software distributed under the License is "
         "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
     ),
+    "Apache": ("Licensed under the {Apache License}",),
     "MIT": (
-        "Released under the MIT License",
-        "Licensed under the MIT License",
+        "Released under the {MIT} License",
+        "Licensed under the {MIT} License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction",
     ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License",
-    ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "ISC": (
+        "Licensed under the {ISC} License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
     ),
-    "CC-BY-4.0": (
-        "Licensed under CC BY 4.0",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    "MPL-2.0": (
+        "Licensed under the {Mozilla Public License}, {version 2.0}",
+        "This Source Code Form is subject to the terms of the {Mozilla Public License}, {v. 2.0}",
     ),
+    "BSD-2-Clause": ("Licensed under the {BSD 2-Clause} License",),
     "BSD-3-Clause": (
+        "Licensed under the {BSD 3-Clause} License",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission",
+    ),
+    "BSD": (
+        "Licensed under the {BSD} License",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
     ),
+    **{short: (f"This work is licensed under the {{{name}}}",) for short, name in GNU.items()},
+    **{f"{short}-{spdx}": (
+        f"This work is licensed under the {{{GNU[short]}}}, {{version {version}}}",
+        f"Licensed under the {{{GNU[short]} v{version}}}",
+        f"Licensed under the {{{short}v{version}}} license",
+        GNU_NOTICE.format(name=GNU[short], version=version),
+    ) for short, spdx, version in GNU_VERSIONS},
+    **{f"CC-{short}-{version}": (
+        f"Licensed under {{CC {short} {version}}}",
+        f"This work is licensed under a Creative Commons {{{name} {version}}} {reach} License",
+    ) for short, name in CREATIVE_COMMONS.items() for version, reach in (("4.0", "International"), ("3.0", "Unported"))},
 }
 
 
@@ -106,13 +137,25 @@ def align(template: list[str], text: list[str], start: int, band: int = BAND) ->
     return row[-1]
 
 
+def states(words: list[str], phrases: list[str]) -> bool:
+    """Whether all ``phrases`` stand among ``words``, unbroken and in order."""
+    text, at = f" {' '.join(words)} ", 0
+    for phrase in phrases:
+        at = text.find(f" {phrase} ", at) + 1
+        if at == 0:
+            return False
+    return True
+
+
 class Index:
     """Fingerprints of all templates with the templates and positions that have them."""
 
     def __init__(self, templates: dict[str, tuple[str, ...]]):
-        self.notices = [(name, normal_words(text)[0]) for name, texts in templates.items() for text in texts]
+        self.notices = [
+            (name, normal_words(text)[0], [" ".join(normal_words(phrase)[0]) for phrase in re.findall(r"{(.*?)}", text)])
+            for name, texts in templates.items() for text in texts]
         self.places: defaultdict[int, list[tuple[int, int]]] = defaultdict(list)
-        for number, (_, found) in enumerate(self.notices):
+        for number, (_, found, _) in enumerate(self.notices):
             runs = window_hashes(word_hashes(found), RUN)
             # Every run is indexed, so a text's own winnowing alone decides what is looked up.
             for at, value in enumerate(runs):
@@ -132,9 +175,11 @@ class Index:
                   for number, place in self.places[int(value)]}
         matches = []
         for number, start in sorted(starts):
-            name, template = self.notices[number]
+            name, template, phrases = self.notices[number]
+            if not states(found[max(0, start - BAND) : start + len(template) + BAND], phrases):
+                continue
             matched, first, last = align(template, found, start)
-            if matched >= min_coverage * len(template):
+            if matched >= min_coverage * len(template) and states(found[first : last + 1], phrases):
                 matches.append((matched, matched / len(template), first, last, name))
         out, taken = [], []
         for matched, coverage, first, last, name in sorted(matches, key=lambda m: (-m[0], -m[1], m[2], m[4])):

@@ -182,6 +182,22 @@ def test_license_notices_are_found_with_their_spans(spark):
     assert match["coverage"] == 1 and text[match["start"] : match["end"]] == match["matched"]
 
 
+def test_licenses_that_differ_in_a_word_are_told_apart():
+    index = license_scan.Index(license_scan.TEMPLATES)
+    for text, expected in {
+        "Licensed under the Apache License.": ["Apache"],
+        "Licensed under the Apache License, Version 2.0": ["Apache-2.0"],
+        "Licensed under the BSD License.": ["BSD"],
+        "Licensed under the Made-up License.": [],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This work is licensed under the GNU Lesser General Public License, version 3.": ["LGPL-3.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": ["CC-BY-SA-4.0"],
+        "Licensed under CC BY 4.0": ["CC-BY-4.0"],
+    }.items():
+        for before in ("", "Some ", "Of this work: ", "A few more words. "):
+            assert [match[0] for match in index.scan(before + text, license_scan.MIN_COVERAGE)] == expected, before + text
+
+
 def test_token_totals_follow_changes_and_replays(spark, lake_dir):
     schema = "source string, lang string, tokenizer string, change string, tokens long, tokens_before long"
     first = spark.createDataFrame([("a", "en", "t", "insert", 5, None), ("a", "en", "t", "insert", 7, None), (None, "en", "t", "insert", 1, None)], schema)
