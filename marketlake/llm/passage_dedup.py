@@ -15,6 +15,7 @@ Rows with equal ids count as one document; rows without an id are left alone.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -116,13 +117,20 @@ def repeated_spans(df: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 
 def without(text: str, spans: list[tuple[int, int]]) -> str:
-    """``text`` without its spans; lines that become blank go too."""
-    parts, at = [], 0
+    """``text`` without its spans; lines that they leave blank go too, other blank lines stay."""
+    parts, cuts, at, size = [], [], 0, 0
     for start, end in sorted(spans):
         parts.append(text[at:start])
+        size += len(parts[-1])
+        cuts.append(size)
         at = max(at, end)
-    cut = "".join([*parts, text[at:]])
-    return re.sub(r"\n[ \t]*(?=\n)", "", cut).strip()
+    lines, begin = [], 0
+    for line in "".join([*parts, text[at:]]).split("\n"):
+        cut = bisect_left(cuts, begin)
+        begin += len(line) + 1
+        if line.strip() or cut == len(cuts) or cuts[cut] >= begin:
+            lines.append(line)
+    return "\n".join(lines).strip()
 
 
 def remove_repeats(df: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

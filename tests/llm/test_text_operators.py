@@ -173,6 +173,12 @@ def test_passages_inside_sentences_go(spark):
     assert 25 <= len(cleaned[3].split()) < 60 and 10 <= len(cleaned[4].split()) < 30
 
 
+def test_paragraph_breaks_away_from_removed_passages_stay():
+    text = "One.\n\nTwo.\ngone\nThree gone.\n\nFour."
+    spans = [(text.index("gone"), text.index("gone") + 4), (text.rindex("gone"), text.rindex("gone") + 4)]
+    assert passage_dedup.without(text, spans) == "One.\n\nTwo.\nThree .\n\nFour."
+
+
 def test_license_notices_are_found_with_their_spans(spark):
     text = "Some words. This work is licensed under the GNU General Public License, version 3. More words."
     rows = [(1, text), (2, "No notice at all in this one."), (3, None), (None, "Released under the MIT License.")]
