@@ -40,7 +40,9 @@ def statistics(text: str | None) -> list[float]:
     n, chars, lines = max(1, len(found)), max(1, len(text)), text.split("\n")
     lowered = text.lower()
     letters = sum(len(word) for word in found)
-    upper = sum(a != b for a, b in zip(text, lowered)) if len(text) == len(lowered) and text != lowered else 0
+    # Lower-casing can lengthen a text, so that its characters no longer stand side by side.
+    lowered = lowered if len(lowered) == len(text) else map(str.lower, text)
+    upper = sum(a != b for a, b in zip(text, lowered)) if text != lowered else 0
     return [
         np.log1p(len(found)),
         letters / n,

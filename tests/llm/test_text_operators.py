@@ -224,6 +224,10 @@ def test_languages_and_quality_on_held_out_documents(spark, data_dir):
     assert scored.agg(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).first()[0] > 0.95
 
 
+def test_capitals_count_when_lower_case_is_longer():
+    assert quality_model.statistics("İABc")[8] == 0.75 and quality_model.statistics("XABc")[8] == 0.75
+
+
 def test_odd_and_empty_tables(spark, odd):
     model = piece_tokens.default_model()
     for df in (odd, odd.limit(0)):
