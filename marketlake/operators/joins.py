@@ -9,6 +9,8 @@ that adaptive execution picks from measured sizes).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,3 +32,10 @@ def small_side(dim: DataFrame, expansion: int = 1, limit: int = BROADCAST_BYTES_
     if estimated_bytes(dim) * expansion <= limit:
         return F.broadcast(dim)
     return dim
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys``, of which nulls equal each other; the result has ``left``'s keys."""
+    other = right.select(*[F.col(key).alias(f"_{key}") for key in keys], *[c for c in right.columns if c not in keys])
+    condition = reduce(lambda a, b: a & b, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys])
+    return left.join(other, condition, how).drop(*[f"_{key}" for key in keys])

@@ -48,16 +48,17 @@ def ingest_audit_open_interest(spark: SparkSession, root: str, as_of: str = AS_O
                          [F.avg("open_interest").alias("avg_open_interest")])
 
 
-def _bronze_both(spark: SparkSession, root: str) -> DataFrame:
-    c = stages.bronze_candles(spark, root).select("source", *SERIES, "ts", "fetched_at").withColumn("data_type", F.lit("ohlcv"))
-    o = stages.bronze_open_interest(spark, root).select("source", *SERIES, "ts", "fetched_at").withColumn(
+def _bronze_both(spark: SparkSession, root: str, lake_dir: str | None = None) -> DataFrame:
+    c = stages.bronze_candles(spark, root, lake_dir).select("source", *SERIES, "ts", "fetched_at").withColumn("data_type", F.lit("ohlcv"))
+    o = stages.bronze_open_interest(spark, root, lake_dir).select("source", *SERIES, "ts", "fetched_at").withColumn(
         "data_type", F.lit("open_interest"))
     return c.unionByName(o)
 
 
-def freshness_audit(spark: SparkSession, root: str, as_of: str = AS_OF, lookback_minutes: int = 60) -> DataFrame:
+def freshness_audit(spark: SparkSession, root: str, as_of: str = AS_OF, lookback_minutes: int = 60,
+                    lake_dir: str | None = None) -> DataFrame:
     """Per data type and timeframe: series, stale and outdated counts, worst freshness in minutes."""
-    per_series = _bronze_both(spark, root).groupBy("data_type", *SERIES).agg(
+    per_series = _bronze_both(spark, root, lake_dir).groupBy("data_type", *SERIES).agg(
         F.max("ts").alias("latest"), F.max("fetched_at").alias("last_load")
     )
     now = F.unix_seconds(_utc(as_of))
@@ -70,11 +71,12 @@ def freshness_audit(spark: SparkSession, root: str, as_of: str = AS_OF, lookback
     )
 
 
-def daily_coverage(spark: SparkSession, root: str, start_date: str = "2024-01-01", end_date: str = "2024-03-31") -> DataFrame:
+def daily_coverage(spark: SparkSession, root: str, start_date: str = "2024-01-01", end_date: str = "2024-03-31",
+                   lake_dir: str | None = None) -> DataFrame:
     """Per expected series: share of days in range with bronze rows (any source); low under 90%."""
     a, b = F.lit(start_date).cast("date"), F.lit(end_date).cast("date")
     days = (
-        _bronze_both(spark, root).withColumn("day", F.to_date("ts")).filter(F.col("day").between(a, b))
+        _bronze_both(spark, root, lake_dir).withColumn("day", F.to_date("ts")).filter(F.col("day").between(a, b))
         .groupBy("data_type", *SERIES).agg(F.count_distinct("day").alias("days_found"))
     )
     expected_days = (dt.date.fromisoformat(end_date) - dt.date.fromisoformat(start_date)).days + 1
@@ -87,9 +89,9 @@ def daily_coverage(spark: SparkSession, root: str, start_date: str = "2024-01-01
     )
 
 
-def bronze_inventory(spark: SparkSession, root: str) -> DataFrame:
+def bronze_inventory(spark: SparkSession, root: str, lake_dir: str | None = None) -> DataFrame:
     """Bronze days and rows per source, data type, asset, exchange, market type and timeframe."""
-    rows = _bronze_both(spark, root).withColumn("day", F.to_date("ts"))
+    rows = _bronze_both(spark, root, lake_dir).withColumn("day", F.to_date("ts"))
     return rows.groupBy("source", "data_type", "canonical", "exchange", "market_type", "timeframe").agg(
         F.count_distinct("day").alias("days"), F.count("*").alias("rows"),
         F.min("day").alias("first_day"), F.max("day").alias("last_day"),

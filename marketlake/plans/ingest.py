@@ -8,7 +8,9 @@ from storage, so downstream work starts from committed files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,13 +68,37 @@ def rejected_points(points: DataFrame, data_type: str) -> DataFrame:
     )
 
 
-def _load_bronze(spark, root, lake_dir, job, data_type, responses, to_points, deduplicate, bad, columns):
-    return _load_bronze_with_points(spark, root, lake_dir, job, data_type, responses, to_points, deduplicate, bad, columns)[0]
+def _unread(landed: DataFrame, ledger: str) -> tuple[DataFrame, list[str]]:
+    """Landed rows of files that the ledger doesn't list, and those files.
 
+    A landed file never changes once it is written, so its path is enough.
+    """
+    # Spark lists local files with an empty host, but leaves it out of a row's own path.
+    spark, files = landed.sparkSession, [path.replace(":///", ":/", 1) for path in landed.inputFiles()]
+    if not lake.table_exists(spark, ledger):
+        return landed, files
+    read = {row["path"] for row in spark.read.schema("path string").parquet(ledger).toLocalIterator()}
+    new = [path for path in files if path not in read]
+    return landed.filter(F.col("_metadata.file_path").isin(new)), new
 
-def _load_bronze_with_points(spark, root, lake_dir, job, data_type, responses, to_points, deduplicate, bad, columns):
-    """Stage the parsed points, merge their bronze rows, and return (table, points)."""
+
+def _load_bronze(spark, root, lake_dir, job, data_type, landed, to_points, deduplicate, bad, columns):
+    """Load landed files that weren't loaded before, and return the bronze table."""
     base = _lake(spark, lake_dir, job)
+    ledger = f"{base}/loaded/{data_type}"
+    unread, files = _unread(landed, ledger)
+    responses = instruments.fill_response_settlement(unread, stages.listings(spark, root))
+    if not files:
+        rows = deduplicate(to_points(responses)).select(*columns, "fetched_at", "symbol", "day")
+        return stored_bronze(rows, base, data_type)
+    table, _ = _merge_points(spark, responses, base, job, data_type, to_points, deduplicate, bad, columns)
+    # Written last, so that a load that stopped halfway is repeated.
+    spark.createDataFrame([(path,) for path in files], "path string").coalesce(1).write.mode("append").parquet(ledger)
+    return table
+
+
+def _merge_points(spark, responses, base, job, data_type, to_points, deduplicate, bad, columns):
+    """Stage the parsed points, merge their bronze rows, and return (table, points)."""
     points = _stage_points(spark, to_points(responses), f"{run_folder(spark, job + '-points')}")
     table = merge_bronze(spark, deduplicate(points).select(*columns, "fetched_at", "symbol", "day"), base, data_type, bad)
     rejects = rejected_responses(responses, data_type).unionByName(rejected_points(points, data_type))
@@ -80,13 +106,27 @@ def _load_bronze_with_points(spark, root, lake_dir, job, data_type, responses, t
     return table, points
 
 
+def stored_bronze(rows: DataFrame, base: str, data_type: str) -> DataFrame:
+    """Accepted rows of a stored bronze table with the columns of ``rows``."""
+    schema = T.StructType([*rows.schema, T.StructField("accepted", T.BooleanType())])
+    return rows.sparkSession.read.schema(schema).parquet(f"{base}/bronze/{data_type}").filter("accepted").drop("accepted")
+
+
+CHANGE_SCHEMA = "timeframe string, day date"
+
+
 def merge_bronze(spark: SparkSession, rows: DataFrame, base: str, data_type: str, bad: Column) -> DataFrame:
     """Merge de-duplicated rows into a bronze table and return the rows of its accepted days.
 
     Rows of refused days are stored too, marked in ``accepted``, and each touched day is
     judged anew over all its rows.  A later correction thus brings back the whole day, a
-    later bad bar takes the whole day out, and loads in steps equal one load.
+    later bad bar takes the whole day out, and loads in steps equal one load.  The days of an
+    existing table are listed as changed before they are rewritten, for silver to follow.
     """
+    def announce(partitions: list[Row]) -> None:
+        days = {(partition["timeframe"], partition["day"]) for partition in partitions}
+        spark.createDataFrame(list(days), CHANGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/changes/{data_type}")
+
     table = lake.merge_into(
         spark,
         rows.withColumn("accepted", F.lit(None).cast("boolean")),
@@ -97,21 +137,22 @@ def merge_bronze(spark: SparkSession, rows: DataFrame, base: str, data_type: str
         sort_cols=BRONZE_SORT,
         unique_batch=True,
         finish=lambda merged: bronze_ops.with_verdict(merged, bad),
+        announce=announce,
     )
     return table.filter("accepted").drop("accepted")
 
 
 def load_bronze_candles(spark: SparkSession, root: str, lake_dir: str | None = None) -> DataFrame:
-    """The stored bronze candle table after loading every landed response."""
+    """The stored bronze candle table after loading every landed file that is new to it."""
     return _load_bronze(
-        spark, root, lake_dir, "bronze_candle_load", "ohlcv", stages.candle_responses(spark, root),
+        spark, root, lake_dir, "bronze_candle_load", "ohlcv", tables.candle_responses(spark, root),
         payloads.candle_points, bronze_ops.deduplicated_candles, bronze_ops.candle_bad_bar(), BRONZE_CANDLE_COLUMNS,
     )
 
 
 def load_bronze_open_interest(spark: SparkSession, root: str, lake_dir: str | None = None) -> DataFrame:
     return _load_bronze(
-        spark, root, lake_dir, "bronze_open_interest_load", "open_interest", stages.oi_responses(spark, root),
+        spark, root, lake_dir, "bronze_open_interest_load", "open_interest", tables.oi_responses(spark, root),
         payloads.oi_points, bronze_ops.deduplicated_open_interest, bronze_ops.oi_bad_point(), BRONZE_OI_COLUMNS,
     )
 
@@ -248,21 +289,54 @@ def _series_marks(table: DataFrame) -> DataFrame:
     )
 
 
-def merge_silver_candles(spark: SparkSession, bronze_rows: DataFrame, base: str) -> DataFrame:
-    """Build the silver table under ``base`` from all accepted bronze rows and return it.
+def _merge_silver(bronze_rows: DataFrame, base: str, data_type: str, valid: Column, errors: Column,
+                  to_silver: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Bring the silver table under ``base`` up to date with accepted bronze rows and return it.
 
-    Bronze holds every source's rows, so a bar whose day was refused since the last run
-    leaves silver, or gives way to another source's bar.  Rows failing the record rules go to rejects with their errors; marks per
-    series are rewritten after the merge commits.
+    The first merge builds the table.  Later ones rebuild only the days that bronze lists as
+    changed, from all their rows: a bar whose day was refused since then leaves silver, or gives
+    way to another source's bar.  Rows failing the record rules go to rejects with their
+    errors; marks per series are rewritten after the merge commits.
     """
-    rejects = bronze_rows.filter(~silver.candle_record_valid()).withColumn("errors", silver.candle_record_errors())
-    lake.overwrite_table(rejects, f"{base}/rejects/silver_ohlcv")
-    rows = silver.silver_candles(bronze_rows).withColumn("day", F.to_date("ts"))
-    table = lake.replace_table(rows, f"{base}/silver/ohlcv", SILVER_PARTITIONS, ["exchange", "canonical", "ts"])
-    lake.overwrite_table(_series_marks(table), f"{base}/marks/silver_ohlcv")
+    spark = bronze_rows.sparkSession
+    path, marks, feed = f"{base}/silver/{data_type}", f"{base}/marks/silver_{data_type}", f"{base}/changes/{data_type}"
+    rejects_path = f"{base}/rejects/silver_{data_type}"
+    sort = ["exchange", "canonical", "ts"]
+    shaped = lambda rows: to_silver(rows).withColumn("day", F.to_date("ts"))
+    refused = lambda rows: rows.filter(~valid).withColumn("errors", errors)
+    announced = lake.table_exists(spark, feed)
+    # Marks exist once a merge is complete; a first one that stopped halfway starts again.
+    if not lake.table_exists(spark, marks):
+        lake.overwrite_table(refused(bronze_rows), rejects_path)
+        table = lake.replace_table(shaped(bronze_rows), path, SILVER_PARTITIONS, sort)
+    else:
+        schema = shaped(bronze_rows).schema
+        days = spark.read.schema(CHANGE_SCHEMA).parquet(feed).distinct().collect() if announced else []
+        table = spark.read.schema(schema).parquet(path)
+        if not days:
+            return table
+        changed = lake.within(bronze_rows, days, SILVER_PARTITIONS)
+        lake.replace_partitions(shaped(changed), path, SILVER_PARTITIONS, sort, days)
+        lake.delete_and_add(rejects_path, refused(changed), days, SILVER_PARTITIONS)
+        table = spark.read.schema(schema).parquet(path)
+    lake.overwrite_table(_series_marks(table), marks)
+    if announced:
+        lake.overwrite_table(spark.createDataFrame([], CHANGE_SCHEMA), feed)
     return table
 
 
+def merge_silver_candles(spark: SparkSession, bronze_rows: DataFrame, base: str) -> DataFrame:
+    """The silver candle table under ``base``, up to date with bronze."""
+    return _merge_silver(
+        bronze_rows, base, "ohlcv", silver.candle_record_valid(), silver.candle_record_errors(), silver.silver_candles)
+
+
+def merge_silver_open_interest(spark: SparkSession, bronze_rows: DataFrame, base: str) -> DataFrame:
+    """The silver open-interest table under ``base``, up to date with bronze."""
+    return _merge_silver(
+        bronze_rows, base, "open_interest", silver.oi_record_valid(), silver.oi_record_errors(), silver.silver_open_interest)
+
+
 def silver_candle_merge(spark: SparkSession, root: str, lake_dir: str | None = None) -> DataFrame:
     """The keyed silver candle table: one validated bar per series and time.
 
@@ -275,15 +349,6 @@ def silver_candle_merge(spark: SparkSession, root: str, lake_dir: str | None = N
     return merge_silver_candles(spark, bronze_rows, base).select(*SILVER_CANDLE_COLUMNS)
 
 
-def merge_silver_open_interest(spark: SparkSession, bronze_rows: DataFrame, base: str) -> DataFrame:
-    rejects = bronze_rows.filter(~silver.oi_record_valid()).withColumn("errors", silver.oi_record_errors())
-    lake.overwrite_table(rejects, f"{base}/rejects/silver_open_interest")
-    rows = silver.silver_open_interest(bronze_rows).withColumn("day", F.to_date("ts"))
-    table = lake.replace_table(rows, f"{base}/silver/open_interest", SILVER_PARTITIONS, ["exchange", "canonical", "ts"])
-    lake.overwrite_table(_series_marks(table), f"{base}/marks/silver_open_interest")
-    return table
-
-
 def silver_open_interest_merge(spark: SparkSession, root: str, lake_dir: str | None = None) -> DataFrame:
     """The keyed silver open-interest table: one validated value per series and time."""
     base = _lake(spark, lake_dir, "silver_open_interest_merge")
@@ -355,13 +420,13 @@ def transform_and_store(spark: SparkSession, root: str, lake_dir: str | None = N
     stored table.  Each count is at most the one before it.
     """
     base = _lake(spark, lake_dir, "transform_and_store")
-    candle_bronze, candle_points = _load_bronze_with_points(
-        spark, root, base, "transform_and_store", "ohlcv", stages.candle_responses(spark, root),
+    candle_bronze, candle_points = _merge_points(
+        spark, stages.candle_responses(spark, root), base, "transform_and_store", "ohlcv",
         payloads.candle_points, bronze_ops.deduplicated_candles, bronze_ops.candle_bad_bar(), BRONZE_CANDLE_COLUMNS,
     )
     candle_silver = merge_silver_candles(spark, candle_bronze, base)
-    oi_bronze, oi_points = _load_bronze_with_points(
-        spark, root, base, "transform_and_store", "open_interest", stages.oi_responses(spark, root),
+    oi_bronze, oi_points = _merge_points(
+        spark, stages.oi_responses(spark, root), base, "transform_and_store", "open_interest",
         payloads.oi_points, bronze_ops.deduplicated_open_interest, bronze_ops.oi_bad_point(), BRONZE_OI_COLUMNS,
     )
     oi_silver = merge_silver_open_interest(spark, oi_bronze, base)

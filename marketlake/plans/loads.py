@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import bronze as bronze_ops
 from marketlake.operators import payloads
+from marketlake.operators.joins import null_safe_join
 from marketlake.plans import ingest, stages
 from marketlake.session import run_folder
 from marketlake.sinks import lake
@@ -160,6 +161,38 @@ def _chunk_points(points: DataFrame, chunks: DataFrame) -> DataFrame:
     return joined.filter((F.col("ts") >= F.col("chunk_start")) & (F.col("ts") < F.col("chunk_end")))
 
 
+def completed_chunk_audit(spark: SparkSession, root: str, lake_dir: str | None = None) -> DataFrame:
+    """Every chunk logged as completed against the rows stored in its time range.
+
+    ``logged_rows`` are those of the latest completed attempt.  Stored rows are counted from
+    totals per day; only the days that a chunk covers in part are counted row by row.  Chunks
+    may overlap, and a row counts in each chunk that holds it.
+    """
+    done = tables.load_log(spark, root).filter("status = 'completed' and data_type in ('ohlcv', 'open_interest')")
+    logged = done.groupBy(*CHUNK).agg(
+        F.coalesce(F.max_by("rows_written", F.struct("updated_at", "log_id")), F.lit(0)).alias("logged_rows"))
+    series = ["data_type", "source", "exchange", "canonical", "market_type", "settlement_currency", "timeframe"]
+    stored = (
+        stages.bronze_candles(spark, root, lake_dir).withColumn("data_type", F.lit("ohlcv")).select(*series, "ts").unionByName(
+            stages.bronze_open_interest(spark, root, lake_dir).withColumn("data_type", F.lit("open_interest")).select(*series, "ts"))
+        .withColumn("day", F.to_date("ts")))
+    last_day = F.to_date(F.col("chunk_end") - F.expr("INTERVAL 1 MICROSECOND"))
+    days = logged.filter("chunk_start < chunk_end").select(*CHUNK, F.explode(F.sequence(F.to_date("chunk_start"), last_day)).alias("day"))
+    begins, ends = F.col("day").cast("timestamp"), F.date_add("day", 1).cast("timestamp")
+    days = days.withColumn("whole", (F.col("chunk_start") <= begins) & (F.col("chunk_end") >= ends))
+    totals = stored.groupBy(*series, "day").agg(F.count("*").alias("n"))
+    # A settlement can be null on both sides.
+    whole = null_safe_join(days.filter("whole"), totals, [*series, "day"]).select(*CHUNK, "n")
+    inside = (F.col("ts") >= F.col("chunk_start")) & (F.col("ts") < F.col("chunk_end"))
+    edges = null_safe_join(days.filter("not whole"), stored, [*series, "day"]).filter(inside).select(
+        *CHUNK, F.lit(1).cast("long").alias("n"))
+    counted = whole.unionByName(edges).groupBy(*CHUNK).agg(F.sum("n").alias("n"))
+    missing = F.greatest(F.col("logged_rows") - F.col("stored_rows"), F.lit(0))
+    return null_safe_join(logged, counted, CHUNK, "left").select(
+        *CHUNK, "logged_rows", F.coalesce("n", F.lit(0)).alias("stored_rows")).withColumn(
+        "missing_rows", missing).withColumn("reload", F.col("missing_rows") > 0)
+
+
 def resumable_backfill(spark: SparkSession, root: str, lake_dir: str | None = None, run_id: str | None = None) -> DataFrame:
     """Load every chunk not yet completed into daily bronze and log one attempt per chunk.
 

@@ -331,8 +331,11 @@ def validate_candles(spark: SparkSession, root: str, allow_zero_volume: bool = F
 
 
 def validate_open_interest(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
-    """Every parsed OI point against the record rules, settlement checks included."""
-    return validate.validate_oi_points(stages.oi_points(spark, root), strict)
+    """Every parsed OI point against the record rules, settlement checks included.
+
+    Bybit points without an amount are no open-interest points and give no row.
+    """
+    return validate.validate_oi_points(stages.oi_points(spark, root).filter((F.col("source") != "unified") | _has_venue_amount()), strict)
 
 
 def validate_trades(spark: SparkSession, root: str, allow_zero_quantity: bool = False) -> DataFrame:

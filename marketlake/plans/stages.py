@@ -40,12 +40,23 @@ def deduplicated_candles(spark: SparkSession, root: str) -> DataFrame:
     return bronze.deduplicated_candles(candle_points(spark, root))
 
 
-def bronze_candles(spark: SparkSession, root: str) -> DataFrame:
-    return bronze.bronze_candles(candle_points(spark, root))
+def _accepted(derived: DataFrame, path: str) -> DataFrame:
+    """Accepted rows of the bronze table at ``path``, which keeps no payload positions."""
+    columns = [field for field in derived.schema if field.name != "pos"]
+    schema = T.StructType([*columns, T.StructField("accepted", T.BooleanType())])
+    return derived.sparkSession.read.schema(schema).parquet(path).filter("accepted").drop("accepted")
 
 
-def bronze_open_interest(spark: SparkSession, root: str) -> DataFrame:
-    return bronze.bronze_open_interest(oi_points(spark, root))
+def bronze_candles(spark: SparkSession, root: str, lake_dir: str | None = None) -> DataFrame:
+    """Bronze candles as stored in a lake folder, or derived from the landed responses."""
+    derived = bronze.bronze_candles(candle_points(spark, root))
+    return derived if lake_dir is None else _accepted(derived, f"{lake_dir.rstrip('/')}/bronze/ohlcv")
+
+
+def bronze_open_interest(spark: SparkSession, root: str, lake_dir: str | None = None) -> DataFrame:
+    """Bronze open interest as stored in a lake folder, or derived from the landed responses."""
+    derived = bronze.bronze_open_interest(oi_points(spark, root))
+    return derived if lake_dir is None else _accepted(derived, f"{lake_dir.rstrip('/')}/bronze/open_interest")
 
 
 def _stored(derived: DataFrame, path: str) -> DataFrame:

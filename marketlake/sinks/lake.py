@@ -2,8 +2,8 @@
 
 Plain Parquet has no MERGE, so a keyed write is:
 
-1. read only the partitions the batch touches (a semi-join on the partition
-   columns, which Spark prunes);
+1. read only the partitions the batch touches, whose values become literal filters
+   that the scan prunes by;
 2. union them with the batch and keep one row per key by a stated order;
 3. stage the result in a folder of this run (a table cannot be overwritten
    while it is being read), then
@@ -18,13 +18,18 @@ This is a single-writer protocol.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlake.session import run_folder
 
+CLEARING_JOBS = 16
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -44,6 +49,21 @@ def _remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that writes rows and reads them back; the files go when the block ends."""
+    folders = []
+
+    def staged(rows: DataFrame) -> DataFrame:
+        folders.append(f"{run_folder(spark, 'stage')}-{uuid.uuid4().hex[:6]}")
+        rows.write.parquet(folders[-1])
+        return spark.read.schema(rows.schema).parquet(folders[-1])
+
+    yield staged
+    for folder in folders:
+        _remove_own(spark, folder)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], sort_cols: list[str] | None = None) -> None:
     """Overwrite the partitions present in ``df``; others stay as they are.
 
@@ -85,6 +105,7 @@ def merge_into(
     sort_cols: list[str] | None = None,
     unique_batch: bool = False,
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    announce: Callable[[list[Row]], None] = lambda partitions: None,
 ) -> DataFrame:
     """Merge ``batch`` into the table at ``path`` by key and return the table.
 
@@ -95,20 +116,22 @@ def merge_into(
     ``unique_batch`` states that the batch holds one row per key already, which
     saves the key aggregation when the table is new.  ``finish`` recomputes columns
     that depend on all rows of a partition; it sees stored and new rows together.
+    ``announce`` is given the partitions of an existing table before they are rewritten.
     """
     schema = batch.schema
-    rows = batch.withColumn("_order", order)
     if not table_exists(spark, path):
+        rows = batch.withColumn("_order", order)
         merged = rows if unique_batch else keep_one_per_key(rows, key_cols, F.col("_order"), latest=latest)
         write_partitioned(finish(merged.drop("_order")), path, partition_cols, sort_cols)
         return spark.read.schema(schema).parquet(path)
-    stage = f"{run_folder(spark, 'stage')}-{uuid.uuid4().hex[:6]}"
-    stored = read_touched(spark, path, schema, batch, partition_cols).withColumn("_order", order)
-    merged = keep_one_per_key(stored.unionByName(rows), key_cols, F.col("_order"), latest=latest).drop("_order")
-    merged = finish(merged)
-    merged.write.mode("overwrite").parquet(stage)
-    write_partitioned(spark.read.parquet(stage), path, partition_cols, sort_cols)
-    _remove_own(spark, stage)
+    with staging(spark) as staged:
+        rows = staged(batch)
+        touched = partition_values(rows, partition_cols)
+        announce(touched)
+        stored = read_partitions(spark, path, schema, touched, partition_cols)
+        ordered = stored.unionByName(rows).withColumn("_order", order)
+        merged = keep_one_per_key(ordered, key_cols, F.col("_order"), latest=latest).drop("_order")
+        write_partitioned(staged(finish(merged)), path, partition_cols, sort_cols)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -120,11 +143,73 @@ def same_values(left: DataFrame, right: DataFrame, columns: list[str]) -> Column
     return condition
 
 
-def read_touched(spark: SparkSession, path: str, schema, batch: DataFrame, partition_cols: list[str]) -> DataFrame:
-    """Stored rows of the partitions that ``batch`` holds rows for."""
-    touched = batch.select(*partition_cols).distinct()
-    stored = spark.read.schema(schema).parquet(path)
-    return stored.join(touched, same_values(stored, touched, partition_cols), "left_semi")
+def partition_values(rows: DataFrame, partition_cols: list[str]) -> list[Row]:
+    """The partitions that ``rows`` lie in; there are as many as a batch has days of a table."""
+    return rows.select(*partition_cols).distinct().collect()
+
+
+def within(rows: DataFrame, partitions: list[Row], partition_cols: list[str]) -> DataFrame:
+    """``rows`` of the given partitions, null values included.
+
+    The literal filters prune a scan's partitions; the join settles combinations of values.
+    """
+    condition = F.lit(True)
+    for column in partition_cols:
+        values = {partition[column] for partition in partitions}
+        known = F.col(column).isin([value for value in values if value is not None])
+        condition = condition & ((known | F.col(column).isNull()) if None in values else known)
+    schema = T.StructType([rows.schema[column] for column in partition_cols])
+    touched = rows.sparkSession.createDataFrame([tuple(p[c] for c in partition_cols) for p in partitions], schema)
+    pruned = rows.filter(condition)
+    return pruned.join(F.broadcast(touched), same_values(pruned, touched, partition_cols), "left_semi")
+
+
+def read_partitions(spark: SparkSession, path: str, schema: T.StructType, partitions: list[Row], partition_cols: list[str]) -> DataFrame:
+    """Stored rows of the given partitions."""
+    return within(spark.read.schema(schema).parquet(path), partitions, partition_cols)
+
+
+def replace_partitions(rows: DataFrame, path: str, partition_cols: list[str], sort_cols: list[str], partitions: list[Row]) -> None:
+    """Make ``rows`` the whole content of the given partitions; other files stay as they are.
+
+    A partition that has no rows any more is overwritten with an empty file.
+    """
+    spark, schema = rows.sparkSession, rows.schema
+    values = lambda found: {tuple(row[c] for c in partition_cols) for row in partition_values(found, partition_cols)}
+    with staging(spark) as staged:
+        new = staged(rows)
+        filled = values(new)
+        before = values(read_partitions(spark, path, schema, partitions, partition_cols)) if table_exists(spark, path) else set()
+        if filled:
+            write_partitioned(new, path, partition_cols, sort_cols)
+        names = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        nothing = new.drop(*partition_cols).filter(F.lit(False))
+
+        def clear(partition: tuple) -> None:
+            folder = "/".join(names.getPartitionPathString(c, None if v is None else str(v)) for c, v in zip(partition_cols, partition))
+            nothing.write.mode("overwrite").parquet(f"{path}/{folder}")
+
+        # Each is a job of one short task, so several run at once.
+        with ThreadPoolExecutor(CLEARING_JOBS) as pool:
+            list(pool.map(clear, before - filled))
+
+
+def delete_rows(spark: SparkSession, path: str, schema: T.StructType, condition: Column, partition_cols: list[str], sort_cols: list[str]) -> None:
+    """Delete the rows that meet ``condition``, rewriting only the partitions that hold some."""
+    condition = F.coalesce(condition, F.lit(False))
+    touched = partition_values(spark.read.schema(schema).parquet(path).filter(condition), partition_cols)
+    if touched:
+        kept = read_partitions(spark, path, schema, touched, partition_cols).filter(~condition)
+        replace_partitions(kept, path, partition_cols, sort_cols, touched)
+
+
+def delete_and_add(path: str, rows: DataFrame, partitions: list[Row], partition_cols: list[str]) -> None:
+    """Replace what a small unpartitioned table has of the given days by ``rows``."""
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    gone = within(stored, partitions, partition_cols).select(*partition_cols).distinct()
+    kept = stored.join(gone, same_values(stored, gone, partition_cols), "left_anti")
+    with staging(rows.sparkSession) as staged:
+        overwrite_table(staged(kept.unionByName(rows)), path)
 
 
 def append_new_keys(
@@ -139,20 +224,14 @@ def append_new_keys(
     Keys must determine the partition, so only touched partitions are read.
     """
     schema = batch.schema
-    new = batch
-    if table_exists(spark, path):
-        stored_keys = read_touched(spark, path, schema, batch, partition_cols).select(*key_cols)
-        new = batch.join(stored_keys, same_values(batch, stored_keys, key_cols), "left_anti")
-    stage = f"{run_folder(spark, 'stage')}-{uuid.uuid4().hex[:6]}"
-    new.write.mode("overwrite").parquet(stage)
-    (
-        spark.read.parquet(stage)
-        .hint("rebalance", *partition_cols)
-        .write.mode("append")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
-    _remove_own(spark, stage)
+    with staging(spark) as staged:
+        new = staged(batch)
+        if table_exists(spark, path):
+            touched = partition_values(new, partition_cols)
+            stored_keys = read_partitions(spark, path, schema, touched, partition_cols).select(*key_cols)
+            # Staged again, since a table can't take rows while it is being read.
+            new = staged(new.join(stored_keys, same_values(new, stored_keys, key_cols), "left_anti"))
+        new.hint("rebalance", *partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -12,15 +12,16 @@ same job again later and it resumes from the checkpoint.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.timeframes import SECONDS, timeframe_label
+from marketlake.functions.timeframes import SECONDS
 from marketlake.operators import bronze as bronze_ops
 from marketlake.operators import instruments, payloads, trades
 from marketlake.operators.bronze import SERIES
-from marketlake.operators.joins import small_side
+from marketlake.operators.joins import null_safe_join, small_side
 from marketlake.plans import ingest, stages
 from marketlake.plans.audits import newest_marks
 from marketlake.plans.reads import rollup_bars
@@ -89,81 +90,55 @@ def stream_trades_to_candles(spark: SparkSession, root: str, lake_dir: str | Non
                              files_per_batch: int | None = None) -> DataFrame:
     """One-minute candles from the trade stream, each appended once when its window closes.
 
-    Ticks are validated as in trade ingest and replays dropped by
-    (exchange, symbol, trade_id) within the watermark.  Spark's windowed
-    aggregate keeps open windows in its state store and hands each batch the
-    windows it changed; they are upserted into a staging table.  A window is
-    closed once it ends ``watermark_minutes`` of event time behind the newest
-    bucket seen, and closed windows are appended to the candle table exactly
-    once.  Windows still open when the landed input is consumed are part of the
-    returned candles but not of the table: trades that land later complete them.
-    Trades behind the watermark are left out; read in one batch, none are.
-    Each batch reads back only the staging days that can still close.
+    Ticks are validated as in trade ingest and replays dropped by (exchange, symbol,
+    trade_id).  A trade is late if it lies more than ``watermark_minutes`` of event time
+    behind the newest trade of earlier batches, and late trades are left out; read in one
+    batch, none are.  A window that ends that far behind the newest trade is closed and
+    appended to the candle table.  Trades of open windows are carried to the next batch, or the
+    next run, and are part of the returned candles, but not of the table.
+
+    The carried trades cover minutes, so a batch costs the same however long the stream ran.
+    Spark's own watermark would judge a window by the batch before the last, and never a
+    trade inside it.
     """
     base = _base(spark, lake_dir, "stream_trades_to_candles")
     step = SECONDS[timeframe]
-    delay = watermark_minutes * 60
-    ticks = trades.parsed_ticks(stream_table(spark, root, "trade_ticks", files_per_batch)).filter(F.size("errors") == 0)
-    shaped = ticks.select(
-        "exchange", "symbol", "trade_id", F.timestamp_millis("ms").alias("ts"),
-        F.col("price_dec").alias("price"), "quantity",
-    )
-    deduped = shaped.withWatermark("ts", f"{watermark_minutes} minutes").dropDuplicatesWithinWatermark(trades.TRADE_KEY)
-    candles = deduped.groupBy("exchange", "symbol", F.window("ts", f"{step} seconds").alias("w")).agg(
-        F.min_by("price", F.struct("ts", "trade_id")).alias("open"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.max_by("price", F.struct("ts", "trade_id")).alias("close"),
-        F.sum("quantity").cast("decimal(30,8)").alias("volume"),
-        F.count("*").alias("trades"),
-    ).select("exchange", "symbol", F.col("w.start").alias("bucket"), "open", "high", "low", "close", "volume", "trades")
-    open_path, path, newest_path = f"{base}/candles_open", f"{base}/candles_{timeframe}", f"{base}/state/newest_bucket"
+    delay_ms = watermark_minutes * 60_000
+    path, state_path = f"{base}/candles_{timeframe}", f"{base}/state/open_trades"
+    columns = [*trades.TRADE_KEY, "ts", "price", "quantity", "quote_amount"]
+    clean = trades.clean_trades(tables.trade_ticks(spark, root)).select(*columns)
 
-    def previous_newest(session: SparkSession):
-        if not lake.table_exists(session, newest_path):
-            return None
-        return session.read.parquet(newest_path).first()[0]
+    def carried(session: SparkSession) -> tuple[int | None, DataFrame]:
+        """The newest trade time seen and the trades of windows that were open then."""
+        if not lake.table_exists(session, state_path):
+            return None, session.createDataFrame([], clean.schema)
+        state = session.read.parquet(state_path).first()
+        return state["newest"], session.read.schema(clean.schema).parquet(state["trades"])
 
-    def close(session: SparkSession, since_seconds, upto_seconds=None) -> None:
-        """Append staged windows ending at or before ``upto_seconds`` (all when None)."""
-        if not lake.table_exists(session, open_path):
-            return
-        staged = session.read.parquet(open_path)
-        if since_seconds is not None:
-            staged = staged.filter(F.col("day") >= F.to_date(F.timestamp_seconds(F.lit(since_seconds - step))))
-        if upto_seconds is not None:
-            staged = staged.filter(F.unix_seconds("bucket") + step <= upto_seconds)
-        lake.append_new_keys(session, staged.select(*CANDLE_COLUMNS, "day"), path, CANDLE_KEY, ["day"])
+    def candles(rows: DataFrame) -> DataFrame:
+        return trades.trade_candles(rows, step).select(*CANDLE_COLUMNS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        prev = previous_newest(session)
-        rows = batch.withColumn("day", F.to_date("bucket")).withColumn("batch_id", F.lit(batch_id))
-        if prev is not None:
-            # With chained stateful operators Spark judges lateness by the watermark of
-            # the batch before; a window that closed before this batch takes no trades.
-            rows = rows.filter(F.unix_seconds("bucket") + step > prev - delay)
-        lake.merge_into(session, rows, open_path, CANDLE_KEY, ["day"], F.col("batch_id"))
-        newest = batch.agg(F.max(F.unix_seconds("bucket"))).first()[0]
-        seen = [v for v in (prev, newest) if v is not None]
-        if not seen:
-            return
-        frontier = max(seen)
-        prev_close = None if prev is None else prev - delay
-        close(session, prev_close, frontier - delay)
-        session.createDataFrame([(int(frontier),)], "newest long").write.mode("overwrite").parquet(newest_path)
-
-    query = (
-        candles.writeStream.outputMode("update").foreachBatch(handle)
-        .option("checkpointLocation", f"{base}/checkpoints/trades_to_candles").trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    last = previous_newest(spark)
-    if last is None:
-        return spark.createDataFrame([], candles.schema)
-    still_open = spark.read.parquet(open_path).filter(
-        (F.col("day") >= F.to_date(F.timestamp_seconds(F.lit(last - delay - step))))
-        & (F.unix_seconds("bucket") + step > last - delay)).select(*CANDLE_COLUMNS)
+        newest, held = carried(session)
+        with lake.staging(session) as staged:
+            landed = staged(trades.clean_trades(batch).select(*columns))
+            latest = landed.agg(F.max(F.unix_millis("ts"))).first()[0]
+            if latest is None:
+                return
+            on_time = landed if newest is None else landed.filter(F.unix_millis("ts") >= newest - delay_ms)
+            rows = staged(held.unionByName(on_time).dropDuplicates(trades.TRADE_KEY))
+            newest = max(latest, latest if newest is None else newest)
+            window_end = (F.floor(F.unix_millis("ts") / (step * 1000)) + 1) * (step * 1000)
+            closed = window_end <= newest - delay_ms
+            lake.append_new_keys(session, candles(rows.filter(closed)).withColumn("day", F.to_date("bucket")), path, CANDLE_KEY, ["day"])
+            # One small file names the newest time and its trades together, so a batch that is repeated finds both.
+            folder = f"{base}/open_trades/{batch_id}-{uuid.uuid4().hex[:8]}"
+            rows.filter(~closed).write.parquet(folder)
+            session.createDataFrame([(newest, folder)], "newest long, trades string").coalesce(1).write.mode("overwrite").parquet(state_path)
+
+    _run(stream_table(spark, root, "trade_ticks", files_per_batch), handle, f"{base}/checkpoints/trades_to_candles")
+    still_open = candles(carried(spark)[1])
     if not lake.table_exists(spark, path):
         return still_open
     return spark.read.schema(still_open.schema).parquet(path).select(*CANDLE_COLUMNS).unionByName(still_open)
@@ -277,66 +252,76 @@ def _utc(text: str):
     return F.lit(dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)).cast("timestamp")
 
 
-def stream_incremental_open_interest(spark: SparkSession, root: str, lake_dir: str | None = None,
-                                     as_of: str = AS_OF) -> DataFrame:
-    """Incremental open-interest ingest from each series' checkpoint.
+MARK_KEY = ["source", "exchange", "canonical", "market_type", "timeframe"]
 
-    A series starts at its newest checkpoint for the same source, landed or
-    advanced by an earlier run (one mark serves all settlements, so the least
-    advanced one counts), else ``as_of`` minus 24 hours.  Points at or
-    after the start are parsed as for bronze and merged into the OI table by
-    day; the per-series load log is rewritten after each write commits, and the
-    advanced marks (never moved back) are written after the stream ends.  A
-    failing series only loses its own points.
-    """
-    base = _base(spark, lake_dir, "stream_incremental_open_interest")
-    mark_key = ["source", "exchange", "canonical", "market_type", "timeframe"]
-    marks = newest_marks(tables.source_marks(spark, root)).filter(F.col("data_type") == "open_interest").select(
-        *mark_key, F.timestamp_millis("last_successful_ms").alias("old_mark")
-    )
-    if lake.table_exists(spark, f"{base}/marks/advanced"):
-        advanced = spark.read.parquet(f"{base}/marks/advanced").groupBy(*mark_key).agg(F.min("new_mark").alias("own_mark"))
-        marks = marks.join(advanced, mark_key, "full").select(*mark_key, F.greatest("old_mark", "own_mark").alias("old_mark"))
-    marks = lake.overwrite_table(marks, f"{base}/marks/start")
+
+def _run_incremental(spark, root, base, data_type, as_of, files_per_batch, table, to_points, deduplicate, bad, columns) -> DataFrame:
+    """Load what landed since each series' mark, and return one row per series with its new mark."""
+    started, advanced = f"{base}/marks/start_{data_type}", f"{base}/marks/advanced_{data_type}"
+    marks = newest_marks(tables.source_marks(spark, root)).filter(F.col("data_type") == data_type).select(
+        *MARK_KEY, F.timestamp_millis("last_successful_ms").alias("old_mark"))
+    if lake.table_exists(spark, advanced):
+        own = spark.read.parquet(advanced).groupBy(*MARK_KEY).agg(F.min("new_mark").alias("own_mark"))
+        marks = marks.join(own, MARK_KEY, "full").select(*MARK_KEY, F.greatest("old_mark", "own_mark").alias("old_mark"))
+    marks = lake.overwrite_table(marks, started)
     listings = stages.listings(spark, root)
     since_default = F.timestamp_seconds(F.unix_seconds(_utc(as_of)) - 86400)
-    log_path = f"{base}/loads/incremental"
+    series_path = f"{base}/landed_series/{data_type}"
 
     def from_start(rows: DataFrame, start: DataFrame) -> DataFrame:
         """Rows at or after their series' start."""
         begun = F.col("ts") >= F.coalesce(F.col("old_mark"), since_default)
-        return rows.join(small_side(start), mark_key, "left").filter(begun).drop("old_mark")
+        return rows.join(small_side(start), MARK_KEY, "left").filter(begun).drop("old_mark")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        filled = instruments.fill_response_settlement(batch, listings)
-        pts = payloads.oi_points(filled)
-        start = session.read.parquet(f"{base}/marks/start")
-        rows = bronze_ops.deduplicated_open_interest(from_start(pts, start))
-        table = ingest.merge_bronze(
-            session, rows.select(*ingest.BRONZE_OI_COLUMNS, "fetched_at", "symbol", "day"), base, "open_interest",
-            bronze_ops.oi_bad_point(),
-        )
-        # The log holds what the table has since the start, so a repeated point or batch counts once.
-        loaded = from_start(table, start).groupBy("source", *SERIES).agg(
-            F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("rows_loaded")
-        )
-        lake.overwrite_table(loaded, log_path)
-
-    _run(stream_table(spark, root, "oi_responses"), handle, f"{base}/checkpoints/incremental_oi")
-    landed = stages.oi_responses(spark, root).withColumn("timeframe", timeframe_label(F.col("timeframe")))
-    series = landed.select("source", *SERIES).distinct()
-    if lake.table_exists(spark, log_path):
-        log = spark.read.parquet(log_path).groupBy("source", *SERIES).agg(
-            F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
-            F.max("rows_loaded").cast("bigint").alias("rows_loaded"),
-        )
-    else:
-        log = series.select("source", *SERIES, F.lit(None).cast("timestamp").alias("first_ts"),
-                            F.lit(None).cast("timestamp").alias("last_ts"), F.lit(0).cast("bigint").alias("rows_loaded")).limit(0)
-    out = series.join(log, ["source", *SERIES], "left").join(marks, mark_key, "left")
+        responses = instruments.fill_response_settlement(batch, listings)
+        with lake.staging(session) as staged:
+            points = staged(to_points(responses))
+            parsed = points.filter(F.col("reason").isNull())
+            lake.append_new_keys(session, parsed.select("source", *SERIES).distinct(), series_path, ["source", *SERIES], ["source"])
+            rows = deduplicate(from_start(parsed, session.read.parquet(started)))
+            ingest.merge_bronze(session, rows.select(*columns, "fetched_at", "symbol", "day"), base, data_type, bad)
+            rejects = ingest.rejected_responses(responses, data_type).unionByName(ingest.rejected_points(points, data_type))
+            lake.append_new_keys(session, rejects, f"{base}/rejects/{data_type}", ["source", "response_id", "pos"], ["source"])
+
+    _run(stream_table(spark, root, table, files_per_batch), handle, f"{base}/checkpoints/incremental_{data_type}")
+    no_rows = deduplicate(to_points(instruments.fill_response_settlement(tables.read_table(spark, root, table), listings)))
+    series = no_rows.select("source", *SERIES).limit(0)
+    loaded = no_rows.select("source", *SERIES, "ts").limit(0)
+    if lake.table_exists(spark, series_path):
+        series = spark.read.schema(series.schema).parquet(series_path)
+        loaded = ingest.stored_bronze(no_rows.select(*columns, "fetched_at", "symbol", "day"), base, data_type)
+    # Counted in the table since the start, so a point that landed twice counts once.
+    counts = from_start(loaded, marks).groupBy("source", *SERIES).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("rows_loaded"))
+    out = null_safe_join(series, counts, ["source", *SERIES], "left").join(marks, MARK_KEY, "left")
     out = out.filter(F.col("rows_loaded").isNotNull() | F.col("old_mark").isNotNull()).select(
         "source", *SERIES, "first_ts", "last_ts", F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
-        F.greatest("old_mark", "last_ts").alias("new_mark"),
-    )
-    return lake.overwrite_table(out, f"{base}/marks/advanced")
+        F.greatest("old_mark", "last_ts").alias("new_mark"))
+    with lake.staging(spark) as staged:
+        return lake.overwrite_table(staged(out), advanced)
+
+
+def stream_incremental_open_interest(spark: SparkSession, root: str, lake_dir: str | None = None,
+                                     as_of: str = AS_OF, files_per_batch: int | None = None) -> DataFrame:
+    """Incremental open-interest ingest from each series' checkpoint.
+
+    A series starts at its newest checkpoint for the same source, landed or
+    advanced by an earlier run (one mark serves all settlements, so the least
+    advanced one counts), else ``as_of`` minus 24 hours.  Points at or
+    after the start are parsed as for bronze and merged into the OI table by
+    day; dropped points go to rejects.  The advanced marks (never moved back) are
+    written after the stream ends.  A failing series only loses its own points.
+    """
+    return _run_incremental(
+        spark, root, _base(spark, lake_dir, "stream_incremental_open_interest"), "open_interest", as_of, files_per_batch,
+        "oi_responses", payloads.oi_points, bronze_ops.deduplicated_open_interest, bronze_ops.oi_bad_point(), ingest.BRONZE_OI_COLUMNS)
+
+
+def stream_incremental_candles(spark: SparkSession, root: str, lake_dir: str | None = None,
+                               as_of: str = "2024-04-01 00:00:00", files_per_batch: int | None = None) -> DataFrame:
+    """Incremental candle ingest from each series' checkpoint, by the rules of the open-interest job."""
+    return _run_incremental(
+        spark, root, _base(spark, lake_dir, "stream_incremental_candles"), "ohlcv", as_of, files_per_batch,
+        "candle_responses", payloads.candle_points, bronze_ops.deduplicated_candles, bronze_ops.candle_bad_bar(), ingest.BRONZE_CANDLE_COLUMNS)

@@ -32,7 +32,7 @@ def test_time_bounds_are_inclusive(spark):
 
 
 def test_settlement_codes(spark):
-    rows = [response(i, [{"time": H1, "open_interest": "5", "settlement_currency": s}], source="aggregator")
+    rows = [response(i, [{"time": H1, "open_interest": "5"}], source="aggregator", settlement=s)
             for i, s in enumerate(["usdt", "OP", "MATIC", "ABC"])]
     pts = payloads.oi_points(responses(spark, rows))
     lax = {r["response_id"]: r["errors"] for r in validate.validate_oi_points(pts).collect()}
