@@ -214,6 +214,23 @@ def test_token_totals_follow_changes_and_replays(spark, lake_dir):
     assert [(r["source"], r["documents"], r["tokens"]) for r in found] == [("a", 2, 16)]
 
 
+def test_an_empty_recommit_and_an_empty_table_leave_no_tokens(spark, lake_dir, tmp_path):
+    schema = "source string, lang string, tokenizer string, change string, tokens long, tokens_before long"
+    changes = spark.createDataFrame([("a", "en", "t", "insert", 5, None)], schema)
+    for rows, expected in ((changes, 1), (changes.limit(0), 0), (changes, 1)):
+        token_rollup.commit(rows, f"{lake_dir}/totals", "day 1/2")
+        assert token_rollup.totals(spark, f"{lake_dir}/totals").count() == expected
+    texts = [None, "", "Some words here.", "Some words here."]
+    for name, rows in (("none", []), ("some", texts)):
+        spark.createDataFrame([(i, t, "en", None) for i, t in enumerate(rows)], "doc_id long, text string, lang string, source string").write.parquet(
+            f"{tmp_path}/{name}/documents.parquet")
+    assert token_rollup.document_token_totals(spark, f"{tmp_path}/none").count() == 0
+    from sentencepiece import SentencePieceProcessor
+
+    n = len(SentencePieceProcessor(model_file=piece_tokens.default_model()).encode(texts[2]))
+    assert [(r["documents"], r["tokens"]) for r in token_rollup.document_token_totals(spark, f"{tmp_path}/some").collect()] == [(4, 2 * n)]
+
+
 def test_languages_and_quality_on_held_out_documents(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang")
