@@ -221,23 +221,17 @@ def _candle_final(x: Column) -> Column:
     )
 
 
-def _staged(*stages):
-    def run(p: Column) -> Column:
-        out = p
-        for stage in stages:
-            out = stage(out)
-        return out
-    return run
-
-
-def _typed_points(responses: DataFrame, stages_) -> DataFrame:
-    """Explode points whose typed form is computed stage by stage inside the
-    generator input: each stage is a separate ``transform`` over the point
-    list, so every intermediate value is computed once per point."""
-    usable_responses = responses.filter((F.col("http_status") == 200) & F.col("payload").isNotNull())
-    points = point_list(F.try_parse_json(F.col("payload")), F.col("source"))
-    for stage in stages_:
+def _in_stages(points: Column, *stages) -> Column:
+    """Convert each point of a list stage by stage: each stage is a separate ``transform``,
+    so every intermediate value is computed once per point."""
+    for stage in stages:
         points = F.transform(points, stage)
+    return points
+
+
+def _typed_points(responses: DataFrame, points: Column) -> DataFrame:
+    """Explode typed points, which are computed inside the generator input."""
+    usable_responses = responses.filter((F.col("http_status") == 200) & F.col("payload").isNotNull())
     return usable_responses.select(
         *[c for c in RESPONSE_COLUMNS if c != "timeframe"],
         F.col("timeframe").alias("raw_timeframe"),
@@ -246,16 +240,24 @@ def _typed_points(responses: DataFrame, stages_) -> DataFrame:
     )
 
 
-def candle_points(responses: DataFrame, text=_candle_text) -> DataFrame:
+def candle_texts(doc: Column, text=_candle_text) -> Column:
+    """The candle points of a parsed payload, each as the text of its time and measures."""
+    return _in_stages(point_list(doc, F.col("source")), _text_form(CANDLE_KEYS), text)
+
+
+def candle_points(responses: DataFrame, text=_candle_text, texts=None) -> DataFrame:
     """Every candle point of every usable response, typed, with its reason.
 
     Columns: response columns (timeframe relabelled to canonical form, the
     landed text kept as ``raw_timeframe``), ``pos``, ``time_ms``, ``ts`` (null
     outside 2010..2100), the five measures as double, and ``reason``: null
     for a complete point, else the first of ``missing_time``, ``bad_time``,
-    ``missing_field`` and ``bad_number``.  ``text`` names the keys a point is read by.
+    ``missing_field`` and ``bad_number``.  ``text`` names the keys a point is read by;
+    ``texts`` reads a whole parsed payload instead, in the form of ``candle_texts``.
     """
-    pts = _typed_points(responses, [_text_form(CANDLE_KEYS), text, _candle_typed, _candle_final])
+    doc = F.try_parse_json(F.col("payload"))
+    found = texts(doc) if texts else candle_texts(doc, text)
+    pts = _typed_points(responses, _in_stages(found, _candle_typed, _candle_final))
     return pts.select(
         *POINT_COLUMNS,
         F.col("p.time_ms").alias("time_ms"),
@@ -367,7 +369,8 @@ def oi_points(responses: DataFrame, text=_oi_text) -> DataFrame:
     the point's own settlement field, if any; ``has_amount`` tells an absent
     amount from a non-numeric one.  ``text`` names the keys a point is read by.
     """
-    pts = _typed_points(responses, [_text_form(OI_KEYS), text, _oi_typed, _oi_final])
+    found = point_list(F.try_parse_json(F.col("payload")), F.col("source"))
+    pts = _typed_points(responses, _in_stages(found, _text_form(OI_KEYS), text, _oi_typed, _oi_final))
     return pts.select(
         *POINT_COLUMNS,
         F.col("p.time_ms").alias("time_ms"),

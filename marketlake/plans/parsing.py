@@ -8,7 +8,7 @@ pushed into the Parquet scan.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from marketlake.functions.timeframes import (
     aggregator_interval, canonical_timeframe, timeframe_seconds,
 )
 from marketlake.operators import payloads, trades, validate
+from marketlake.operators.providers import PROVIDERS, Provider, is_known, provider_candles
 from marketlake.plans import stages
 from marketlake.session import run_folder
 from marketlake.sources import tables
@@ -229,37 +230,23 @@ def conform_backfill_rows(spark: SparkSession, root: str) -> DataFrame:
     return rows(candles, "ohlcv", bars).unionByName(rows(interest, "open_interest", level))
 
 
-# Providers with a registered normaliser; any other source value is rejected.
-PROVIDERS = ("unified", "aggregator", "vendor")
-
-
 def normalize_mixed_feed(
     spark: SparkSession, root: str, row_function: Callable[[DataFrame], DataFrame] | None = None,
-    lake_dir: str | None = None,
+    lake_dir: str | None = None, providers: Mapping[str, Provider] = PROVIDERS,
 ) -> DataFrame:
     """Normalise a mixed landing table in one pass by each row's provider.
 
     unified: every point as harmonised; aggregator: strict history points;
-    vendor: points with time and all prices.  Unknown providers (case matters)
-    are written to rejects with reason ``unknown_provider``.  ``row_function``
-    is an optional user transform applied to the normalised rows.
+    vendor: points with time and all prices; ``providers`` can hold more.  Unknown
+    providers (case matters) are written to rejects with reason ``unknown_provider``.
+    ``row_function`` is an optional user transform applied to the normalised rows.
     """
     responses = _status_ok(tables.candle_responses(spark, root))
-    known = responses.filter(F.col("source").isin(*PROVIDERS))
-    unknown = responses.filter(~F.coalesce(F.col("source").isin(*PROVIDERS), F.lit(False)))
+    unknown = responses.filter(~is_known(providers))
     base = lake_dir.rstrip("/") if lake_dir else run_folder(spark, "normalize_mixed_feed")
     unknown.withColumn("reason", F.lit("unknown_provider")).write.mode("append").parquet(f"{base}/rejects/providers")
-    pts = payloads.candle_points(known, payloads.own_candle_text("timestamp"))
-    prices = F.col("open").isNotNull() & F.col("high").isNotNull() & F.col("low").isNotNull() & F.col("close").isNotNull()
-    keep = (
-        (F.col("source") == "unified")
-        | ((F.col("source") == "aggregator") & _complete())
-        | ((F.col("source") == "vendor") & F.col("time_ms").isNotNull() & prices)
-    )
-    out = pts.filter(keep).select(
-        "response_id", "pos", "source", _safe_ts(F.col("time_ms")).alias("ts"),
-        "open", "high", "low", "close", "volume",
-    )
+    out = provider_candles(responses, providers).select(
+        "response_id", "pos", "source", _safe_ts(F.col("time_ms")).alias("ts"), *payloads.MEASURES)
     return out.transform(row_function) if row_function is not None else out
 
 

@@ -3,6 +3,7 @@
 import pytest
 from builders import ms, response, responses, ts
 
+from marketlake.operators.providers import PROVIDERS, Provider, keyed_candles
 from marketlake.plans import parsing
 
 H1 = ms("2024-02-01 10:00:00")
@@ -77,6 +78,25 @@ def test_mixed_feed_follows_each_providers_rule(landed):
         (1, 0): ("unified", None), (2, 0): ("aggregator", 3.0), (3, 0): ("vendor", None)}
 
 
+def test_mixed_feed_reads_a_provider_that_the_caller_adds(spark, landed, lake_dir):
+    keys = {"t": "at", "iso": "when", "open": "first", "high": "top", "low": "bottom", "close": "last"}
+    added = PROVIDERS | {"desk": Provider(keyed_candles("$.result.bars", **keys), required=("time_ms", "close"))}
+    bar = {"at": T1, "first": "1", "top": 2, "bottom": 0.5, "last": 1.5, "volume": 9}
+    got = landed(lambda spark, root: parsing.normalize_mixed_feed(spark, root, lake_dir=lake_dir, providers=added), [
+        response(1, {"result": {"bars": [bar, {"when": "2024-02-01T10:00:00Z", "last": 7}, {"at": T1, "first": 1}]}}, source="desk"),
+        response(2, {"result": {"bars": None}}, source="desk"),
+        response(3, [[H1, 1, 2, 0.5, 1.5, 7]]),
+        response(4, {"result": {"bars": [bar]}}, source="Desk"),
+        response(5, [[H1, 1, 2, 0.5, 1.5, 7]], source=None),
+    ])
+    seen = {key: tuple(row[c] for c in ("source", "open", "high", "low", "close", "volume")) for key, row in got.items()}
+    assert seen == {(1, 0): ("desk", 1.0, 2.0, 0.5, 1.5, None), (1, 1): ("desk", None, None, None, 7.0, None),
+                    (3, 0): ("unified", 1.0, 2.0, 0.5, 1.5, 7.0)}
+    assert {row["ts"].replace(tzinfo=ts("2024-02-01").tzinfo) for row in got.values()} == {ts("2024-02-01 10:00:00")}
+    rejects = spark.read.parquet(f"{lake_dir}/rejects/providers").collect()
+    assert {(r["response_id"], r["reason"]) for r in rejects} == {(4, "unknown_provider"), (5, "unknown_provider")}
+
+
 def test_backfill_rows_fill_defaults(landed):
     candles = [response(1, [{"ts": H1, "timestamp": 1, "open": 1}, {"open": 1}, [5, 1, 2, 0.5, 1.5, 7]], timeframe="1hour")]
     got = landed(parsing.conform_backfill_rows, candles, [
