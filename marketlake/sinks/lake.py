@@ -51,12 +51,15 @@ def _remove_own(spark: SparkSession, path: str) -> None:
 
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Gives a function that writes rows and reads them back; the files go when the block ends."""
+    """Gives a function that writes rows, in folders by a column if asked, and reads them back.
+
+    The files go when the block ends.
+    """
     folders = []
 
-    def staged(rows: DataFrame) -> DataFrame:
+    def staged(rows: DataFrame, by: str | None = None) -> DataFrame:
         folders.append(f"{run_folder(spark, 'stage')}-{uuid.uuid4().hex[:6]}")
-        rows.write.parquet(folders[-1])
+        (rows.hint("rebalance", by).write.partitionBy(by) if by else rows.write).parquet(folders[-1])
         return spark.read.schema(rows.schema).parquet(folders[-1])
 
     yield staged

@@ -325,3 +325,62 @@ def stream_incremental_candles(spark: SparkSession, root: str, lake_dir: str | N
     return _run_incremental(
         spark, root, _base(spark, lake_dir, "stream_incremental_candles"), "ohlcv", as_of, files_per_batch,
         "candle_responses", payloads.candle_points, bronze_ops.deduplicated_candles, bronze_ops.candle_bad_bar(), ingest.BRONZE_CANDLE_COLUMNS)
+
+
+LANDING_FOLDER = ["provider", "landed_on"]
+
+
+def land_responses(responses: DataFrame, path: str) -> DataFrame:
+    """Add responses to folders by provider and UTC day of arrival; return the whole landing table.
+
+    Whole rows are compared with those of the same folders, so landing them again adds
+    nothing, while equal rows of one landing all stay.  File streams read the oldest files
+    first, so days are written one after the other, and responses without a time last.
+    """
+    spark = responses.sparkSession
+    # Read back from folder names, an empty provider is null.
+    placed = responses.withColumn("provider", F.when(F.col("source") != "", F.col("source"))).withColumn("landed_on", F.to_date("fetched_at"))
+    schema, stored = placed.schema, lake.table_exists(spark, path)
+    if stored:
+        touched = lake.partition_values(placed, LANDING_FOLDER)
+        placed = placed.exceptAll(lake.read_partitions(spark, path, schema, touched, LANDING_FOLDER))
+    with lake.staging(spark) as staged:
+        new = staged(placed, "landed_on")
+        days = [row["landed_on"] for row in lake.partition_values(new, ["landed_on"])]
+        if not days and not stored:
+            new.write.partitionBy(*LANDING_FOLDER).parquet(path)
+        for day in sorted(days, key=lambda day: (day is None, day)):
+            new.filter(F.col("landed_on").eqNullSafe(F.lit(day))).write.mode("append").partitionBy(*LANDING_FOLDER).parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def candle_response_landing_folders(spark: SparkSession, root: str, lake_dir: str | None = None,
+                                    files_per_batch: int = 20) -> DataFrame:
+    """Land candle responses by day of arrival, and report each folder as a stream meets it.
+
+    Every response is landed as it is, unusable payloads included.  The stream reads new
+    files only and adds up its batches' counts, so a later landing costs what it brings;
+    a large first landing wants more ``files_per_batch``.
+    ``late`` counts responses fetched more than an hour after the end of their range.
+    """
+    base = _base(spark, lake_dir, "candle_response_landing_folders")
+    path, arrivals = f"{base}/landing/candle_responses", f"{base}/arrivals"
+    landed = land_responses(tables.candle_responses(spark, root), path)
+    late = F.unix_micros("fetched_at") - F.unix_micros("range_end") > 3600 * 1_000_000
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("source", "landed_on").agg(
+            F.count("*").alias("responses"), F.count_if(late).alias("late"), F.min("fetched_at").alias("first_fetched"),
+            F.max("fetched_at").alias("last_fetched"), F.min("range_start").alias("first_range_start"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counted(batch).write.mode("overwrite").parquet(f"{arrivals}/batch_id={batch_id}")
+
+    stream = spark.readStream.schema(landed.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    _run(stream, handle, f"{base}/checkpoints/landing")
+    schema = counted(landed).schema
+    if not lake.table_exists(spark, arrivals):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(arrivals).groupBy("source", "landed_on").agg(
+        *[F.sum(c).alias(c) for c in ("responses", "late")], F.min("first_fetched").alias("first_fetched"),
+        F.max("last_fetched").alias("last_fetched"), F.min("first_range_start").alias("first_range_start"))
