@@ -207,6 +207,13 @@ def worker_encoder(vocabulary: Vocabulary) -> Encoder:
     return _held[0]
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, at most ``ROWS_HELD`` at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_HELD):
+            yield batch.slice(start, ROWS_HELD)
+
+
 def _each_byte(error: UnicodeError):
     return "�" * (error.end - error.start), error.end
 
@@ -228,16 +235,20 @@ def decode_ids(ids: Sequence[int] | np.ndarray, vocabulary: Vocabulary) -> str:
 
 
 def encode(df: DataFrame, model_path: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
-    """Add ``ids_col``, the token ids of each whole text (null: none)."""
+    """Add ``ids_col``, the token ids of each whole text (null: none); a column of that name is replaced.
+
+    Workers hold the ids of a few hundred texts at a time.
+    """
     shared = df.sparkSession.sparkContext.broadcast(read_vocabulary(model_path))
+    others = [c for c in df.columns if c != ids_col]
 
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def ids_of(texts: pd.Series) -> pd.Series:
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(shared.value)
-        return pd.Series([encoder.encode(text) for text in texts], dtype=object)
+        for part in slices(batches):
+            ids = [encoder.encode(text.as_py()) for text in part.column(text_col)]
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in others), pa.array(ids, pa.list_(pa.int32()))], [*others, ids_col])
 
-    # Marked so that Spark encodes once however often the ids are used.
-    return df.withColumn(ids_col, ids_of.asNondeterministic()(F.col(text_col)))
+    return df.mapInArrow(coded, T.StructType([df.schema[c] for c in others]).add(ids_col, T.ArrayType(T.IntegerType())))
 
 
 def decode(df: DataFrame, model_path: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
@@ -262,13 +273,11 @@ def round_trip(df: DataFrame, model_path: str, text_col: str = "text") -> DataFr
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(shared.value)
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_HELD):
-                part = batch.slice(start, ROWS_HELD)
-                ids = [encoder.encode(text.as_py()) for text in part.column(text_col)]
-                decoded = [decode_ids(row, shared.value) for row in ids]
-                columns = [*(part.column(c) for c in others), pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())]
-                yield pa.RecordBatch.from_arrays(columns, [*others, "ids", "decoded"])
+        for part in slices(batches):
+            ids = [encoder.encode(text.as_py()) for text in part.column(text_col)]
+            decoded = [decode_ids(row, shared.value) for row in ids]
+            columns = [*(part.column(c) for c in others), pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, [*others, "ids", "decoded"])
 
     schema = T.StructType([df.schema[c] for c in others]).add("ids", T.ArrayType(T.IntegerType())).add("decoded", T.StringType())
     return df.mapInArrow(coded, schema)
