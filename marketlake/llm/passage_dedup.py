@@ -219,14 +219,17 @@ def remove_repeats(df: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     @F.pandas_udf("string")
     def cleaned(texts: pd.Series, found: pd.Series) -> pd.Series:
-        return pd.Series([without(t, [(s["start"], s["end"]) for s in f]) for t, f in zip(texts, found)], dtype=object)
+        return pd.Series([
+            None if f is None or t is None else without(t, [(s["start"], s["end"]) for s in f]) for t, f in zip(texts, found)], dtype=object)
 
-    joined = df.join(spans, "doc_id", "left")
-    changed = joined.where("spans_ is not null and text is not null").withColumn("text", cleaned("text", "spans_"))
+    # One join, since it moves whole texts; only those that change are sent to Python.
+    changed = F.col("spans_").isNotNull() & F.col("text").isNotNull()
+    joined = df.join(spans, "doc_id", "left").withColumn("cleaned_", cleaned(F.when(changed, F.col("text")), "spans_"))
+    new = {"text": F.when(changed, F.col("cleaned_")).otherwise(F.col("text"))}
     if "n_chars" in df.columns:
-        changed = changed.withColumn("n_chars", F.char_length("text").cast(df.schema["n_chars"].dataType))
-    same = joined.where("spans_ is null or text is null")
-    return same.select(*df.columns).unionByName(changed.select(*df.columns))
+        n_chars = F.char_length("cleaned_").cast(df.schema["n_chars"].dataType)
+        new["n_chars"] = F.when(changed, n_chars).otherwise(F.col("n_chars"))
+    return joined.withColumns(new).select(*df.columns)
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
