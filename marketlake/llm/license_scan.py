@@ -1,22 +1,29 @@
-"""Finds license notices in texts.
+"""Finds license notices and license texts, whole or in part.
 
-Templates and texts are compared by fingerprints: hashes of three-word runs, of which
-winnowing keeps the smallest in every window.  Two texts that share ``SURE`` words in a
-row always share a fingerprint.  An inverted index of the templates' fingerprints picks
+Templates and texts are compared by fingerprints: hashes of word runs, of which winnowing
+keeps the smallest in every window.  An inverted index of the templates' fingerprints picks
 candidate places, and a banded alignment of the template with the words around each place
-gives the matched fraction of the template and the span in the text.  Notices of different
-licenses can differ in one word, so the name and version that a template has in braces must
-stand in the span as they are.
+gives the matched fraction of the template and the span in the text.
 
-The index is as large as the templates and is sent to every task.  Null and empty texts
-have no notices.
+- Notices ("Licensed under ...") are short: a place counts if most of the notice matches.
+  Notices of different licenses can differ in one word, so the name and version that a
+  template has in braces must stand in the span as they are.
+- License texts are long and often quoted in part: a passage of ``LEAST_PASSAGE`` matched
+  words counts.  The alignment moves along in pieces and starts each where the last one
+  ended, so words added or left out don't add up to more than the band allows.
+
+Where matches overlap, the one with more matched words counts; of equal ones, that which
+covers more of its template.  A passage that several licenses share thus goes to the shortest
+of them.  The index is as large as the templates and is sent to every task.  Null and empty
+texts have no matches; repeated rows each have theirs.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from importlib import resources
 
 import numpy as np
 import pandas as pd
@@ -27,9 +34,13 @@ from marketlake.sources.tables import read_table
 
 RUN = 3
 WINDOW = 2
-SURE = RUN + WINDOW - 1
 BAND = 6
 MIN_COVERAGE = 0.75
+# License texts: longer runs, as a place needs fewer and surer fingerprints.
+TEXT_RUN = 5
+TEXT_WINDOW = 8
+PIECE = 20
+LEAST_PASSAGE = 40
 PUNCTUATION = ".,;:!?()[]{}<>\"'*#/|-_"
 
 GNU_NOTICE = (
@@ -94,6 +105,23 @@ TEMPLATES = {
 }
 
 
+AFFERO_SECTION = (
+    "Notwithstanding any other provision of this License, if you modify the Program, your modified version must prominently "
+    "offer all users interacting with it remotely through a computer network (if your version supports such interaction) an "
+    "opportunity to receive the Corresponding Source of your version by providing access to the Corresponding Source from a "
+    "network server at no charge, through some standard or customary means of facilitating copying of software."
+)
+
+
+def license_texts() -> dict[str, str]:
+    """The terms of common licenses by SPDX identifier, without the advice that follows them."""
+    files = (file for file in resources.files("marketlake.llm").joinpath("licenses").iterdir() if file.name.endswith(".txt"))
+    texts = {file.name.removesuffix(".txt"): file.read_text("utf-8").split("END OF TERMS AND CONDITIONS")[0] for file in files}
+    # The Affero license is the general one under its own name, with a section on network use.
+    affero = re.sub(r"(?i)GNU\s+General\s+Public\s+License", "GNU Affero General Public License", texts["GPL-3.0"])
+    return dict(sorted(texts.items())) | {"AGPL-3.0": f"{affero}\n{AFFERO_SECTION}"}
+
+
 def normal_words(text: str) -> tuple[list[str], list[tuple[int, int]]]:
     """Lower-cased words without outer punctuation, and their offsets."""
     found, places = [], []
@@ -105,12 +133,11 @@ def normal_words(text: str) -> tuple[list[str], list[tuple[int, int]]]:
     return found, places
 
 
-def winnow(hashes: np.ndarray) -> np.ndarray:
-    """Positions of the fingerprints of a text's word hashes."""
-    runs = window_hashes(hashes, RUN)
-    if len(runs) <= WINDOW:
+def winnow(runs: np.ndarray, window: int) -> np.ndarray:
+    """Positions of the fingerprints among the hashes of a text's word runs."""
+    if len(runs) <= window:
         return np.arange(len(runs))
-    windows = np.lib.stride_tricks.sliding_window_view(runs, WINDOW)
+    windows = np.lib.stride_tricks.sliding_window_view(runs, window)
     return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
 
 
@@ -147,33 +174,87 @@ def states(words: list[str], phrases: list[str]) -> bool:
     return True
 
 
+def follow(template: list[str], text: list[str], place: int, at: int) -> tuple[int, int, int]:
+    """Words matched along a passage that template and text share at ``place`` and ``at``, and its first and last place in the text."""
+    while place and at and template[place - 1] == text[at - 1]:
+        place, at = place - 1, at - 1
+    matched, first = 0, at
+    while place < len(template) and at < len(text):
+        part, ahead = template[place : place + PIECE], text[at : at + PIECE + BAND]
+        if part == ahead[: len(part)]:
+            count, last = len(part), len(part) - 1
+        else:
+            count, _, last = align(part, ahead, 0)
+        if count < MIN_COVERAGE * len(part):
+            break
+        matched, place, at = matched + count, place + len(part), at + last + 1
+    while place < len(template) and at < len(text) and template[place] == text[at]:
+        matched, place, at = matched + 1, place + 1, at + 1
+    return matched, first, at - 1
+
+
+class TextIndex:
+    """Winnowed fingerprints of license texts, sorted, with the texts and positions that have them."""
+
+    def __init__(self, texts: dict[str, str]):
+        self.texts = [(name, normal_words(text)[0]) for name, text in texts.items()]
+        entries = []
+        for number, (_, found) in enumerate(self.texts):
+            runs = window_hashes(word_hashes(found), TEXT_RUN)
+            entries += [(int(runs[place]), number, int(place)) for place in winnow(runs, TEXT_WINDOW)]
+        entries.sort()
+        self.known = np.array([value for value, _, _ in entries], np.uint64)
+        self.places = [(number, place) for _, number, place in entries]
+
+    def passages(self, found: list[str], hashes: np.ndarray) -> list[tuple[int, float, int, int, str]]:
+        """(matched words, coverage, first and last place, license) of each long enough passage."""
+        runs = window_hashes(hashes, TEXT_RUN)
+        kept = winnow(runs, TEXT_WINDOW)
+        low, high = (np.searchsorted(self.known, runs[kept], side) for side in ("left", "right"))
+        hits = [(*self.places[k], int(kept[i])) for i in np.flatnonzero(high > low) for k in range(low[i], high[i])]
+        # A passage has several fingerprints at about the same distance from the template's.
+        near = Counter((number, (at - place) // PIECE) for number, place, at in hits)
+        out, ends = [], {}
+        for number, place, at in sorted(hits, key=lambda hit: hit[2]):
+            shift = (at - place) // PIECE
+            if at <= ends.get(number, -1) or sum(near[number, shift + d] for d in (-1, 0, 1)) < 2:
+                continue
+            name, template = self.texts[number]
+            matched, first, last = follow(template, found, place, at)
+            if matched >= LEAST_PASSAGE:
+                ends[number] = last
+                out.append((matched, matched / len(template), first, last, name))
+        return out
+
+
 class Index:
-    """Fingerprints of all templates with the templates and positions that have them."""
+    """Winnowed fingerprints of all notices with the notices and positions that have them."""
 
-    def __init__(self, templates: dict[str, tuple[str, ...]]):
+    def __init__(self, templates: dict[str, tuple[str, ...]], texts: dict[str, str]):
+        self.texts = TextIndex(texts)
         self.notices = [
             (name, normal_words(text)[0], [" ".join(normal_words(phrase)[0]) for phrase in re.findall(r"{(.*?)}", text)])
             for name, texts in templates.items() for text in texts]
         self.places: defaultdict[int, list[tuple[int, int]]] = defaultdict(list)
         for number, (_, found, _) in enumerate(self.notices):
             runs = window_hashes(word_hashes(found), RUN)
-            # Every run is indexed, so a text's own winnowing alone decides what is looked up.
-            for at, value in enumerate(runs):
-                self.places[int(value)].append((number, at))
+            for at in winnow(runs, WINDOW):
+                self.places[int(runs[at])].append((number, int(at)))
         self.known = np.array(sorted(self.places), np.uint64)
 
     def scan(self, text: str | None, min_coverage: float) -> list[tuple[str, float, int, int, str]]:
-        """(license, coverage, start, end, matched text) of each notice in ``text``."""
+        """(license, coverage, start, end, matched text) of each notice or passage in ``text``."""
         found, spans = normal_words(text or "")
         if len(found) < RUN:
             return []
         hashes = word_hashes(found)
-        kept = winnow(hashes)
-        runs = window_hashes(hashes, RUN)[kept]
+        runs = window_hashes(hashes, RUN)
+        kept = winnow(runs, WINDOW)
+        runs = runs[kept]
         hits = np.isin(runs, self.known)
         starts = {(number, int(at) - place) for at, value in zip(kept[hits], runs[hits])
                   for number, place in self.places[int(value)]}
-        matches = []
+        matches = self.texts.passages(found, hashes)
         for number, start in sorted(starts):
             name, template, phrases = self.notices[number]
             if not states(found[max(0, start - BAND) : start + len(template) + BAND], phrases):
@@ -190,11 +271,18 @@ class Index:
         return sorted(out, key=lambda m: m[2])
 
 
-def scan(df: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLATES, min_coverage: float = MIN_COVERAGE) -> DataFrame:
-    """One row per notice: ``doc_id``, license, matched fraction of the template, offsets and text."""
+def scan(
+    df: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLATES, texts: dict[str, str] | None = None,
+    min_coverage: float = MIN_COVERAGE,
+) -> DataFrame:
+    """One row per notice or passage: ``doc_id``, license, matched fraction of the template, offsets and text.
+
+    ``texts`` are license texts by name, those of ``license_texts`` unless given.
+    """
+    texts = license_texts() if texts is None else texts
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index = Index(templates)
+        index = Index(templates, texts)
         for batch in batches:
             rows = [(doc_id, *match) for doc_id, text in zip(batch["doc_id"], batch["text"]) for match in index.scan(text, min_coverage)]
             yield pd.DataFrame(rows, columns=["doc_id", "license", "coverage", "start", "end", "matched"])
@@ -206,5 +294,5 @@ def scan(df: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLATES, min_c
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
-    """License notices in all documents."""
+    """License notices and passages of license texts in all documents."""
     return scan(read_table(spark, root, "documents").select("doc_id", "text"))

@@ -189,7 +189,7 @@ def test_license_notices_are_found_with_their_spans(spark):
 
 
 def test_licenses_that_differ_in_a_word_are_told_apart():
-    index = license_scan.Index(license_scan.TEMPLATES)
+    index = license_scan.Index(license_scan.TEMPLATES, {})
     for text, expected in {
         "Licensed under the Apache License.": ["Apache"],
         "Licensed under the Apache License, Version 2.0": ["Apache-2.0"],
@@ -204,6 +204,29 @@ def test_licenses_that_differ_in_a_word_are_told_apart():
             assert [match[0] for match in index.scan(before + text, license_scan.MIN_COVERAGE)] == expected, before + text
 
 
+def test_license_texts_are_found_whole_in_part_and_edited():
+    texts = license_scan.license_texts()
+    index = license_scan.Index(license_scan.TEMPLATES, texts)
+    before, after = "Words before it stay out. ", " So do those after it."
+
+    def scanned(text):
+        return [(name, before + text + after == before + matched + after, coverage)
+                for name, coverage, _, _, matched in index.scan(before + text + after, license_scan.MIN_COVERAGE)]
+
+    for name, text in texts.items():
+        words = text.split()
+        assert [found[0] for found in scanned(" ".join(words))] == [name]
+        assert scanned(" ".join(words))[0][2] > 0.99
+    for name in ("MIT", "GPL-3.0", "Unlicense", "MPL-2.0"):
+        words = texts[name].split()
+        opening, rest = " ".join(words[:80]), " ".join(words[len(words) // 2 :])
+        assert [found[:2] for found in scanned(opening)] == [(name, True)]
+        assert [found[0] for found in scanned(rest)] == [name]
+        edited = [word if i % 30 else f"{word} really" for i, word in enumerate(words)]
+        assert [found[0] for found in scanned(" ".join(edited))] == [name]
+    assert scanned("the terms of this License " * 500) == []
+
+
 def test_token_totals_follow_changes_and_replays(spark, lake_dir):
     schema = "source string, lang string, tokenizer string, change string, tokens long, tokens_before long"
     first = spark.createDataFrame([("a", "en", "t", "insert", 5, None), ("a", "en", "t", "insert", 7, None), (None, "en", "t", "insert", 1, None)], schema)
