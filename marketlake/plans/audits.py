@@ -37,14 +37,16 @@ def _ingest_audit(rows: DataFrame, as_of: str, lookback_minutes: int, extra: lis
     return grouped.filter(F.col("rows") > 0).orderBy(F.desc("rows"), "canonical", "timeframe").limit(10)
 
 
-def ingest_audit_candles(spark: SparkSession, root: str, as_of: str = AS_OF, lookback_minutes: int = 1440) -> DataFrame:
+def ingest_audit_candles(spark: SparkSession, root: str, as_of: str = AS_OF, lookback_minutes: int = 1440,
+                         lake_dir: str | None = None) -> DataFrame:
     """Top ten (asset, timeframe) pairs by bronze candle rows of recently fetched responses."""
-    return _ingest_audit(stages.bronze_candles(spark, root), as_of, lookback_minutes, [])
+    return _ingest_audit(stages.bronze_candles(spark, root, lake_dir), as_of, lookback_minutes, [])
 
 
-def ingest_audit_open_interest(spark: SparkSession, root: str, as_of: str = AS_OF, lookback_minutes: int = 1440) -> DataFrame:
+def ingest_audit_open_interest(spark: SparkSession, root: str, as_of: str = AS_OF, lookback_minutes: int = 1440,
+                               lake_dir: str | None = None) -> DataFrame:
     """Top ten (asset, timeframe) pairs by recent bronze open-interest rows, with mean OI."""
-    return _ingest_audit(stages.bronze_open_interest(spark, root), as_of, lookback_minutes,
+    return _ingest_audit(stages.bronze_open_interest(spark, root, lake_dir), as_of, lookback_minutes,
                          [F.avg("open_interest").alias("avg_open_interest")])
 
 
@@ -161,14 +163,14 @@ def lag_pairs(bronze_oi: DataFrame) -> DataFrame:
     return pairs.select(*key, "historical_ts", "live_ts", "lag_ms", warn.alias("warn"), alert.alias("alert"))
 
 
-def cross_source_lag(spark: SparkSession, root: str) -> DataFrame:
+def cross_source_lag(spark: SparkSession, root: str, lake_dir: str | None = None) -> DataFrame:
     """Historical minus live latest time per series; warn over 2 h, alert over 4 h."""
-    return lag_pairs(stages.bronze_open_interest(spark, root))
+    return lag_pairs(stages.bronze_open_interest(spark, root, lake_dir))
 
 
-def lag_summary(spark: SparkSession, root: str) -> DataFrame:
+def lag_summary(spark: SparkSession, root: str, lake_dir: str | None = None) -> DataFrame:
     """Pairs, alerts and warnings of the lag check, and whether it passes."""
-    return lag_pairs(stages.bronze_open_interest(spark, root)).agg(
+    return lag_pairs(stages.bronze_open_interest(spark, root, lake_dir)).agg(
         F.count("*").alias("pairs"), F.count_if("alert").alias("alerts"),
         F.count_if(F.col("warn") & ~F.col("alert")).alias("warnings"),
     ).withColumn("passed", F.col("alerts") == 0)
@@ -205,9 +207,10 @@ def source_handoff(spark: SparkSession, root: str) -> DataFrame:
     return per.select(*key, start.alias("start"), origin.alias("origin"))
 
 
-def incremental_slice(spark: SparkSession, root: str, cap: int | None = 200, as_of: str = AS_OF) -> DataFrame:
+def incremental_slice(spark: SparkSession, root: str, cap: int | None = 200, as_of: str = AS_OF,
+                      lake_dir: str | None = None) -> DataFrame:
     """Live OI points since each series' checkpoint (or the last 24 h), the ``cap`` earliest per series."""
-    rows = stages.bronze_open_interest(spark, root).filter(F.col("source") == "unified")
+    rows = stages.bronze_open_interest(spark, root, lake_dir).filter(F.col("source") == "unified")
     marks = newest_marks(tables.source_marks(spark, root)).filter(
         (F.col("source") == "unified") & (F.col("data_type") == "open_interest")
     ).select("exchange", "canonical", "market_type", "timeframe", F.timestamp_millis("last_successful_ms").alias("mark"))

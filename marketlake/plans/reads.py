@@ -212,9 +212,9 @@ def rollup_bars(rows: DataFrame, from_tf: str, to_tf: str) -> DataFrame:
     )
 
 
-def rollup_candles(spark: SparkSession, root: str, from_tf: str = "5m", to_tf: str = "1h") -> DataFrame:
+def rollup_candles(spark: SparkSession, root: str, from_tf: str = "5m", to_tf: str = "1h", lake_dir: str | None = None) -> DataFrame:
     """Roll bronze bars of ``from_tf`` into ``to_tf`` windows per source and series."""
-    return rollup_bars(stages.bronze_candles(spark, root), from_tf, to_tf)
+    return rollup_bars(stages.bronze_candles(spark, root, lake_dir), from_tf, to_tf)
 
 
 def rollup_levels(rows: DataFrame, from_tf: str, to_tf: str) -> DataFrame:
@@ -232,8 +232,9 @@ def rollup_levels(rows: DataFrame, from_tf: str, to_tf: str) -> DataFrame:
     )
 
 
-def rollup_open_interest(spark: SparkSession, root: str, from_tf: str = "1h", to_tf: str = "1d") -> DataFrame:
-    return rollup_levels(stages.bronze_open_interest(spark, root), from_tf, to_tf)
+def rollup_open_interest(spark: SparkSession, root: str, from_tf: str = "1h", to_tf: str = "1d", lake_dir: str | None = None) -> DataFrame:
+    """The last bronze level of ``from_tf`` in each ``to_tf`` window per source and series."""
+    return rollup_levels(stages.bronze_open_interest(spark, root, lake_dir), from_tf, to_tf)
 
 
 def trades_to_candles(spark: SparkSession, root: str, timeframe: str = "1m") -> DataFrame:
@@ -267,9 +268,9 @@ def compare_sources(rows: DataFrame) -> DataFrame:
     )
 
 
-def cross_source_tolerance(spark: SparkSession, root: str) -> DataFrame:
+def cross_source_tolerance(spark: SparkSession, root: str, lake_dir: str | None = None) -> DataFrame:
     """Flag close differences over 1% and volume differences over 5% between sources."""
-    return compare_sources(stages.bronze_candles(spark, root))
+    return compare_sources(stages.bronze_candles(spark, root, lake_dir))
 
 
 def enrich_with_dimensions(spark: SparkSession, root: str, lake_dir: str | None = None) -> DataFrame:

@@ -1,14 +1,16 @@
-"""Reads of stored silver tables return what reads of the landed responses do."""
+"""Reads of stored tables return what reads of the landed responses do."""
 
 import os
 
 import pytest
 
-from marketlake.plans import ingest, reads
+from marketlake.plans import audits, ingest, reads, universe
 
 JOBS = [
     reads.candle_summary, reads.latest_open_interest, reads.series_counts, reads.table_row_counts, reads.detect_gaps,
     reads.calendar_spine, reads.enrich_with_dimensions, reads.filter_tracked_universe, reads.trailing_fill_rate,
+    reads.rollup_candles, reads.rollup_open_interest, reads.cross_source_tolerance, universe.time_chunks,
+    audits.ingest_audit_open_interest, audits.cross_source_lag, audits.lag_summary, audits.incremental_slice,
 ]
 
 
