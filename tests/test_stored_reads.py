@@ -10,7 +10,7 @@ JOBS = [
     reads.candle_summary, reads.latest_open_interest, reads.series_counts, reads.table_row_counts, reads.detect_gaps,
     reads.calendar_spine, reads.enrich_with_dimensions, reads.filter_tracked_universe, reads.trailing_fill_rate,
     reads.rollup_candles, reads.rollup_open_interest, reads.cross_source_tolerance, universe.time_chunks,
-    audits.ingest_audit_open_interest, audits.cross_source_lag, audits.lag_summary, audits.incremental_slice,
+    audits.ingest_audit_candles, audits.cross_source_lag, audits.lag_summary, audits.incremental_slice,
 ]
 
 
@@ -32,6 +32,13 @@ def test_stored_and_landed_rows_agree(spark, stored, job):
     assert sorted(map(str, read.collect())) == sorted(map(str, landed.collect()))
 
 
+def test_mean_levels_agree_but_for_the_order_of_summing(spark, stored):
+    root, lake = stored
+    read, landed = (audits.ingest_audit_open_interest(spark, root, lake_dir=folder).collect() for folder in (lake, None))
+    assert [r[:-1] for r in read] == [r[:-1] for r in landed]
+    assert [r["avg_open_interest"] for r in read] == pytest.approx([r["avg_open_interest"] for r in landed], rel=1e-12)
+
+
 def test_a_range_read_prunes_stored_days(spark, stored):
     root, lake = stored
     series = spark.read.parquet(f"{lake}/silver/ohlcv").groupBy(*ingest.SERIES).count().orderBy("count").collect()[-1]
