@@ -9,12 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators import bronze as bronze_ops
 from marketlake.operators import payloads
-from marketlake.operators.joins import null_safe_join
 from marketlake.plans import ingest, stages
 from marketlake.session import run_folder
 from marketlake.sinks import lake
@@ -22,6 +21,7 @@ from marketlake.sources import tables
 
 AS_OF = "2024-04-02 00:00:00"
 LOAD_SERIES = ["source", "data_type", "exchange", "canonical", "market_type", "settlement_currency", "timeframe"]
+BRONZE_SERIES = [column for column in LOAD_SERIES if column != "data_type"]
 CHUNK = [*LOAD_SERIES, "chunk_start", "chunk_end"]
 FAILING = ("failed", "rate_limited")
 
@@ -161,36 +161,47 @@ def _chunk_points(points: DataFrame, chunks: DataFrame) -> DataFrame:
     return joined.filter((F.col("ts") >= F.col("chunk_start")) & (F.col("ts") < F.col("chunk_end")))
 
 
+def _rows_before(stored: DataFrame, marks: DataFrame, series: list[str]) -> DataFrame:
+    """``marks`` with ``before``: how many stored rows of the same series lie before the time ``at``.
+
+    Rows are counted within their day first, then the totals of earlier days are added, so no
+    task holds the whole history of a series.  Rows and marks are put together in one table,
+    not joined: neither side has to fit into memory, however many chunks the log lists.
+    """
+    both = marks.withColumn("n", F.lit(0)).unionByName(
+        stored.select(*series, F.col("ts").alias("at"), F.lit(1).alias("n")), allowMissingColumns=True
+    ).withColumn("day", F.unix_date(F.to_date("at")))
+    # A mark comes before a row of the same time, which it doesn't count.
+    in_day = Window.partitionBy(*series, "day").orderBy("at", "n")
+    counted = both.withColumn("in_day", F.sum("n").over(in_day)).withColumn("last", F.lead("n").over(in_day).isNull())
+    earlier = Window.partitionBy(*series).orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    total = F.sum(F.when(F.col("last"), F.col("in_day"))).over(earlier)
+    return (
+        counted.filter("n = 0 or last")
+        .withColumn("before", F.col("in_day") + F.coalesce(total, F.lit(0)))
+        .filter("n = 0").select(*marks.columns, "before")
+    )
+
+
 def completed_chunk_audit(spark: SparkSession, root: str, lake_dir: str | None = None) -> DataFrame:
     """Every chunk logged as completed against the rows stored in its time range.
 
-    ``logged_rows`` are those of the latest completed attempt.  Stored rows are counted from
-    totals per day; only the days that a chunk covers in part are counted row by row.  Chunks
-    may overlap, and a row counts in each chunk that holds it.
+    ``logged_rows`` are those of the latest completed attempt.  The rows stored in a chunk are
+    those before its end less those before its start.  Chunks may overlap, and a row counts in
+    each chunk that holds it.
     """
     done = tables.load_log(spark, root).filter("status = 'completed' and data_type in ('ohlcv', 'open_interest')")
     logged = done.groupBy(*CHUNK).agg(
         F.coalesce(F.max_by("rows_written", F.struct("updated_at", "log_id")), F.lit(0)).alias("logged_rows"))
-    series = ["data_type", "source", "exchange", "canonical", "market_type", "settlement_currency", "timeframe"]
-    stored = (
-        stages.bronze_candles(spark, root, lake_dir).withColumn("data_type", F.lit("ohlcv")).select(*series, "ts").unionByName(
-            stages.bronze_open_interest(spark, root, lake_dir).withColumn("data_type", F.lit("open_interest")).select(*series, "ts"))
-        .withColumn("day", F.to_date("ts")))
-    last_day = F.to_date(F.col("chunk_end") - F.expr("INTERVAL 1 MICROSECOND"))
-    days = logged.filter("chunk_start < chunk_end").select(*CHUNK, F.explode(F.sequence(F.to_date("chunk_start"), last_day)).alias("day"))
-    begins, ends = F.col("day").cast("timestamp"), F.date_add("day", 1).cast("timestamp")
-    days = days.withColumn("whole", (F.col("chunk_start") <= begins) & (F.col("chunk_end") >= ends))
-    totals = stored.groupBy(*series, "day").agg(F.count("*").alias("n"))
-    # A settlement can be null on both sides.
-    whole = null_safe_join(days.filter("whole"), totals, [*series, "day"]).select(*CHUNK, "n")
-    inside = (F.col("ts") >= F.col("chunk_start")) & (F.col("ts") < F.col("chunk_end"))
-    edges = null_safe_join(days.filter("not whole"), stored, [*series, "day"]).filter(inside).select(
-        *CHUNK, F.lit(1).cast("long").alias("n"))
-    counted = whole.unionByName(edges).groupBy(*CHUNK).agg(F.sum("n").alias("n"))
+    stored = stages.bronze_candles(spark, root, lake_dir).select(F.lit("ohlcv").alias("data_type"), *BRONZE_SERIES, "ts").unionByName(
+        stages.bronze_open_interest(spark, root, lake_dir).select(F.lit("open_interest").alias("data_type"), *BRONZE_SERIES, "ts"))
+    bounds = F.array(*[F.struct(F.col(c).alias("at"), F.lit(sign).alias("sign")) for c, sign in (("chunk_start", -1), ("chunk_end", 1))])
+    marks = logged.select("*", F.inline(bounds))
+    inside = F.when(F.col("chunk_start") < F.col("chunk_end"), F.col("sign") * F.col("before"))
     missing = F.greatest(F.col("logged_rows") - F.col("stored_rows"), F.lit(0))
-    return null_safe_join(logged, counted, CHUNK, "left").select(
-        *CHUNK, "logged_rows", F.coalesce("n", F.lit(0)).alias("stored_rows")).withColumn(
-        "missing_rows", missing).withColumn("reload", F.col("missing_rows") > 0)
+    return _rows_before(stored, marks, LOAD_SERIES).groupBy(*CHUNK).agg(
+        F.max("logged_rows").alias("logged_rows"), F.coalesce(F.sum(inside), F.lit(0)).alias("stored_rows"),
+    ).withColumn("missing_rows", missing).withColumn("reload", F.col("missing_rows") > 0)
 
 
 def resumable_backfill(spark: SparkSession, root: str, lake_dir: str | None = None, run_id: str | None = None) -> DataFrame:

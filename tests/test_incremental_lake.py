@@ -5,7 +5,7 @@ import glob
 import os
 
 import pytest
-from builders import ms, response, responses
+from builders import ms, response, responses, ts
 from pyspark.sql import functions as F
 
 from marketlake.plans import audits, ingest, loads, maintenance, stages, universe
@@ -134,3 +134,23 @@ def test_completed_chunks_against_stored_rows(spark, data_dir, scale):
         expected.append((*chunk, logged, stored, max(0, logged - stored), logged > stored))
     found = loads.completed_chunk_audit(spark, root)
     assert rows(found) == sorted(expected, key=str) and any(row[-3] for row in expected)
+
+
+def test_completed_chunks_of_any_length_are_counted_without_joins(spark, data_dir, lake_dir):
+    """A short log can cover many years, which no process should hold day by day to join them."""
+    land(spark, data_dir, lake_dir, [response(1, [bar(f"2024-02-{day} {hour}:00:00") for day in ("01", "02", "04") for hour in ("00", "01", "02")])])
+    responses(spark, [response(2, [])]).write.parquet(f"{lake_dir}/oi_responses.parquet")
+    chunks = {("2011-01-01 00:00:00", "2024-02-02 01:00:00"): 4, ("2024-02-01 01:00:00", "2024-02-04 02:00:00"): 7,
+              ("2024-02-02 00:00:00", "2024-02-03 00:00:00"): 3, ("2024-02-03 05:00:00", "2024-02-03 06:00:00"): 0,
+              ("2024-02-02 01:00:00", "2024-02-02 01:00:00"): 0, ("2024-02-04 00:00:00", "2024-02-01 00:00:00"): 0}
+    log = spark.read.parquet(os.path.join(data_dir, "sf0.001", "load_log.parquet")).schema
+    series = {"source": "unified", "data_type": "ohlcv", "exchange": "binance", "canonical": "BTC", "market_type": "linear_perpetual",
+              "settlement_currency": "USDT", "timeframe": "1h", "status": "completed", "rows_written": 5}
+    attempts = [{**series, "log_id": i, "chunk_start": ts(start), "chunk_end": ts(end), "updated_at": ts(end)} for i, (start, end) in enumerate(chunks)]
+    spark.createDataFrame([tuple(row.get(name) for name in log.names) for row in attempts], log).write.parquet(f"{lake_dir}/load_log.parquet")
+    ingest.bronze_candle_load(spark, lake_dir, f"{lake_dir}/lake")
+    ingest.bronze_open_interest_load(spark, lake_dir, f"{lake_dir}/lake")
+    found = loads.completed_chunk_audit(spark, lake_dir, f"{lake_dir}/lake")
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    expected = [(n, max(0, 5 - n), n < 5) for n in chunks.values()]
+    assert sorted(map(tuple, found.select("stored_rows", "missing_rows", "reload").collect())) == sorted(expected)
