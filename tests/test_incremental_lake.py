@@ -154,3 +154,19 @@ def test_completed_chunks_of_any_length_are_counted_without_joins(spark, data_di
     assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
     expected = [(n, max(0, 5 - n), n < 5) for n in chunks.values()]
     assert sorted(map(tuple, found.select("stored_rows", "missing_rows", "reload").collect())) == sorted(expected)
+
+
+def test_daily_write_reports_the_days_of_its_batch(spark, data_dir, lake_dir):
+    """Days of earlier batches stay as they are, and the small files aren't opened again to count rows."""
+    land(spark, data_dir, f"{lake_dir}/one", [response(1, [bar("2024-02-01 00:00:00"), bar("2024-02-02 00:00:00")])])
+    land(spark, data_dir, f"{lake_dir}/two", [response(2, [bar("2024-02-02 01:00:00"), bar("2024-02-02 02:00:00")])])
+    base = f"{lake_dir}/lake"
+    report = lambda root: [(str(r["day"]), r["rows"]) for r in ingest.bronze_write_daily(spark, root, base).orderBy("day").collect()]
+    assert report(f"{lake_dir}/one") == [("2024-02-01", 1), ("2024-02-02", 1)]
+    before = files(base, "bronze/ohlcv")
+    assert report(f"{lake_dir}/two") == report(f"{lake_dir}/two") == [("2024-02-02", 2)]
+    after = files(base, "bronze/ohlcv")
+    assert len(after) == 2 and [path for path in after if path in before] == [path for path in before if "day=2024-02-01" in path]
+    folder = "source=unified/exchange=binance/market_type=linear_perpetual/canonical=BTC/timeframe=1h/day=2024-02-02"
+    assert spark.read.parquet(f"{base}/bronze/ohlcv/{folder}").count() == 2
+    assert not any("/bronze/" in path for path in ingest.bronze_write_daily(spark, f"{lake_dir}/two", base).inputFiles())
