Load funnel (transform_and_store): count ticks while rejects are written, and write new tables once

Symptom: landed ticks were parsed three times, once only for the report, and clean trades were written to a staging folder and read again before they reached a new table.
Evidence: over 4,000 candle responses and 2.3 million ticks (three executors of two cores) the run read 17,785,318 rows and took 1,539 CPU seconds a GB; over the small input it read 1,800,717 rows.
Fix: the pass that writes rejected ticks also counts all ticks, typed ones and valid ones, and appending to a table that doesn't exist yet writes the batch directly; appending to an existing table works as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2726 -> 2602 s, shuffle 4.92 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 3.32 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 8789 -> 8908 s, shuffle 30.80 -> 30.80 GB, spill 0.00 -> 0.00 GB, read 27.29 -> 19.00 GB, longest task 95 -> 83 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2535 -> 2314 s, shuffle 4.93 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 3.32 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -7,7 +7,7 @@ A replayed trade lands again under a new ``tick_id`` with a later
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from marketlake.functions.time import MAX_MS, MIN_MS, MS_THRESHOLD, floor_to_grid
@@ -67,8 +67,25 @@ def clean_trades(ticks: DataFrame) -> DataFrame:
     )
 
 
-def rejected_ticks(ticks: DataFrame) -> DataFrame:
-    return parsed_ticks(ticks).filter(F.size("errors") > 0).select(
+def rejected_ticks(ticks: DataFrame, counts: Observation | None = None) -> DataFrame:
+    """Invalid ticks with their errors.
+
+    ``counts`` takes the number of all ticks (``processed``), of those with every field
+    typed (``normalized``) and of valid ones (``valid``) while the rows are computed.
+    """
+    parsed = parsed_ticks(ticks)
+    if counts is not None:
+        complete = (
+            F.col("price_dec").isNotNull() & F.col("quantity").isNotNull() & F.col("ms").isNotNull()
+            & F.coalesce(F.col("side_norm").isin("buy", "sell"), F.lit(False))
+        )
+        parsed = parsed.observe(
+            counts,
+            F.count("*").alias("processed"),
+            F.count_if(complete).alias("normalized"),
+            F.count_if(complete & (F.size("errors") == 0)).alias("valid"),
+        )
+    return parsed.filter(F.size("errors") > 0).select(
         "tick_id", "exchange", "symbol", "trade_id", "ts_ms", "side", "price", "amount", "cost", "ingest_ts", "errors"
     )
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -372,9 +372,15 @@ def insert_ignore_candles(spark: SparkSession, root: str, lake_dir: str | None =
 TRADE_COLUMNS = ["exchange", "symbol", "trade_id", "ts", "price", "quantity", "quote_amount", "side", "tick_id"]
 
 
-def store_trades(spark: SparkSession, ticks: DataFrame, base: str) -> DataFrame:
-    """Append clean trades by UTC day, skipping stored keys; rejects kept with errors."""
-    lake.append_new_keys(spark, trades.rejected_ticks(ticks), f"{base}/rejects/trades", ["exchange", "tick_id"], ["exchange"])
+def store_trades(spark: SparkSession, ticks: DataFrame, base: str, counts: Observation | None = None) -> DataFrame:
+    """Append clean trades by UTC day, skipping stored keys; rejects kept with errors.
+
+    ``counts`` takes the numbers of ticks that ``rejected_ticks`` describes.
+    """
+    with lake.staging(spark) as staged:
+        # Counted in a write without a shuffle, where a repeated task doesn't count its ticks twice.
+        rejects = staged(trades.rejected_ticks(ticks, counts))
+        lake.append_new_keys(spark, rejects, f"{base}/rejects/trades", ["exchange", "tick_id"], ["exchange"])
     clean = trades.clean_trades(ticks).withColumn("day", F.to_date("ts"))
     return lake.append_new_keys(spark, clean, f"{base}/trades", trades.TRADE_KEY, ["day"])
 
@@ -432,18 +438,13 @@ def transform_and_store(spark: SparkSession, root: str, lake_dir: str | None = N
     )
     oi_silver = merge_silver_open_interest(spark, oi_bronze, base)
     ticks = tables.trade_ticks(spark, root)
-    stored_trades = store_trades(spark, ticks, base)
-
-    parsed = trades.parsed_ticks(ticks)
-    complete = (
-        F.col("price_dec").isNotNull() & F.col("quantity").isNotNull() & F.col("ms").isNotNull()
-        & F.coalesce(F.col("side_norm").isin("buy", "sell"), F.lit(False))
+    counts = Observation("ticks")
+    stored_trades = store_trades(spark, ticks, base, counts)
+    found = counts.get
+    trade_funnel = spark.createDataFrame(
+        [("unified", found["processed"], found["normalized"], found["valid"], "trades")],
+        "source string, processed long, normalized long, valid long, data_type string",
     )
-    trade_funnel = parsed.agg(
-        F.count("*").alias("processed"),
-        F.count_if(complete).alias("normalized"),
-        F.count_if(complete & (F.size("errors") == 0)).alias("valid"),
-    ).withColumns({"source": F.lit("unified"), "data_type": F.lit("trades")})
     trade_stored = stored_trades.agg(F.count("*").alias("stored")).withColumns(
         {"source": F.lit("unified"), "data_type": F.lit("trades")}
     )

@@ -224,17 +224,23 @@ def append_new_keys(
 ) -> DataFrame:
     """Append only rows whose key is not stored yet; stored rows never change.
 
-    Keys must determine the partition, so only touched partitions are read.
+    Keys must determine the partition, so only touched partitions are read.  A new table
+    takes the batch as it is, without a staged copy.
     """
     schema = batch.schema
+
+    def append(rows: DataFrame) -> None:
+        rows.hint("rebalance", *partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
+
+    if not table_exists(spark, path):
+        append(batch)
+        return spark.read.schema(schema).parquet(path)
     with staging(spark) as staged:
         new = staged(batch)
-        if table_exists(spark, path):
-            touched = partition_values(new, partition_cols)
-            stored_keys = read_partitions(spark, path, schema, touched, partition_cols).select(*key_cols)
-            # Staged again, since a table can't take rows while it is being read.
-            new = staged(new.join(stored_keys, same_values(new, stored_keys, key_cols), "left_anti"))
-        new.hint("rebalance", *partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
+        touched = partition_values(new, partition_cols)
+        stored_keys = read_partitions(spark, path, schema, touched, partition_cols).select(*key_cols)
+        # Staged again, since a table can't take rows while it is being read.
+        append(staged(new.join(stored_keys, same_values(new, stored_keys, key_cols), "left_anti")))
     return spark.read.schema(schema).parquet(path)
 
 
