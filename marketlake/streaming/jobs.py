Candles from the trade stream (stream_trades_to_candles): write each batch once and compare it only with carried trades

Symptom: each batch of trades was staged, read to find its newest time, shuffled and staged again to drop replays, and then read twice more.
Evidence: over 226,619 ticks (three executors of two cores) a run read 1,525,564 rows and took 1,937 CPU seconds a GB; trades of a batch have no replays among themselves, so the second copy only served the few carried trades.
Fix: the newest time is taken while the batch is staged, new trades are joined against the carried ones instead of being shuffled and staged again, and closed and open windows are split by a time that the Parquet scan can filter by.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1598 -> 1203 s, shuffle 4.69 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 2.62 GB, longest task 39 -> 34 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6730 -> 5632 s, shuffle 28.97 -> 30.12 GB, spill 0.00 -> 0.00 GB, read 25.64 -> 16.14 GB, longest task 47 -> 42 s, peak JVM execution memory of a task 839 -> 604 MB; with hot keys, at 1 GB of input CPU 1389 -> 1507 s, shuffle 4.69 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 2.62 GB, longest task 32 -> 39 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.timeframes import SECONDS
@@ -122,15 +122,18 @@ def stream_trades_to_candles(spark: SparkSession, root: str, lake_dir: str | Non
         session = batch.sparkSession
         newest, held = carried(session)
         with lake.staging(session) as staged:
-            landed = staged(trades.clean_trades(batch).select(*columns))
-            latest = landed.agg(F.max(F.unix_millis("ts"))).first()[0]
+            seen = Observation("trades")
+            landed = staged(trades.clean_trades(batch).select(*columns).observe(seen, F.max(F.unix_millis("ts")).alias("latest")))
+            latest = seen.get["latest"]
             if latest is None:
                 return
             on_time = landed if newest is None else landed.filter(F.unix_millis("ts") >= newest - delay_ms)
-            rows = staged(held.unionByName(on_time).dropDuplicates(trades.TRADE_KEY))
-            newest = max(latest, latest if newest is None else newest)
-            window_end = (F.floor(F.unix_millis("ts") / (step * 1000)) + 1) * (step * 1000)
-            closed = window_end <= newest - delay_ms
+            # Landed and carried trades have no replays among themselves, so only carried trades can come again.
+            fresh = on_time.join(held, lake.same_values(on_time, held, trades.TRADE_KEY), "left_anti")
+            rows = held.unionByName(fresh)
+            newest = latest if newest is None else max(latest, newest)
+            open_from = (newest - delay_ms) // (step * 1000) * (step * 1000)
+            closed = F.col("ts") < F.timestamp_millis(F.lit(open_from))
             lake.append_new_keys(session, candles(rows.filter(closed)).withColumn("day", F.to_date("bucket")), path, CANDLE_KEY, ["day"])
             # One small file names the newest time and its trades together, so a batch that is repeated finds both.
             folder = f"{base}/open_trades/{batch_id}-{uuid.uuid4().hex[:8]}"
