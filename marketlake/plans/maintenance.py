@@ -46,18 +46,23 @@ def reset_stored_market_data(
     ]
     layers = [layer for layer in layers if lake.table_exists(spark, f"{base}/{layer[0]}/{layer[1]}")]
 
-    def removed(rows: DataFrame, layer: str) -> DataFrame:
-        return rows.filter(matches).withColumn("layer", F.lit(layer)).groupBy(*REPORT_KEY).agg(F.count("*").alias("rows_removed"))
+    def found(rows: DataFrame, layer: str, partitions: list[str], counted: Column) -> DataFrame:
+        """Matching rows of each partition.  Those of refused days go as well, but were never part of the table."""
+        by = [*REPORT_KEY, *[c for c in partitions if c not in REPORT_KEY]]
+        return rows.filter(matches).withColumn("layer", F.lit(layer)).groupBy(*by).agg(F.count_if(counted).alias("rows_removed"))
 
-    marks_path = f"{base}/marks/series"
-    reports = [spark.createDataFrame([], ", ".join(f"{c} string" for c in REPORT_KEY) + ", rows_removed long")]
+    marks_path, every = f"{base}/marks/series", F.lit(True)
+    parts = [spark.createDataFrame([], ", ".join(f"{c} string" for c in REPORT_KEY) + ", source string, day date, rows_removed long")]
     if lake.table_exists(spark, marks_path):
-        reports.append(removed(spark.read.parquet(marks_path), "marks"))
-    for layer, data_type, schema, _, _ in layers:
+        parts.append(found(spark.read.parquet(marks_path), "marks", [], every))
+    for layer, data_type, schema, partitions, _ in layers:
         rows = spark.read.schema(schema).parquet(f"{base}/{layer}/{data_type}").withColumn("data_type", F.lit(data_type))
-        # Rows of refused days go as well, but were never part of the table.
-        reports.append(removed(rows.filter("accepted") if layer == "bronze" else rows, layer))
-    report = lake.overwrite_table(reduce(DataFrame.unionByName, reports), f"{run_folder(spark, 'reset')}/report")
+        parts.append(found(rows, layer, partitions, F.col("accepted") if layer == "bronze" else every))
+    # One look at each table gives both the report and the partitions to rewrite.
+    folder = run_folder(spark, "reset")
+    hits = lake.overwrite_table(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts), f"{folder}/found")
+    removed = hits.groupBy(*REPORT_KEY).agg(F.sum("rows_removed").alias("rows_removed")).filter("rows_removed > 0")
+    report = lake.overwrite_table(removed, f"{folder}/report")
 
     for data_type in ("ohlcv", "open_interest"):
         ledger = f"{base}/loaded/{data_type}"
@@ -68,5 +73,6 @@ def reset_stored_market_data(
             with lake.staging(spark) as staged:
                 lake.overwrite_table(staged(spark.read.parquet(f"{base}/marks/{name}").filter(~matches)), f"{base}/marks/{name}")
     for layer, data_type, schema, partitions, sort in layers:
-        lake.delete_rows(spark, f"{base}/{layer}/{data_type}", schema, matches, partitions, sort)
+        touched = lake.partition_values(hits.filter((F.col("layer") == layer) & (F.col("data_type") == data_type)), partitions)
+        lake.delete_rows(spark, f"{base}/{layer}/{data_type}", schema, matches, partitions, sort, touched)
     return report

@@ -106,6 +106,24 @@ def test_reset_clears_an_asset_and_a_reload_restores_it(spark, filled):
         assert rows(read(name)) == before[name]
 
 
+def test_reset_reads_a_table_once_to_find_its_rows(spark, data_dir, lake_dir, monkeypatch):
+    """The report names the partitions to rewrite, refused days included, so no table is searched for them again."""
+    # Made-up bars: the second day has a bad bar and is refused, the third belongs to another asset.
+    land(spark, data_dir, f"{lake_dir}/landed", [
+        response(1, [bar("2024-02-01 00:00:00"), bar("2024-02-02 00:00:00", low=-1)]),
+        response(2, [bar("2024-02-01 00:00:00"), bar("2024-02-03 00:00:00")], canonical="ETH", symbol="ETHUSDT")])
+    base = f"{lake_dir}/lake"
+    ingest.silver_candle_merge(spark, f"{lake_dir}/landed", base)
+    responses(spark, []).write.parquet(f"{lake_dir}/landed/oi_responses.parquet")
+    searched, original = [], lake.partition_values
+    monkeypatch.setattr(lake, "partition_values", lambda found, columns: (searched.extend(found.inputFiles()), original(found, columns))[1])
+    report = maintenance.reset_stored_market_data(spark, f"{lake_dir}/landed", base)
+    assert {(r["layer"], r["data_type"], r["rows_removed"]) for r in report.collect()} == {("silver", "ohlcv", 1), ("bronze", "ohlcv", 1)}
+    assert searched and not any(path.startswith((f"file://{base}/bronze", f"file://{base}/silver")) for path in searched)
+    stored = spark.read.parquet(f"{base}/bronze/ohlcv")
+    assert {(r["canonical"], str(r["day"])) for r in stored.collect()} == {("ETH", "2024-02-01"), ("ETH", "2024-02-03")}
+
+
 @pytest.mark.parametrize("job", [
     audits.freshness_audit, audits.daily_coverage, audits.bronze_inventory, universe.expected_series, universe.backfill_needs,
     loads.completed_chunk_audit])
